@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, orders, reports
+from shelfwise.operators import carts, catalog, orders, reports
 from shelfwise.session import as_of
 from shelfwise.sources.tables import load_store
 
@@ -152,3 +152,71 @@ def checkout_options(spark: SparkSession, path: str) -> DataFrame:
 
 def masked_payments(spark: SparkSession, path: str) -> DataFrame:
     return orders.masked_payments(load_store(spark, path))
+
+
+# -- carts -------------------------------------------------------------------
+
+def cart_lines(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_lines(load_store(spark, path))
+
+
+def cart_details(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_details(load_store(spark, path))
+
+
+def cart_totals(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_totals(load_store(spark, path))
+
+
+def cart_counts(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_counts(load_store(spark, path))
+
+
+def ensure_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Carts for every customer who acts in the cart log."""
+    store = load_store(spark, path)
+    return carts.ensure_carts(store, store.cart_events, as_of(spark))
+
+
+def replay_cart_events(spark: SparkSession, path: str) -> DataFrame:
+    return carts.replay_cart_events(load_store(spark, path))
+
+
+def cart_add(spark: SparkSession, path: str) -> DataFrame:
+    lines, _ = carts.cart_add(load_store(spark, path))
+    return lines
+
+
+def cart_add_rejected(spark: SparkSession, path: str) -> DataFrame:
+    _, rejected = carts.cart_add(load_store(spark, path))
+    return rejected
+
+
+def cart_update(spark: SparkSession, path: str) -> DataFrame:
+    lines, _ = carts.cart_update(load_store(spark, path))
+    return lines
+
+
+def cart_update_rejected(spark: SparkSession, path: str) -> DataFrame:
+    _, rejected = carts.cart_update(load_store(spark, path))
+    return rejected
+
+
+def cart_remove(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_remove(load_store(spark, path))
+
+
+def cart_clear(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_clear(load_store(spark, path))
+
+
+def cart_event_merge(spark: SparkSession, path: str) -> DataFrame:
+    return carts.cart_event_merge(load_store(spark, path))
+
+
+def dedupe_cart_events(spark: SparkSession, path: str) -> DataFrame:
+    return carts.dedupe_cart_events(load_store(spark, path))
+
+
+def late_cart_events(spark: SparkSession, path: str) -> DataFrame:
+    return carts.late_cart_events(load_store(spark, path), lateness_seconds=3600)
