@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import carts, catalog, orders, reports
+from shelfwise.operators import carts, catalog, checkout, inventory, orders, reports
 from shelfwise.session import as_of
 from shelfwise.sources.tables import load_store
 
@@ -220,3 +220,80 @@ def dedupe_cart_events(spark: SparkSession, path: str) -> DataFrame:
 
 def late_cart_events(spark: SparkSession, path: str) -> DataFrame:
     return carts.late_cart_events(load_store(spark, path), lateness_seconds=3600)
+
+
+# -- inventory ---------------------------------------------------------------
+
+def fill_subtotals(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.fill_subtotals(load_store(spark, path))
+
+
+def apply_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Stock after the last full day's sales."""
+    return inventory.apply_sales(load_store(spark, path), _day_before(as_of(spark)))
+
+
+def guard_stock(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.guard_stock(inventory.apply_sales(load_store(spark, path), _day_before(as_of(spark))))
+
+
+def detect_reorders(spark: SparkSession, path: str) -> DataFrame:
+    day = as_of(spark)
+    return inventory.reorders_after_sales(load_store(spark, path), _day_before(day), day)
+
+
+def confirm_restocks(spark: SparkSession, path: str) -> DataFrame:
+    """Confirm Pending restocks placed more than a week before the business date."""
+    day = as_of(spark)
+    return inventory.confirm_restocks(load_store(spark, path), _day_before(day, 7), day)
+
+
+def cancel_restocks(spark: SparkSession, path: str) -> DataFrame:
+    """Cancel restocks still Pending six months after they were placed."""
+    return inventory.cancel_restocks(load_store(spark, path), _months_before(as_of(spark), 6))
+
+
+def receive_restocks(spark: SparkSession, path: str) -> DataFrame:
+    day = as_of(spark)
+    store = load_store(spark, path)
+    return inventory.receive_restocks(store, inventory.confirm_restocks(store, _day_before(day, 7), day))
+
+
+def stock_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.stock_ledger(load_store(spark, path))
+
+
+def _months_before(day: str, months: int) -> str:
+    d = dt.date.fromisoformat(day)
+    y, m = divmod(d.year * 12 + d.month - 1 - months, 12)
+    import calendar
+    return dt.date(y, m + 1, min(d.day, calendar.monthrange(y, m + 1)[1])).isoformat()
+
+
+# -- checkout ----------------------------------------------------------------
+
+def verify_payments(spark: SparkSession, path: str) -> DataFrame:
+    return checkout.verify_payments(load_store(spark, path))
+
+
+def resolve_addresses(spark: SparkSession, path: str) -> DataFrame:
+    return checkout.resolve_addresses(load_store(spark, path))
+
+
+def ingest_cards(spark: SparkSession, path: str) -> DataFrame:
+    return checkout.ingest_cards(load_store(spark, path), as_of(spark))
+
+
+def check_stock(spark: SparkSession, path: str) -> DataFrame:
+    return checkout.check_stock(load_store(spark, path))
+
+
+def place_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Check out every cart; the changed tables and rejections are written to a new folder."""
+    from shelfwise.sources.sinks import write_changed_tables
+
+    store = load_store(spark, path)
+    result = checkout.place_orders(store, as_of(spark))
+    outcome = result.pop("outcome").checkpoint()
+    write_changed_tables(spark, "place_orders", result)
+    return outcome

@@ -78,3 +78,47 @@ def replay(path, actions=("add", "update", "remove", "clear"), start=None):
                 continue
             lines[key] = new
     return lines, rejected
+
+
+def place_orders(path):
+    """Serial checkout of every cart, one customer after another."""
+    books = {b["isbn"]: b for b in table(path, "books")}
+    customers = {c["customer_id"] for c in table(path, "customers")}
+    first = {}
+    for r in table(path, "shopping_cart_items"):
+        key = (r["cart_id"], r["isbn"])
+        if key not in first or r["cart_item_id"] < first[key]["cart_item_id"]:
+            first[key] = r
+    lines = {}
+    for (cid, isbn), r in first.items():
+        b = books.get(isbn)
+        if b is None or b["selling_price"] is None or r["quantity"] is None or r["quantity"] < 1:
+            continue
+        lines.setdefault(cid, []).append((isbn, r["quantity"], b["selling_price"]))
+    carts = sorted({r["cart_id"] for r in table(path, "shopping_cart_items")} & customers)
+    cards, addresses = {}, {}
+    for p in table(path, "payment_methods"):
+        k = (0 if p["is_default"] else 1, -p["created_at"].timestamp(), -p["payment_id"])
+        if p["customer_id"] not in cards or k < cards[p["customer_id"]]:
+            cards[p["customer_id"]] = k
+    for a in table(path, "customer_addresses"):
+        k = (0 if a["is_default"] else 1, a["address_id"])
+        if a["customer_id"] not in addresses or k < addresses[a["customer_id"]]:
+            addresses[a["customer_id"]] = k
+    stock = {i: (b["quantity_in_stock"] or 0) for i, b in books.items()}
+    out = {}
+    for c in carts:
+        ls = lines.get(c, [])
+        if not ls:
+            out[c] = ("rejected", "empty_cart", None, 0)
+        elif c not in cards:
+            out[c] = ("rejected", "no_payment", None, len(ls))
+        elif c not in addresses:
+            out[c] = ("rejected", "no_address", None, len(ls))
+        elif any(q > stock[i] for i, q, _ in ls):
+            out[c] = ("rejected", "insufficient_stock", None, len(ls))
+        else:
+            for i, q, _ in ls:
+                stock[i] -= q
+            out[c] = ("accepted", None, sum(q * p for _, q, p in ls), len(ls))
+    return out
