@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import carts, catalog, checkout, inventory, orders, reports
+from shelfwise.operators import books_admin, carts, catalog, checkout, customers, integrity, inventory, orders, reports
 from shelfwise.session import as_of
 from shelfwise.sources.tables import load_store
 
@@ -297,3 +297,67 @@ def place_orders(spark: SparkSession, path: str) -> DataFrame:
     outcome = result.pop("outcome").checkpoint()
     write_changed_tables(spark, "place_orders", result)
     return outcome
+
+
+# -- integrity ---------------------------------------------------------------
+
+def check_domains(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_domains(load_store(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_unique(load_store(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_foreign_keys(load_store(spark, path))
+
+
+def reconcile_order_totals(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.reconcile_order_totals(load_store(spark, path))
+
+
+def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
+    """Delete accounts created before 2021 that no order references; writes the
+    four changed tables to a new folder."""
+    from pyspark.sql import functions as F
+
+    from shelfwise.sources.sinks import write_changed_tables
+
+    store = load_store(spark, path)
+    old = store.customers.where(F.col("created_at") < F.lit("2021-01-01").cast("timestamp_ntz"))
+    result = integrity.cascade_delete(store, old)
+    outcome = result.pop("outcome").checkpoint()
+    write_changed_tables(spark, "cascade_delete", result)
+    return outcome
+
+
+# -- customers and catalog upkeep ----------------------------------------------
+
+def normalize_card_numbers(spark: SparkSession, path: str) -> DataFrame:
+    return customers.normalize_card_numbers(load_store(spark, path))
+
+
+def dedupe_customers(spark: SparkSession, path: str) -> DataFrame:
+    return customers.dedupe_customers(load_store(spark, path))
+
+
+def resolve_authors(spark: SparkSession, path: str) -> DataFrame:
+    return books_admin.resolve_authors(load_store(spark, path))
+
+
+def link_authors(spark: SparkSession, path: str) -> DataFrame:
+    return books_admin.link_authors(load_store(spark, path))
+
+
+def delete_books(spark: SparkSession, path: str) -> DataFrame:
+    """Delete unpriced books never sold; writes the changed tables to a new folder."""
+    from pyspark.sql import functions as F
+
+    from shelfwise.sources.sinks import write_changed_tables
+
+    store = load_store(spark, path)
+    result = books_admin.delete_books(store, store.books.where(F.col("selling_price").isNull()))
+    outcome = result.pop("outcome").checkpoint()
+    write_changed_tables(spark, "delete_books", result)
+    return outcome
