@@ -361,3 +361,16 @@ def delete_books(spark: SparkSession, path: str) -> DataFrame:
     outcome = result.pop("outcome").checkpoint()
     write_changed_tables(spark, "delete_books", result)
     return outcome
+
+
+# -- whole-store jobs ----------------------------------------------------------
+
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    from shelfwise.sources.tables import load_tables as load
+
+    return load(spark, path)
+
+
+def resolve_covers(spark: SparkSession, path: str, cover_folder: str) -> DataFrame:
+    """Covers against the files actually present in ``cover_folder``."""
+    return catalog.resolve_covers(load_store(spark, path), catalog.list_cover_files(spark, cover_folder))

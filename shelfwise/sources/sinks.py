@@ -73,3 +73,27 @@ def with_order_month(orders: DataFrame) -> DataFrame:
 def write_json_lines(df: DataFrame, column: str, target: str) -> None:
     """Write one JSON document per line from a string column."""
     df.select(column).write.mode("overwrite").text(target)
+
+
+def replace_folder(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``target``, replacing an earlier output there at once.
+
+    The rows go to a fresh sibling folder first; only when that write has
+    finished is the old output (if any, and only one this job wrote under
+    the same name) moved aside and the new folder renamed into place.
+    """
+    fs, final = _fs(spark, target)
+    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(staging)
+    parent = final.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
+    if fs.exists(final):
+        retired = _path(spark, f"{target.rstrip('/')}.retired-{uuid.uuid4().hex}")
+        if not fs.rename(final, retired):
+            raise OSError(f"could not move aside {target}")
+        if not fs.rename(_path(spark, staging), final):
+            raise OSError(f"could not publish {staging} as {target}")
+        fs.delete(retired, True)
+    elif not fs.rename(_path(spark, staging), final):
+        raise OSError(f"could not publish {staging} as {target}")
