@@ -20,29 +20,37 @@ _AGGS = {"sum": F.sum, "max": F.max}
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column | str],
-                      value: str, out: str, how: str = "sum", include_current: bool = True) -> DataFrame:
+                      value: str | Sequence[str], out: str | Sequence[str], how: str = "sum",
+                      include_current: bool = True) -> DataFrame:
     """Add ``out``: the running ``how`` of ``value`` per key in ``order``.
 
-    ``chunk`` must be a column of ``df`` that never decreases along
-    ``order`` within a key. With ``include_current=False`` the current row
-    is left out (NULL for a key's first row under ``max``, 0 under ``sum``).
+    ``value`` and ``out`` may be lists to compute several running totals in
+    one pass. ``chunk`` must be a column of ``df`` that never decreases
+    along ``order`` within a key. With ``include_current=False`` the
+    current row is left out (NULL for a key's first row under ``max``, 0
+    under ``sum``).
     """
     agg = _AGGS[how]
     keys = list(keys)
-    chunk_tot = df.groupBy(*keys, chunk).agg(agg(value).alias("_chunk_value"))
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    chunk_tot = df.groupBy(*keys, chunk).agg(*[agg(v).alias(f"_chunk{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     if not keys:
         before = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_tot.select(*keys, chunk, agg("_chunk_value").over(before).alias("_offset"))
+    offsets = chunk_tot.select(*keys, chunk, *[agg(f"_chunk{i}").over(before).alias(f"_offset{i}")
+                                               for i in range(len(values))])
     upper = Window.currentRow if include_current else -1
     inner = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    within = df.withColumn("_within", agg(value).over(inner))
+    within = df.select("*", *[agg(v).over(inner).alias(f"_within{i}") for i, v in enumerate(values)])
     joined = within.join(offsets, on=[*keys, chunk], how="left")
-    if how == "sum":
-        combined = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_offset"), F.col("_within"))
-    return joined.withColumn(out, combined).drop("_within", "_offset")
+    for i, name in enumerate(outs):
+        if how == "sum":
+            combined = F.coalesce(F.col(f"_offset{i}"), F.lit(0)) + F.coalesce(F.col(f"_within{i}"), F.lit(0))
+        else:
+            combined = F.greatest(F.col(f"_offset{i}"), F.col(f"_within{i}"))
+        joined = joined.withColumn(name, combined)
+    return joined.drop(*[f"_within{i}" for i in range(len(values))], *[f"_offset{i}" for i in range(len(values))])
 
 
 def key_totals(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:

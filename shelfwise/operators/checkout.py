@@ -148,9 +148,8 @@ def _allocate(lines: DataFrame, block: int) -> DataFrame:
         # hi: copies taken before this order by every earlier accepted or open order;
         # lo: copies taken before it by earlier accepted orders only.
         live = live.withColumn("_acc_q", F.when(F.col("state") == "accepted", F.col("quantity")).otherwise(0))
-        order = ["seq"]
-        hi = running_aggregate(live, ["isbn"], "_block", order, "quantity", "_hi", include_current=False)
-        both = running_aggregate(hi, ["isbn"], "_block", order, "_acc_q", "_lo", include_current=False)
+        both = running_aggregate(live, ["isbn"], "_block", ["seq"], ["quantity", "_acc_q"], ["_hi", "_lo"],
+                                 include_current=False)
         verdict = both.where(F.col("state") == "open").groupBy("seq").agg(
             F.bool_and(F.col("_hi") + F.col("quantity") <= F.col("stock")).alias("fits"),
             F.bool_or(F.col("_lo") + F.col("quantity") > F.col("stock")).alias("fails"))
