@@ -21,14 +21,15 @@ _AGGS = {"sum": F.sum, "max": F.max}
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column | str],
                       value: str | Sequence[str], out: str | Sequence[str], how: str = "sum",
-                      include_current: bool = True) -> DataFrame:
+                      include_current: bool = True, total_out: str | None = None) -> DataFrame:
     """Add ``out``: the running ``how`` of ``value`` per key in ``order``.
 
     ``value`` and ``out`` may be lists to compute several running totals in
     one pass. ``chunk`` must be a column of ``df`` that never decreases
     along ``order`` within a key. With ``include_current=False`` the
     current row is left out (NULL for a key's first row under ``max``, 0
-    under ``sum``).
+    under ``sum``). ``total_out`` also adds each key's grand total of the
+    first value, taken from the chunk totals rather than another scan.
     """
     agg = _AGGS[how]
     keys = list(keys)
@@ -40,6 +41,10 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Seq
         before = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_tot.select(*keys, chunk, *[agg(f"_chunk{i}").over(before).alias(f"_offset{i}")
                                                for i in range(len(values))])
+    if total_out:
+        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+        offsets = offsets.join(chunk_tot.select(*keys, chunk, agg("_chunk0").over(whole).alias(total_out)),
+                               [*keys, chunk])
     upper = Window.currentRow if include_current else -1
     inner = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     within = df.select("*", *[agg(v).over(inner).alias(f"_within{i}") for i, v in enumerate(values)])

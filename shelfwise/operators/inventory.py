@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import status_is
 from shelfwise.functions.windows import running_aggregate
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
 
 REORDER_QUANTITY = 50
@@ -240,12 +241,14 @@ def stock_ledger(store: Store) -> DataFrame:
     running sums are chunked by day, so a hot ISBN is spread over many
     tasks (see :mod:`shelfwise.functions.windows`).
     """
-    moves = stock_movements(store).withColumn("_day", F.to_date("ts"))
-    prefix = running_aggregate(moves, ["isbn"], "_day", ["ts", "rank", "id"], "delta", "_upto")
-    totals = moves.groupBy("isbn").agg(F.sum("delta").alias("_all"))
+    checkpoint_root(store.spark)
+    # Movements feed both the row-level and the chunk-level windows; they are
+    # written once rather than recomputed from the order tables.
+    moves = stock_movements(store).withColumn("_day", F.to_date("ts")).checkpoint()
+    prefix = running_aggregate(moves, ["isbn"], "_day", ["ts", "rank", "id"], "delta", "_upto", total_out="_all")
     books = store.books.select("isbn", F.col("quantity_in_stock").cast("bigint").alias("_stock"),
                                "minimum_threshold")
-    ledger = prefix.join(totals, "isbn").join(books, "isbn").withColumn(
+    ledger = prefix.join(books, "isbn").withColumn(
         "stock_after", F.col("_stock") - (F.col("_all") - F.col("_upto"))).withColumn(
         "stock_before", F.col("stock_after") - F.col("delta"))
     return ledger.select(

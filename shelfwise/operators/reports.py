@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.money import line_revenue
 from shelfwise.functions.text import status_is
 from shelfwise.operators.catalog import author_names
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
 
 
@@ -139,8 +140,10 @@ def top_selling_books(store: Store, as_of: str, months: int = 3, k: int = 10,
         "isbn", "title", F.col("copies").cast("bigint").alias("copies_sold"),
         F.col("revenue").cast("decimal(20,2)").alias("total_revenue"),
     ).orderBy(F.desc_nulls_last("copies_sold"), F.asc("isbn")).limit(k)
-    # Author names are only needed for the k winners: restrict the links
-    # to them before aggregating (k rows, a fixed-size broadcast).
+    # The k winners are materialised once (k rows) so that the author lookup
+    # below, restricted to them, does not re-run the sales aggregation.
+    checkpoint_root(store.spark)
+    top = top.checkpoint()
     names = author_names(store, isbns=top.select("isbn"), distinct_names=True)
     return top.join(names, "isbn", "left").select(
         "isbn", "title", "authors", "copies_sold", "total_revenue"
