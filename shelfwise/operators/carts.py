@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import norm_action, trim_ws
 from shelfwise.operators.catalog import author_names
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
 
 ACTIONS = ("add", "update", "remove", "clear")
@@ -196,6 +197,10 @@ def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = No
     missing. Remove deletes the line; clear empties the cart.
     """
     spark = store.spark
+    checkpoint_root(spark)
+    # The cleaned log feeds the clear cut, the line folds and the rejections:
+    # deduplicate it once.
+    events = events.checkpoint()
     if start is None:
         start = spark.createDataFrame([], "customer_id bigint, isbn string, quantity int")
     for c, t in (("cart_item_id", "bigint"), ("added_at", "timestamp_ntz")):
@@ -311,9 +316,10 @@ def late_cart_events(store: Store, lateness_seconds: int = 3600) -> DataFrame:
     computed per hour of arrival and carried across hours, so no single
     task sees the whole log.
     """
+    checkpoint_root(store.spark)
     events = store.cart_events.dropDuplicates(["event_id"]).select(
         "event_id", "customer_id", "event_ts", "received_at",
-        F.date_trunc("hour", "received_at").alias("_hour"))
+        F.date_trunc("hour", "received_at").alias("_hour")).checkpoint()
     with_max = _running_max_before(events)
     wm = F.col("_seen") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     behind = _micros(wm) - _micros(F.col("event_ts"))
