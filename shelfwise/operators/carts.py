@@ -81,6 +81,13 @@ FROM customers c LEFT JOIN t ON t.cart_id = c.customer_id
 """
 
 
+def cart_totals_json(store: Store) -> DataFrame:
+    """``cart_id, doc``: each cart's copies and value as a JSON object."""
+    totals = cart_totals(store)
+    doc = F.to_json(F.struct("cart_count", "cart_total"), {"ignoreNullFields": "false"})
+    return totals.select("cart_id", doc.alias("doc"))
+
+
 def cart_counts(store: Store) -> DataFrame:
     """Copies in each customer's cart, whatever the book; 0 without lines."""
     per_cart = store.shopping_cart_items.groupBy(F.col("cart_id").alias("customer_id")).agg(

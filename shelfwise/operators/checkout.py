@@ -167,9 +167,11 @@ def place_orders(store: Store, as_of: str, block: int = 4096) -> dict[str, DataF
     checked in order: ``empty_cart``, ``no_payment``, ``no_address``,
     ``insufficient_stock``. Accepted orders take stock in sequence; a
     rejected one takes nothing. Returns ``outcome`` (one row per checkout)
-    and the changed tables: ``customer_orders``, ``order_items``,
-    ``books``, ``publisher_orders``, ``shopping_cart_items`` and the new
-    ``rejected`` checkouts.
+    and the changes, as deltas that grow with the batch rather than with
+    the store: ``new_orders`` and ``new_order_items`` (appends),
+    ``stock_updates`` (changed book rows), ``new_restocks`` (Pending
+    reorders for books crossing below their threshold), ``cleared_carts``
+    (cart ids to empty) and ``rejected`` checkouts with reasons.
     """
     lines = checkout_lines(store)
     carts = store.shopping_cart_items.select(F.col("cart_id").alias("customer_id")).distinct().join(
@@ -231,15 +233,12 @@ def _apply_checkouts(store: Store, outcome: DataFrame, lines: DataFrame, as_of:
     new_restocks = numbered.join(restock_top, how="left").select(
         (F.col("_p") + F.col("_n")).alias("order_id"), "isbn", "quantity_ordered", "order_date", "order_status",
         F.lit(None).cast("timestamp_ntz").alias("confirmed_date"))
-    carts_after = store.shopping_cart_items.join(
-        accepted.select(F.col("customer_id").alias("cart_id")), "cart_id", "left_anti").select(
-        *store.shopping_cart_items.columns)
     rejected = outcome.where(F.col("status") == "rejected").select("customer_id", "reason")
     return {
-        "customer_orders": store.customer_orders.unionByName(new_orders),
-        "order_items": store.order_items.unionByName(new_items),
-        "books": books_after,
-        "publisher_orders": store.publisher_orders.unionByName(new_restocks),
-        "shopping_cart_items": carts_after,
+        "new_orders": new_orders,
+        "new_order_items": new_items,
+        "stock_updates": books_after.join(taken, "isbn", "left_semi"),
+        "new_restocks": new_restocks,
+        "cleared_carts": accepted.select(F.col("customer_id").alias("cart_id")),
         "rejected": rejected,
     }

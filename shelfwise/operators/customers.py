@@ -211,6 +211,14 @@ FROM (SELECT payment_id, substr(regexp_replace(card_number, '[^0-9]', '', 'g'),
 """
 
 
+def normalize_phones(phones: DataFrame) -> DataFrame:
+    """Phone numbers as the entry mask cleans them: digits and '+' only,
+    with a leading '+'."""
+    kept = F.regexp_replace("phone_number", "[^0-9+]", "")
+    cleaned = F.when(kept.startswith("+"), kept).otherwise(F.concat(F.lit("+"), kept))
+    return phones.withColumn("phone_number", cleaned)
+
+
 def dedupe_customers(store: Store) -> DataFrame:
     """Accounts whose user name or email collides with an earlier account's.
 

@@ -58,10 +58,11 @@ def write_changed_tables(spark: SparkSession, job: str, tables: dict[str, DataFr
     """Publish a bulk job's changed tables into a new folder; returns its path."""
     target = fresh_folder(spark, job)
     partition = {}
-    if "customer_orders" in tables:
-        tables = dict(tables)
-        tables["customer_orders"] = with_order_month(tables["customer_orders"])
-        partition["customer_orders"] = ["order_month"]
+    tables = dict(tables)
+    for name in ("customer_orders", "new_orders"):
+        if name in tables:
+            tables[name] = with_order_month(tables[name])
+            partition[name] = ["order_month"]
     publish_tables(spark, tables, target, partition)
     return target
 

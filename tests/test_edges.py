@@ -210,3 +210,18 @@ def test_report_format(spark):
     row = reports.format_report(df).first()
     assert tuple(row) == ("$1,234.50", "Dec 06, 2025", "N/A")
     assert reports.format_report(df).columns == ["Total Sales", "Sale Date", "Title"]
+
+
+def test_append_rows_fills_defaults_and_ids(spark):
+    from shelfwise.sources.rows import append_rows
+
+    s = store(spark, customer_addresses=[{"address_id": 7, "customer_id": 1, "address_line1": "a", "city": "c"}])
+    new = spark.createDataFrame([(1, 2, "b", "Cairo")], "seq long, customer_id long, address_line1 string, city string")
+    out = {r.address_id: r for r in append_rows(s.customer_addresses, "customer_addresses", new, "2025-12-27").collect()}
+    assert out[8].country == "Egypt" and out[8].address_type == "Home" and out[8].is_default is False
+
+
+def test_phone_and_card_masks(spark):
+    phones = spark.createDataFrame([(1, "20 (10) 555-12"), (2, "+44 7700"), (3, "")], "phone_id long, phone_number string")
+    got = {r.phone_id: r.phone_number for r in customers.normalize_phones(phones).collect()}
+    assert got == {1: "+201055512", 2: "+447700", 3: "+"}

@@ -55,3 +55,23 @@ def test_competing_orders_follow_arrival(spark):
         "seq long, isbn string, quantity int, stock int")
     got = {r.seq: r.accepted for r in _allocate(lines, block=2).collect()}
     assert got == {1: False, 2: True, 3: False, 4: True}
+
+
+def test_place_orders_deltas_are_consistent(spark, sf001):
+    from shelfwise.sources.tables import load_store
+
+    store = load_store(spark, sf001)
+    result = checkout.place_orders(store, "2025-12-27")
+    accepted = result["outcome"].where("status = 'accepted'")
+    assert result["new_orders"].count() == accepted.count()
+    assert result["cleared_carts"].count() == accepted.count()
+    totals = {r.customer_id: r.total_amount for r in accepted.collect()}
+    assert {r.customer_id: r.total_amount for r in result["new_orders"].collect()} == totals
+    lines = result["new_order_items"]
+    assert lines.select("order_item_id").distinct().count() == lines.count()
+    before = {r.isbn: r.quantity_in_stock or 0 for r in store.books.collect()}
+    taken = {r.isbn: r.n for r in lines.groupBy("isbn").agg({"quantity": "sum"}).withColumnRenamed(
+        "sum(quantity)", "n").collect()}
+    after = {r.isbn: r.quantity_in_stock for r in result["stock_updates"].collect()}
+    assert after == {i: before[i] - n for i, n in taken.items()}
+    assert all(v >= 0 for v in after.values())
