@@ -14,6 +14,7 @@ are independent and spread over the cluster by (customer, ISBN).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from shelfwise.functions.text import norm_action, trim_ws
 from shelfwise.operators.catalog import author_names
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
+from shelfwise.streaming.shipping import ship_by_value
 
 ACTIONS = ("add", "update", "remove", "clear")
 
@@ -152,39 +154,83 @@ def starting_lines(store: Store) -> DataFrame:
         F.col("r.cart_item_id").alias("cart_item_id"), F.col("r.added_at").alias("added_at"))
 
 
-_FOLD = """
-aggregate(
-  array_sort(steps),
-  named_struct('q', start_q, 'made_by', CAST(NULL AS BIGINT), 'made_at', CAST(NULL AS TIMESTAMP_NTZ),
-               'rejected', CAST(array() AS ARRAY<STRUCT<event_id: BIGINT, reason: STRING>>)),
-  (acc, e) -> CASE
-    WHEN e.action = 'remove' THEN named_struct('q', CAST(NULL AS INT), 'made_by', CAST(NULL AS BIGINT),
-         'made_at', CAST(NULL AS TIMESTAMP_NTZ), 'rejected', acc.rejected)
-    WHEN e.action = 'add' AND NOT known THEN named_struct('q', acc.q, 'made_by', acc.made_by,
-         'made_at', acc.made_at, 'rejected', array_append(acc.rejected, named_struct('event_id', e.event_id, 'reason', 'unknown_book')))
-    WHEN e.action = 'add' AND coalesce(e.quantity, 1) > stock THEN named_struct('q', acc.q, 'made_by', acc.made_by,
-         'made_at', acc.made_at, 'rejected', array_append(acc.rejected, named_struct('event_id', e.event_id, 'reason', 'insufficient_stock')))
-    WHEN e.action = 'add' AND acc.q IS NULL AND coalesce(e.quantity, 1) <= 0 THEN named_struct('q', acc.q,
-         'made_by', acc.made_by, 'made_at', acc.made_at,
-         'rejected', array_append(acc.rejected, named_struct('event_id', e.event_id, 'reason', 'bad_quantity')))
-    WHEN e.action = 'add' AND acc.q IS NULL THEN named_struct('q', coalesce(e.quantity, 1), 'made_by', e.event_id,
-         'made_at', e.event_ts, 'rejected', acc.rejected)
-    WHEN e.action = 'add' AND least(acc.q + coalesce(e.quantity, 1), stock) <= 0 THEN named_struct('q', acc.q,
-         'made_by', acc.made_by, 'made_at', acc.made_at,
-         'rejected', array_append(acc.rejected, named_struct('event_id', e.event_id, 'reason', 'bad_quantity')))
-    WHEN e.action = 'add' THEN named_struct('q', least(acc.q + coalesce(e.quantity, 1), stock),
-         'made_by', acc.made_by, 'made_at', acc.made_at, 'rejected', acc.rejected)
-    WHEN e.action = 'update' AND (e.quantity IS NULL OR e.quantity < 1) THEN named_struct('q', acc.q,
-         'made_by', acc.made_by, 'made_at', acc.made_at,
-         'rejected', array_append(acc.rejected, named_struct('event_id', e.event_id, 'reason', 'bad_quantity')))
-    WHEN e.action = 'update' AND acc.q IS NULL THEN acc
-    WHEN e.action = 'update' AND least(e.quantity, stock) <= 0 THEN named_struct('q', acc.q,
-         'made_by', acc.made_by, 'made_at', acc.made_at,
-         'rejected', array_append(acc.rejected, named_struct('event_id', e.event_id, 'reason', 'insufficient_stock')))
-    WHEN e.action = 'update' THEN named_struct('q', least(e.quantity, stock), 'made_by', acc.made_by,
-         'made_at', acc.made_at, 'rejected', acc.rejected)
-    ELSE acc END)
-"""
+FOLD_SCHEMA = ("row_kind string, customer_id bigint, isbn string, quantity int, cart_item_id bigint, "
+               "added_at timestamp_ntz, made_by bigint, made_at timestamp_ntz, event_id bigint, action string, "
+               "reason string")
+_FOLD_COLUMNS = [f.split(" ")[0] for f in FOLD_SCHEMA.split(", ")]
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+
+
+def fold_lines(batches):
+    """Fold each cart line's actions, streaming over rows sorted by line and order.
+
+    Rows arrive sorted by (customer, ISBN, start row first, event time,
+    event id); only the current line's state is held, so a line with a
+    long history never has to fit in memory. Emits one ``line`` row per
+    line that exists at the end and one ``rejected`` row per refused action.
+    """
+    key = None
+    q = made_by = made_at = item = added = None
+    out = []
+
+    def flush():
+        if key is not None and q is not None:
+            new = made_by is not None
+            out.append(("line", key[0], key[1], q, None if new else item, None if new else added, made_by, made_at,
+                        None, None, None))
+
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            k = (r.customer_id, r.isbn)
+            if k != key:
+                flush()
+                key, q, made_by, made_at, item, added = k, None, None, None, None, None
+            action = r.action
+            if action == "start":
+                q, item, added = int(r.quantity), _none(r.cart_item_id), _none(r.added_at)
+                continue
+            qty = _none(r.quantity)
+            stock, known = int(r.stock), bool(r.known)
+            reason = None
+            if action == "remove":
+                q, made_by, made_at = None, None, None
+            elif action == "add":
+                x = 1 if qty is None else int(qty)
+                if not known:
+                    reason = "unknown_book"
+                elif x > stock:
+                    reason = "insufficient_stock"
+                elif q is None:
+                    if x <= 0:
+                        reason = "bad_quantity"
+                    else:
+                        q, made_by, made_at = x, int(r.event_id), r.event_ts
+                else:
+                    new = min(q + x, stock)
+                    if new <= 0:
+                        reason = "bad_quantity"
+                    else:
+                        q = new
+            elif action == "update":
+                if qty is None or qty < 1:
+                    reason = "bad_quantity"
+                elif q is not None:
+                    new = min(int(qty), stock)
+                    if new <= 0:
+                        reason = "insufficient_stock"
+                    else:
+                        q = new
+            if reason is not None:
+                out.append(("rejected", key[0], key[1], None, None, None, None, None, int(r.event_id), action, reason))
+        if out:
+            yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
+            out = []
+    flush()
+    if out:
+        yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
 
 
 def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -226,24 +272,26 @@ def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = No
     # Starting lines of customers who cleared their cart are gone.
     kept_start = start.join(clears.select("customer_id"), "customer_id", "left_anti")
 
-    steps = line_events.groupBy("customer_id", "isbn").agg(
-        F.collect_list(F.struct("event_ts", "event_id", "action", "quantity")).alias("steps"))
-    lines = steps.join(kept_start, ["customer_id", "isbn"], "full").join(_stock(store), "isbn", "left")
-    lines = lines.select(
-        "customer_id", "isbn", "cart_item_id", "added_at",
-        F.coalesce("steps", F.array().cast(steps.schema["steps"].dataType.simpleString())).alias("steps"),
-        F.col("quantity").alias("start_q"), F.coalesce("stock", F.lit(0)).alias("stock"),
-        F.coalesce("known", F.lit(False)).alias("known"),
-    ).select("customer_id", "isbn", "cart_item_id", "added_at", F.expr(_FOLD).alias("s"))
-    final = lines.where(F.col("s.q").isNotNull()).select(
-        "customer_id", "isbn", F.col("s.q").alias("quantity"),
-        F.when(F.col("s.made_by").isNull(), F.col("cart_item_id")).alias("cart_item_id"),
-        F.when(F.col("s.made_by").isNull(), F.col("added_at")).alias("added_at"),
-        F.col("s.made_by").alias("made_by"), F.col("s.made_at").alias("made_at"))
-    actions = line_events.select("event_id", "action")
-    rejected = lines.select("customer_id", "isbn", F.explode("s.rejected").alias("r")).select(
-        F.col("r.event_id").alias("event_id"), "customer_id", "isbn", F.col("r.reason").alias("reason")).join(
-        actions, "event_id").select("event_id", "customer_id", "isbn", "action", "reason")
+    starts = kept_start.select(
+        "customer_id", "isbn", F.lit("start").alias("action"), "quantity", "cart_item_id", "added_at",
+        F.lit(None).cast("timestamp_ntz").alias("event_ts"), F.lit(None).cast("bigint").alias("event_id"),
+        F.lit(0).alias("_first"))
+    actions = line_events.select(
+        "customer_id", "isbn", "action", "quantity", F.lit(None).cast("bigint").alias("cart_item_id"),
+        F.lit(None).cast("timestamp_ntz").alias("added_at"), "event_ts", "event_id", F.lit(1).alias("_first"))
+    stock = _stock(store)
+    rows = starts.unionByName(actions).join(stock, "isbn", "left").select(
+        "customer_id", "isbn", "action", "quantity", "cart_item_id", "added_at", "event_ts", "event_id", "_first",
+        F.coalesce("stock", F.lit(0)).alias("stock"), F.coalesce("known", F.lit(False)).alias("known"))
+    # Lines are hash-partitioned and sorted, then folded in one streaming
+    # pass; no line's history is collected into a single value.
+    ordered = rows.repartition("customer_id", "isbn").sortWithinPartitions(
+        "customer_id", "isbn", "_first", "event_ts", "event_id")
+    folded = ordered.mapInPandas(fold_lines, FOLD_SCHEMA).checkpoint()
+    final = folded.where(F.col("row_kind") == "line").select(
+        "customer_id", "isbn", "quantity", "cart_item_id", "added_at", "made_by", "made_at")
+    rejected = folded.where(F.col("row_kind") == "rejected").select(
+        "event_id", "customer_id", "isbn", "action", "reason")
     return final, rejected.unionByName(blank_isbn)
 
 
@@ -345,3 +393,6 @@ def _running_max_before(events: DataFrame) -> DataFrame:
 
     return running_aggregate(events, [], "_hour", ["received_at", "event_id"], "event_ts", "_seen",
                              how="max", include_current=False)
+
+
+ship_by_value(__name__)
