@@ -99,3 +99,14 @@ def fold(c: Column | str) -> Column:
     for lig, base in _LIGATURES.items():
         folded = F.replace(folded, F.lit(lig), F.lit(base))
     return folded
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A wall-clock UTC timestamp without zone as an instant, whatever the session's zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col_(c))
+    return F.timestamp_micros(micros)
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(instant)) / 86400).cast("int"))

@@ -96,7 +96,8 @@ def _cover_name(as_of: str) -> F.Column:
     """``slug_epoch.ext`` for an uploaded PNG, JPEG or GIF cover, else NULL."""
     ext = F.lower(trim_ws("image_type"))
     mapped = F.coalesce(*[F.when(ext == k, F.lit(v)) for k, v in COVER_TYPES.items()])
-    epoch = F.unix_timestamp(F.lit(as_of).cast("date").cast("timestamp"))
+    epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                             F.lit(as_of).cast("date").cast("timestamp_ntz"))
     return F.when(F.col("image_name").isNotNull() & mapped.isNotNull(),
                   F.concat(_slug("title"), F.lit("_"), epoch.cast("string"), F.lit("."), mapped))
 

@@ -377,17 +377,12 @@ def late_cart_events(store: Store, lateness_seconds: int = 3600) -> DataFrame:
         F.date_trunc("hour", "received_at").alias("_hour")).checkpoint()
     with_max = _running_max_before(events)
     wm = F.col("_seen") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-    behind = _micros(wm) - _micros(F.col("event_ts"))
+    behind = F.timestamp_diff("MICROSECOND", F.col("event_ts"), wm)
     return with_max.where(F.col("event_ts") < wm).select(
         "event_id", "customer_id", "event_ts", "received_at",
         F.floor(behind / 1_000_000).cast("bigint").alias("behind_seconds"))
 
 
-def _micros(c):
-    """Microseconds since the epoch of a UTC wall-clock timestamp."""
-    return F.unix_micros(c.cast("timestamp"))
-
-
 def _running_max_before(events: DataFrame) -> DataFrame:
     from shelfwise.functions.windows import running_aggregate
 

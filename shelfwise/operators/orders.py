@@ -150,6 +150,7 @@ JOIN publishers s ON s.publisher_id = b.publisher_id
 WHERE lower(rtrim(p.order_status)) = 'confirmed' ORDER BY p.confirmed_date DESC NULLS LAST, p.order_id DESC LIMIT 10
 """
 
+EPOCH = "1970-01-01 00:00:00"
 ADDRESS_FIELDS = ("address_id", "address_line1", "address_line2", "city", "state", "country", "postal_code",
                   "address_type", "is_default")
 PAYMENT_FIELDS = ("payment_id", "card_type", "last4", "expiry_date", "is_default")
@@ -181,7 +182,7 @@ def customer_profiles(store: Store, customer_id: int | None = None) -> DataFrame
         ADDRESS_FIELDS, "addresses")
     card_lists = _sorted_list(
         cards, "customer_id",
-        [_default_first().alias("d"), (-F.unix_micros(F.col("created_at").cast("timestamp"))).alias("t"),
+        [_default_first().alias("d"), (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("created_at"))).alias("t"),
          (-F.col("payment_id")).alias("k")],
         PAYMENT_FIELDS, "payments")
     counts = items.groupBy(F.col("cart_id").alias("customer_id")).agg(F.sum("quantity").alias("cart_count"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.functions.text import norm_action, trim_ws
+from shelfwise.functions.text import norm_action, trim_ws, utc_instant
 from shelfwise.streaming.shipping import ship_by_value
 
 OUTPUT_SCHEMA = "customer_id long, cart_count long, cart_total decimal(31,2)"
@@ -105,7 +105,7 @@ def live_carts(events: DataFrame, books: DataFrame, lateness: str = "4 days") ->
     cleaned = events.select(
         "event_id", "customer_id", norm_action("action").alias("action"),
         F.when(F.length(isbn) > 0, isbn).alias("isbn"), "quantity",
-        F.col("event_ts").cast("timestamp").alias("_ts")).where(
+        utc_instant("event_ts").alias("_ts")).where(
         F.col("action").isin("add", "update", "remove", "clear"))
     enriched = cleaned.withWatermark("_ts", lateness).join(catalog, "isbn", "left").select(
         "customer_id", "_ts", "event_id", "action", "isbn", "quantity",

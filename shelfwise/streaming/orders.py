@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import status_is
+from shelfwise.functions.text import status_is, utc_date, utc_instant
 
 
 def daily_orders(orders: DataFrame, lateness: str = "1 day") -> DataFrame:
@@ -14,14 +14,15 @@ def daily_orders(orders: DataFrame, lateness: str = "1 day") -> DataFrame:
     ``orders`` is a stream of ``customer_orders`` rows. Rows up to
     ``lateness`` older than the newest order date seen are still counted;
     a day's window state is dropped once the watermark passes its end.
-    Timestamps hold UTC wall-clock time and the session runs in UTC.
+    Timestamps hold UTC wall-clock time; days are UTC days whatever the
+    session's time zone.
     """
-    ts = F.col("order_date").cast("timestamp")
+    ts = utc_instant("order_date")
     completed = F.when(status_is("order_status", "Completed"), F.col("total_amount"))
     return (orders.withColumn("_ts", ts).withWatermark("_ts", lateness)
             .groupBy(F.window("_ts", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(completed).alias("_rev"))
-            .select(F.to_date(F.col("w.start")).alias("day"), F.col("orders").cast("bigint").alias("orders"),
+            .select(utc_date(F.col("w.start")).alias("day"), F.col("orders").cast("bigint").alias("orders"),
                     F.coalesce("_rev", F.lit(0)).cast("decimal(20,2)").alias("completed_revenue")))
 
 

@@ -83,3 +83,13 @@ def test_late_events_match_brute_force(spark, sf001):
         seen = e["event_ts"] if seen is None else max(seen, e["event_ts"])
     got = {r.event_id: r.behind_seconds for r in jobs.late_cart_events(spark, sf001).collect()}
     assert got == want
+
+
+def test_late_events_do_not_depend_on_session_zone(spark, sf001):
+    utc = {r.event_id: r.behind_seconds for r in jobs.late_cart_events(spark, sf001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = {r.event_id: r.behind_seconds for r in jobs.late_cart_events(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
