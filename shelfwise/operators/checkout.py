@@ -129,34 +129,40 @@ WHERE b.selling_price IS NOT NULL AND f.quantity >= 1 AND f.quantity > COALESCE(
 """
 
 
-def _allocate(lines: DataFrame, block: int) -> DataFrame:
+def _decide(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One decision step: accept or reject open orders where the bounds agree."""
+    live = lines.join(orders.where(F.col("state") != "rejected"), "seq")
+    # hi: copies taken before an order by every earlier accepted or open order;
+    # lo: copies taken before it by earlier accepted orders only.
+    live = live.withColumn("_acc_q", F.when(F.col("state") == "accepted", F.col("quantity")).otherwise(0))
+    both = running_aggregate(live, ["isbn"], "_block", ["seq"], ["quantity", "_acc_q"], ["_hi", "_lo"],
+                             include_current=False)
+    verdict = both.where(F.col("state") == "open").groupBy("seq").agg(
+        F.bool_and(F.col("_hi") + F.col("quantity") <= F.col("stock")).alias("fits"),
+        F.bool_or(F.col("_lo") + F.col("quantity") > F.col("stock")).alias("fails"))
+    return orders.join(verdict, "seq", "left").select(
+        "seq", F.when((F.col("state") == "open") & F.col("fits"), "accepted")
+        .when((F.col("state") == "open") & F.col("fails"), "rejected")
+        .otherwise(F.col("state")).alias("state"))
+
+
+def _allocate(lines: DataFrame, block: int, steps_per_round: int = 1) -> DataFrame:
     """Serial first-come allocation of stock to orders, decided in rounds.
 
     ``lines``: ``seq, isbn, quantity, stock`` for each candidate order's
-    lines. Returns ``seq, accepted`` for every candidate order.
+    lines. Returns ``seq, accepted`` for every candidate order. Each round
+    runs ``steps_per_round`` decision steps and checkpoints the result; one
+    step per round is fastest, as a step reads the previous state twice.
     """
     from shelfwise.session import checkpoint_root
 
     checkpoint_root(lines.sparkSession)
     lines = lines.withColumn("_block", (F.col("seq") / block).cast("bigint")).checkpoint()
     orders = lines.select("seq").distinct().withColumn("state", F.lit("open")).checkpoint()
-    while True:
-        open_orders = orders.where(F.col("state") == "open").count()
-        if open_orders == 0:
-            break
-        live = lines.join(orders.where("state != 'rejected'"), "seq")
-        # hi: copies taken before this order by every earlier accepted or open order;
-        # lo: copies taken before it by earlier accepted orders only.
-        live = live.withColumn("_acc_q", F.when(F.col("state") == "accepted", F.col("quantity")).otherwise(0))
-        both = running_aggregate(live, ["isbn"], "_block", ["seq"], ["quantity", "_acc_q"], ["_hi", "_lo"],
-                                 include_current=False)
-        verdict = both.where(F.col("state") == "open").groupBy("seq").agg(
-            F.bool_and(F.col("_hi") + F.col("quantity") <= F.col("stock")).alias("fits"),
-            F.bool_or(F.col("_lo") + F.col("quantity") > F.col("stock")).alias("fails"))
-        orders = orders.join(verdict, "seq", "left").select(
-            "seq", F.when((F.col("state") == "open") & F.col("fits"), "accepted")
-            .when((F.col("state") == "open") & F.col("fails"), "rejected")
-            .otherwise(F.col("state")).alias("state")).checkpoint()
+    while orders.where(F.col("state") == "open").limit(1).count() > 0:
+        for _ in range(steps_per_round):
+            orders = _decide(lines, orders)
+        orders = orders.checkpoint()
     return orders.select("seq", (F.col("state") == "accepted").alias("accepted"))
 
 
