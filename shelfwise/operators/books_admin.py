@@ -116,12 +116,12 @@ def _resolve_new_authors(store: Store, req: DataFrame, as_of: str) -> tuple[Data
         F.min("author_id").alias("author_id"))
     firsts = names.join(known, "_k", "left_anti").groupBy("_k").agg(
         F.min_by(F.struct("seq", "name"), "seq").alias("_first"))
-    top = store.authors.agg(F.coalesce(F.max("author_id"), F.lit(0)).alias("_top"))
+    top = F.coalesce(store.authors.select(F.max("author_id")).scalar(), F.lit(0))
     stamp = F.lit(as_of).cast("date").cast("timestamp_ntz")
     # New authors are numbered after the current top id, in (request, name) order.
     created = firsts.select("_k", F.col("_first.seq").alias("_seq"), F.col("_first.name").alias("author_name"))
-    created = global_position(created, [F.col("_seq"), F.col("author_name")], "_n").join(top, how="left")
-    created = created.withColumn("author_id", F.col("_top") + F.col("_n"))
+    created = global_position(created, [F.col("_seq"), F.col("author_name")], "_n")
+    created = created.withColumn("author_id", top + F.col("_n"))
     ids = known.unionByName(created.select("_k", "author_id"))
     links = names.join(ids, "_k").select("seq", "author_id")
     return links, created.select("author_id", "author_name", stamp.alias("created_at"))

@@ -357,9 +357,9 @@ def cart_event_merge(store: Store) -> DataFrame:
     event creates at most one line) and that event's time.
     """
     lines, _ = apply_cart_log(store, clean_events(store.cart_events), starting_lines(store))
-    top = store.shopping_cart_items.agg(F.coalesce(F.max("cart_item_id"), F.lit(0)).alias("_top"))
-    return lines.join(top, how="left").select(
-        F.coalesce("cart_item_id", F.col("_top") + F.col("made_by")).alias("cart_item_id"),
+    top = F.coalesce(store.shopping_cart_items.select(F.max("cart_item_id")).scalar(), F.lit(0))
+    return lines.select(
+        F.coalesce(F.col("cart_item_id"), top + F.col("made_by")).alias("cart_item_id"),
         F.col("customer_id").alias("cart_id"), "isbn", "quantity",
         F.coalesce("added_at", "made_at").alias("added_at"))
 

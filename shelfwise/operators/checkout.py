@@ -215,18 +215,18 @@ def _apply_checkouts(store: Store, outcome: DataFrame, lines: DataFrame, as_of:
 
     day = F.lit(as_of).cast("date").cast("timestamp_ntz")
     accepted = outcome.where(F.col("status") == "accepted")
-    order_top = store.customer_orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_o"))
-    item_top = store.order_items.agg(F.coalesce(F.max("order_item_id"), F.lit(0)).alias("_i"))
+    order_top = F.coalesce(store.customer_orders.select(F.max("order_id")).scalar(), F.lit(0))
+    item_top = F.coalesce(store.order_items.select(F.max("order_item_id")).scalar(), F.lit(0))
     # One checkout per customer, so "top id + customer id" numbers new orders
     # uniquely; each order line comes from a distinct cart line.
-    new_orders = accepted.join(order_top, how="left").select(
-        (F.col("_o") + F.col("customer_id")).alias("order_id"), "customer_id", "payment_id", "shipping_address_id",
+    new_orders = accepted.select(
+        (order_top + F.col("customer_id")).alias("order_id"), "customer_id", "payment_id", "shipping_address_id",
         day.alias("order_date"), F.col("total_amount").cast("decimal(10,2)").alias("total_amount"),
         F.lit("Completed").alias("order_status"))
     sold = lines.join(accepted.select("customer_id"), "customer_id", "left_semi")
-    new_items = sold.join(order_top, how="left").join(item_top, how="left").select(
-        (F.col("_i") + F.col("cart_item_id")).alias("order_item_id"),
-        (F.col("_o") + F.col("customer_id")).alias("order_id"), "isbn", "quantity",
+    new_items = sold.select(
+        (item_top + F.col("cart_item_id")).alias("order_item_id"),
+        (order_top + F.col("customer_id")).alias("order_id"), "isbn", "quantity",
         F.col("price").alias("unit_price"), (F.col("quantity") * F.col("price")).cast("decimal(10,2)").alias("subtotal"))
     taken = sold.groupBy("isbn").agg(F.sum("quantity").alias("_taken"))
     touched = store.books.join(taken, "isbn").select(
@@ -234,10 +234,10 @@ def _apply_checkouts(store: Store, outcome: DataFrame, lines: DataFrame, as_of:
     books_after = apply_stock(store.books, touched)
     crossings = detect_reorders(store.books.join(taken, "isbn", "left_semi"), books_after.join(
         taken, "isbn", "left_semi"), as_of, REORDER_QUANTITY)
-    restock_top = store.publisher_orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_p"))
+    restock_top = F.coalesce(store.publisher_orders.select(F.max("order_id")).scalar(), F.lit(0))
     numbered = global_position(crossings, [F.col("isbn")], "_n")
-    new_restocks = numbered.join(restock_top, how="left").select(
-        (F.col("_p") + F.col("_n")).alias("order_id"), "isbn", "quantity_ordered", "order_date", "order_status",
+    new_restocks = numbered.select(
+        (restock_top + F.col("_n")).alias("order_id"), "isbn", "quantity_ordered", "order_date", "order_status",
         F.lit(None).cast("timestamp_ntz").alias("confirmed_date"))
     rejected = outcome.where(F.col("status") == "rejected").select("customer_id", "reason")
     return {

@@ -21,8 +21,9 @@ from shelfwise.sources.tables import Store
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
-def _top_id(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).alias("_top"))
+def _top_id(df: DataFrame, column: str) -> F.Column:
+    """The current largest id, as a scalar subquery (0 for an empty table)."""
+    return F.coalesce(df.select(F.max(column)).scalar(), F.lit(0))
 
 
 def _match_key(c) -> F.Column:
@@ -58,8 +59,8 @@ def register_customers(store: Store, requests: DataFrame, as_of: str,
         "reason", F.coalesce("reason", F.when(~F.coalesce("accepted", F.lit(False)), F.lit("taken"))))
     top = _top_id(existing, "customer_id")
     stamp = F.lit(as_of).cast("date").cast("timestamp_ntz")
-    outcome = judged.join(top, how="left").select(
-        "seq", F.when(F.col("reason").isNull(), F.col("_top") + F.col("seq")).alias("customer_id"),
+    outcome = judged.select(
+        "seq", F.when(F.col("reason").isNull(), top + F.col("seq")).alias("customer_id"),
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"), "reason",
         *fields)
     accepted = outcome.where(F.col("status") == "accepted")
@@ -115,8 +116,8 @@ def add_phones(store: Store, requests: DataFrame, phones: DataFrame | None = Non
     req = requests.join(known, "customer_id", "left").withColumn(
         "reason", F.when(F.col("_known").isNull(), "unknown_customer").when(is_blank("phone_number"), "blank_number"))
     top = _top_id(phones, "phone_id")
-    new = req.where(F.col("reason").isNull()).join(top, how="left").select(
-        (F.col("_top") + F.col("seq")).alias("phone_id"), "customer_id", trim_ws("phone_number").alias("phone_number"),
+    new = req.where(F.col("reason").isNull()).select(
+        (top + F.col("seq")).alias("phone_id"), "customer_id", trim_ws("phone_number").alias("phone_number"),
         F.coalesce(F.when(~is_blank("phone_type"), trim_ws("phone_type")), F.lit("Mobile")).alias("phone_type"),
         F.lit(False).alias("is_primary"))
     return {"phones": phones.unionByName(new), "added": new,
@@ -136,8 +137,8 @@ def add_addresses(store: Store, requests: DataFrame) -> dict[str, DataFrame]:
     def opt(c):
         return F.when(~is_blank(c), trim_ws(c))
 
-    new = req.where(F.col("reason").isNull()).join(top, how="left").select(
-        (F.col("_top") + F.col("seq")).alias("address_id"), "customer_id", trim_ws("address_line1").alias("address_line1"),
+    new = req.where(F.col("reason").isNull()).select(
+        (top + F.col("seq")).alias("address_id"), "customer_id", trim_ws("address_line1").alias("address_line1"),
         opt("address_line2").alias("address_line2"), trim_ws("city").alias("city"), opt("state").alias("state"),
         F.coalesce(opt("country"), F.lit("Egypt")).alias("country"), opt("postal_code").alias("postal_code"),
         F.coalesce(opt("address_type"), F.lit("Home")).alias("address_type"), F.lit(False).alias("is_default"))

@@ -234,32 +234,42 @@ SELECT * FROM (
 """
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
+KPI_COLUMNS = ("total_books", "total_customers", "total_orders", "total_revenue", "today_orders",
+               "pending_publisher_orders", "low_stock_books")
+
+
+def combine_rows(*rows: DataFrame) -> DataFrame:
+    """Merge one-row aggregates with disjoint columns into one row.
+
+    The rows are stacked (missing columns as NULL) and reduced by one
+    aggregate, so no join between them is planned.
+    """
+    stacked = rows[0]
+    for r in rows[1:]:
+        stacked = stacked.unionByName(r, allowMissingColumns=True)
+    names = [c for r in rows for c in r.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in names])
 
 
 def dashboard_kpis(store: Store, as_of: str) -> DataFrame:
     """The seven dashboard figures as one row; one aggregate per table."""
     day = _date(as_of)
-    books = _one_row(store.books.agg(
+    books = store.books.agg(
         F.count(F.lit(1)).alias("total_books"),
-        F.count_if(F.col("quantity_in_stock") < F.col("minimum_threshold")).alias("low_stock_books")))
-    customers = _one_row(store.customers.agg(F.count(F.lit(1)).alias("total_customers")))
-    orders = _one_row(store.customer_orders.agg(
+        F.count_if(F.col("quantity_in_stock") < F.col("minimum_threshold")).alias("low_stock_books"))
+    customers = store.customers.agg(F.count(F.lit(1)).alias("total_customers"))
+    orders = store.customer_orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.coalesce(F.sum(F.when(status_is("order_status", "Completed"), F.col("total_amount"))),
                    F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
         F.count_if((F.col("order_date") >= day.cast("timestamp_ntz"))
                    & (F.col("order_date") < F.date_add(day, 1).cast("timestamp_ntz"))).alias("today_orders"),
-    ))
-    restocks = _one_row(store.publisher_orders.agg(
-        F.count_if(status_is("order_status", "Pending")).alias("pending_publisher_orders")))
-    row = books.join(customers, "_one").join(orders, "_one").join(restocks, "_one")
-    return row.select(
-        F.col("total_books").cast("bigint"), F.col("total_customers").cast("bigint"),
-        F.col("total_orders").cast("bigint"), "total_revenue",
-        F.col("today_orders").cast("bigint"), F.col("pending_publisher_orders").cast("bigint"),
-        F.col("low_stock_books").cast("bigint"))
+    )
+    restocks = store.publisher_orders.agg(
+        F.count_if(status_is("order_status", "Pending")).alias("pending_publisher_orders"))
+    row = combine_rows(books, customers, orders, restocks)
+    return row.select(*[F.col(c).cast("decimal(20,2)" if c == "total_revenue" else "bigint").alias(c)
+                        for c in KPI_COLUMNS])
 
 
 DASHBOARD_KPIS_SQL = """

@@ -33,8 +33,7 @@ def dashboard(store: Store, day: str, k: int = 5) -> DataFrame:
                      .when(a["order_id"] < b["order_id"], 1).otherwise(0)).alias("_r"))
     low = catalog.low_stock_alert(store, k).select(
         F.array_sort(F.collect_list(F.struct("quantity_in_stock", "isbn"))).alias("_l"))
-    row = kpis.withColumn("_one", F.lit(1)).join(recent.withColumn("_one", F.lit(1)), "_one").join(
-        low.withColumn("_one", F.lit(1)), "_one")
+    row = reports.combine_rows(kpis, recent, low)
     return row.select(*kpis.columns,
                       F.transform("_r", lambda x: x["order_id"]).alias("recent_order_ids"),
                       F.transform("_l", lambda x: x["isbn"]).alias("low_stock_isbns"))

@@ -35,17 +35,16 @@ def append_rows(table: DataFrame, name: str, rows: DataFrame, as_of: str) -> Dat
     defaults = DEFAULTS.get(name, {})
     stamp = F.lit(as_of).cast("date").cast("timestamp_ntz")
     id_col = ID_COLUMNS.get(name)
-    top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")) if id_col else None
-    src = rows.join(top, how="left") if top is not None else rows
+    top = F.coalesce(table.select(F.max(id_col)).scalar(), F.lit(0)) if id_col else None
     cols = []
     for field in schema.fields:
         given = F.col(field.name) if field.name in rows.columns else F.lit(None)
         if field.name == id_col:
-            value = F.coalesce(given.cast(field.dataType), F.col("_top") + F.col("seq"))
+            value = F.coalesce(given.cast(field.dataType), top + F.col("seq"))
         elif field.name in defaults:
             d = defaults[field.name]
             value = F.coalesce(given.cast(field.dataType), stamp if d == "as_of" else F.lit(d))
         else:
             value = given
         cols.append(value.cast(field.dataType).alias(field.name))
-    return table.unionByName(src.select(*cols))
+    return table.unionByName(rows.select(*cols))
