@@ -146,21 +146,28 @@ def add_addresses(store: Store, requests: DataFrame) -> dict[str, DataFrame]:
             "rejected": req.where(F.col("reason").isNotNull()).select("seq", "reason")}
 
 
-_OWNED = {"address": ("customer_addresses", "address_id", "shipping_address_id"),
-          "card": ("payment_methods", "payment_id", "payment_id")}
+# Owned rows per kind: (table, id column, column of orders referring to it, default flag).
+_OWNED = {"address": ("customer_addresses", "address_id", "shipping_address_id", "is_default"),
+          "card": ("payment_methods", "payment_id", "payment_id", "is_default"),
+          "phone": ("customer_phones", "phone_id", None, "is_primary")}
 
 
 def delete_owned(store: Store, kind: str, requests: DataFrame) -> dict[str, DataFrame]:
-    """Delete addresses or cards (``seq, customer_id, id``) that customers own.
+    """Delete addresses, cards or phones (``seq, customer_id, id``) that customers own.
 
     Refused: an id the customer does not own (``not_owned``) or one that an
     order uses (``in_use``).
     """
-    table, id_col, order_col = _OWNED[kind]
+    table, id_col, order_col, _ = _OWNED[kind]
     rows = store[table]
     owners = rows.select(F.col(id_col).alias("id"), F.col("customer_id").alias("_owner"))
-    used = store.customer_orders.select(F.col(order_col).alias("id")).distinct().withColumn("_used", F.lit(True))
-    req = requests.join(owners, "id", "left").join(used, "id", "left").withColumn(
+    req = requests.join(owners, "id", "left")
+    if order_col is not None:
+        used = store.customer_orders.select(F.col(order_col).alias("id")).distinct().withColumn("_used", F.lit(True))
+        req = req.join(used, "id", "left")
+    else:
+        req = req.withColumn("_used", F.lit(None).cast("boolean"))
+    req = req.withColumn(
         "reason", F.when(F.col("_owner").isNull() | (F.col("_owner") != F.col("customer_id")), "not_owned")
         .when(F.col("_used"), "in_use"))
     gone = req.where(F.col("reason").isNull()).select(F.col("id").alias(id_col)).distinct()
@@ -170,18 +177,17 @@ def delete_owned(store: Store, kind: str, requests: DataFrame) -> dict[str, Data
 
 
 def set_default(store: Store, kind: str, requests: DataFrame) -> dict[str, DataFrame]:
-    """Make one address or card (``seq, customer_id, id``) the customer's only default.
+    """Make one address, card or phone (``seq, customer_id, id``) the customer's only default.
 
     Per customer the last request wins. All the customer's default flags are
     cleared; the chosen row is flagged only if the customer owns it, so a
     foreign or unknown choice leaves no default.
     """
-    table, id_col, _ = _OWNED[kind]
+    table, id_col, _, flag = _OWNED[kind]
     rows = store[table]
     chosen = requests.groupBy("customer_id").agg(F.max_by("id", "seq").alias("_chosen"))
     out = rows.join(chosen, "customer_id", "left").withColumn(
-        "is_default", F.when(F.col("_chosen").isNull(), F.col("is_default"))
-        .otherwise(F.col(id_col) == F.col("_chosen")))
+        flag, F.when(F.col("_chosen").isNull(), F.col(flag)).otherwise(F.col(id_col) == F.col("_chosen")))
     return {table: out.select(*rows.columns), "chosen": chosen}
 
 

@@ -225,3 +225,17 @@ def test_phone_and_card_masks(spark):
     phones = spark.createDataFrame([(1, "20 (10) 555-12"), (2, "+44 7700"), (3, "")], "phone_id long, phone_number string")
     got = {r.phone_id: r.phone_number for r in customers.normalize_phones(phones).collect()}
     assert got == {1: "+201055512", 2: "+447700", 3: "+"}
+
+
+def test_phone_delete_and_primary(spark):
+    from shelfwise.sources.schemas import PHONE_SCHEMA
+    from shelfwise.sources.tables import Store
+
+    phones = spark.createDataFrame([(1, 1, "+20", "Mobile", True), (2, 1, "+21", "Home", False), (3, 2, "+22", "Work", True)],
+                                   PHONE_SCHEMA)
+    s = Store.of(spark, customer_phones=phones)
+    reqs = spark.createDataFrame([(1, 1, 2), (2, 1, 3)], "seq long, customer_id long, id long")
+    out = customers.delete_owned(s, "phone", reqs)
+    assert {r.id: r.reason for r in out["outcome"].collect()} == {2: None, 3: "not_owned"}
+    prim = customers.set_default(s, "phone", reqs.where("seq = 1"))["customer_phones"]
+    assert {r.phone_id: r.is_primary for r in prim.collect()} == {1: False, 2: True, 3: True}
