@@ -157,13 +157,21 @@ def _allocate(lines: DataFrame, block: int, steps_per_round: int = 1) -> DataFra
     from shelfwise.session import checkpoint_root
 
     checkpoint_root(lines.sparkSession)
-    lines = lines.withColumn("_block", (F.col("seq") / block).cast("bigint")).checkpoint()
-    orders = lines.select("seq").distinct().withColumn("state", F.lit("open")).checkpoint()
+    # Only books whose total demand exceeds their stock can refuse a line;
+    # orders without such lines are accepted outright and the rounds see
+    # only the contended lines.
+    demand = lines.groupBy("isbn").agg(F.sum("quantity").alias("_demand"), F.min("stock").alias("_stock"))
+    contended = demand.where(F.col("_demand") > F.col("_stock")).select("isbn")
+    hot = lines.join(contended, "isbn", "left_semi").withColumn(
+        "_block", (F.col("seq") / block).cast("bigint")).checkpoint()
+    everyone = lines.select("seq").distinct()
+    orders = hot.select("seq").distinct().withColumn("state", F.lit("open")).checkpoint()
     while orders.where(F.col("state") == "open").limit(1).count() > 0:
         for _ in range(steps_per_round):
-            orders = _decide(lines, orders)
+            orders = _decide(hot, orders)
         orders = orders.checkpoint()
-    return orders.select("seq", (F.col("state") == "accepted").alias("accepted"))
+    return everyone.join(orders, "seq", "left").select(
+        "seq", F.coalesce(F.col("state") == "accepted", F.lit(True)).alias("accepted"))
 
 
 def place_orders(store: Store, as_of: str, block: int = 4096) -> dict[str, DataFrame]:
