@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import catalog, integrity, inventory, orders, reports
 from shelfwise.session import as_of, output_root
 from shelfwise.sources.schemas import TABLES
-from shelfwise.sources.sinks import publish_tables, replace_folder, with_order_month
+from shelfwise.sources.sinks import publish_tables, publish_version, with_order_month
 from shelfwise.sources.tables import Store, load_store
 
 
@@ -43,7 +43,7 @@ def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Compute the dashboard for the business date and write it (one row) for that date."""
     day = as_of(spark)
     row = dashboard(load_store(spark, path), day).checkpoint()
-    replace_folder(spark, row.coalesce(1), f"{output_root(spark)}/dashboard/as_of={day}")
+    publish_version(spark, row.coalesce(1), f"{output_root(spark)}/dashboard/as_of={day}")
     return row
 
 
@@ -62,14 +62,14 @@ def report_suite(store: Store, day: str) -> dict[str, DataFrame]:
 
 def sales_report_suite(spark: SparkSession, path: str) -> DataFrame:
     """Run the five reports for the business date, write each to its own folder
-    (replacing an earlier run for the same date) and summarise them."""
+    as a new version (which replaces an earlier run for the same date for
+    readers) and summarise them."""
     day = as_of(spark)
     store = load_store(spark, path)
     root = f"{output_root(spark)}/reports/as_of={day}"
     rows = []
     for name, df in report_suite(store, day).items():
-        replace_folder(spark, df, f"{root}/{name}")
-        written = spark.read.parquet(f"{root}/{name}")
+        written = spark.read.parquet(publish_version(spark, df, f"{root}/{name}"))
         total = None
         if name == "sales_previous_month":
             total = F.sum("total_sales")
@@ -136,14 +136,14 @@ def restock_run(store: Store, cutoff: str, day: str) -> dict[str, DataFrame]:
 
 def restock_processing(spark: SparkSession, path: str) -> DataFrame:
     """Confirm Pending restocks placed over a week ago, receive them into stock and
-    list what is still low; the updated tables replace the output for the date,
-    so a rerun with the same inputs gives the same folder."""
+    list what is still low. The updated tables are written as a new version
+    for the date; a rerun with the same inputs writes identical contents."""
     day = as_of(spark)
     result = restock_run(load_store(spark, path), _day_before(day, 7), day)
     summary = result.pop("summary").checkpoint()
     root = f"{output_root(spark)}/restocks/as_of={day}"
     for name, df in result.items():
-        replace_folder(spark, df, f"{root}/{name}")
+        publish_version(spark, df, f"{root}/{name}")
     return summary
 
 
@@ -163,5 +163,5 @@ def write_tables(spark: SparkSession, path: str, target: str | None = None) -> D
 def export_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     """Catalog rows as JSON documents (nulls kept), written as JSON lines."""
     docs = catalog.catalog_documents(load_store(spark, path)).checkpoint()
-    replace_folder(spark, docs.select("doc"), f"{output_root(spark)}/catalog_json", fmt="text")
+    publish_version(spark, docs.select("doc"), f"{output_root(spark)}/catalog_json", fmt="text")
     return docs

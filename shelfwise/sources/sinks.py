@@ -8,6 +8,7 @@ attempt writes its own staging folder from scratch.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,29 +73,33 @@ def with_order_month(orders: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, column: str, target: str) -> None:
-    """Write one JSON document per line from a string column."""
-    df.select(column).write.mode("overwrite").text(target)
+    """Write one JSON document per line from a string column into a new folder."""
+    df.select(column).write.mode("errorifexists").text(target)
 
 
-def replace_folder(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``target``, replacing an earlier output there at once.
+def publish_version(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version under ``folder``; returns its path.
 
-    The rows go to a fresh sibling folder first; only when that write has
-    finished is the old output (if any, and only one this job wrote under
-    the same name) moved aside and the new folder renamed into place.
+    Versions are named ``run=<UTC time>-<id>`` and sort by time, so the
+    newest version of a folder replaces earlier ones for readers (see
+    :func:`read_latest`) without anything being deleted; a failed write
+    leaves no visible version.
     """
-    fs, final = _fs(spark, target)
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    parent = final.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
-    if fs.exists(final):
-        retired = _path(spark, f"{target.rstrip('/')}.retired-{uuid.uuid4().hex}")
-        if not fs.rename(final, retired):
-            raise OSError(f"could not move aside {target}")
-        if not fs.rename(_path(spark, staging), final):
-            raise OSError(f"could not publish {staging} as {target}")
-        fs.delete(retired, True)
-    elif not fs.rename(_path(spark, staging), final):
-        raise OSError(f"could not publish {staging} as {target}")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = f"{folder.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return target
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """Path of the newest complete version under ``folder``."""
+    fs, root = _fs(spark, folder)
+    runs = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("run=")]
+    done = [p for p in runs if fs.exists(_path(spark, p.toString() + "/_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete version under {folder}")
+    return max(done, key=lambda p: p.getName()).toString()
+
+
+def read_latest(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).load(latest_version(spark, folder))

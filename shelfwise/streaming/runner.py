@@ -1,13 +1,16 @@
 """Running a streaming query to a restart-safe table of micro-batch outputs.
 
-Each micro-batch is written by ``foreachBatch`` into its own folder named by
-the batch id, replacing any earlier attempt of the same batch, so a query
-restarted from its checkpoint neither loses nor doubles output. Readers
-take, per key, the row from the latest batch.
+Each micro-batch is written by ``foreachBatch`` into a new attempt folder
+under its batch id. A query restarted from its checkpoint may replay a batch
+whose earlier attempt already landed; readers take exactly one complete
+attempt per batch, so output is neither lost nor doubled, and nothing is
+ever deleted. Readers then take, per key, the row from the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,11 +21,12 @@ def batch_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None =
                  extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
     """A ``foreachBatch`` function writing each batch (and derived tables) by batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         batch = batch.persist()
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        rows.write.mode("errorifexists").parquet(f"{out}/batch={batch_id:012d}/attempt={attempt}")
         for folder, derive in (extra or {}).items():
-            derive(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
+            derive(batch).write.mode("errorifexists").parquet(f"{folder}/batch={batch_id:012d}/attempt={attempt}")
         batch.unpersist()
     return write
 
@@ -41,12 +45,19 @@ def run_available(stream: DataFrame, out: str, checkpoint: str, mode: str = "upd
         raise RuntimeError(str(query.exception()))
 
 
+def one_attempt_per_batch(spark: SparkSession, out: str) -> DataFrame:
+    """All written rows, keeping one complete attempt of each batch."""
+    rows = spark.read.parquet(out)
+    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key over all written micro-batches."""
-    rows = spark.read.parquet(out)
+    rows = one_attempt_per_batch(spark, out)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
 
 
 def all_rows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch")
+    return one_attempt_per_batch(spark, out).drop("batch")
