@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import norm_action, trim_ws
+from shelfwise.functions.windows import running_aggregate
 from shelfwise.operators.catalog import author_names
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
@@ -169,15 +170,20 @@ def fold_lines(batches):
 
     Rows arrive sorted by (customer, ISBN, start row first, event time,
     event id); only the current line's state is held, so a line with a
-    long history never has to fit in memory. Emits one ``line`` row per
-    line that exists at the end and one ``rejected`` row per refused action.
+    long history never has to fit in memory. ``clear_seq`` on each row
+    numbers the customer's clears up to that action: when it changes the
+    cart was emptied in between, and a line whose customer cleared after
+    its last action (``final_clear_seq``) ends empty. Emits one ``line``
+    row per line that exists at the end and one ``rejected`` row per
+    refused action.
     """
     key = None
     q = made_by = made_at = item = added = None
+    seen_clear = final_clear = 0
     out = []
 
     def flush():
-        if key is not None and q is not None:
+        if key is not None and q is not None and final_clear == seen_clear:
             new = made_by is not None
             out.append(("line", key[0], key[1], q, None if new else item, None if new else added, made_by, made_at,
                         None, None, None))
@@ -188,6 +194,11 @@ def fold_lines(batches):
             if k != key:
                 flush()
                 key, q, made_by, made_at, item, added = k, None, None, None, None, None
+                seen_clear, final_clear = 0, int(r.final_clear_seq)
+            clear_seq = int(r.clear_seq)
+            if clear_seq != seen_clear:
+                q, made_by, made_at, item, added = None, None, None, None, None
+                seen_clear = clear_seq
             action = r.action
             if action == "start":
                 q, item, added = int(r.quantity), _none(r.cart_item_id), _none(r.added_at)
@@ -248,12 +259,15 @@ def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = No
     An update needs a quantity of at least 1, sets an existing line to at
     most the stock (refused if that is 0 or less) and leaves a missing line
     missing. Remove deletes the line; clear empties the cart.
+
+    Clears touch every line of a customer. Instead of copying each clear
+    to each line, every action carries the number of its customer's clears
+    so far (a running count per customer, chunked by day so a busy
+    customer is spread over many tasks); the line fold resets whenever that
+    number changes.
     """
     spark = store.spark
     checkpoint_root(spark)
-    # The cleaned log feeds the clear cut, the line folds and the rejections:
-    # deduplicate it once.
-    events = events.checkpoint()
     if start is None:
         start = spark.createDataFrame([], "customer_id bigint, isbn string, quantity int")
     for c, t in (("cart_item_id", "bigint"), ("added_at", "timestamp_ntz")):
@@ -262,27 +276,32 @@ def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = No
     start = start.select("customer_id", "isbn", F.col("quantity").cast("int").alias("quantity"),
                          "cart_item_id", "added_at")
 
-    clears = events.where(F.col("action") == "clear").groupBy("customer_id").agg(
-        F.max(F.struct("event_ts", "event_id")).alias("last_clear"))
-    after_clear = events.join(clears, "customer_id", "left").where(
-        F.col("last_clear").isNull() | (F.struct("event_ts", "event_id") > F.col("last_clear")))
-    blank_isbn = after_clear.where(F.col("isbn").isNull() & F.col("action").isin("add", "update")).select(
+    marked = events.withColumn("_is_clear", (F.col("action") == "clear").cast("int")).withColumn(
+        "_day", F.to_date("event_ts"))
+    counted = running_aggregate(marked, ["customer_id"], "_day", ["event_ts", "event_id"], "_is_clear",
+                                "clear_seq", total_out="final_clear_seq")
+    # The cleaned, clear-numbered log feeds the line folds and the blank
+    # ISBN refusals: compute it once.
+    counted = counted.drop("_is_clear", "_day").checkpoint()
+    blank_isbn = counted.where(F.col("isbn").isNull() & F.col("action").isin("add", "update")).select(
         "event_id", "customer_id", "isbn", "action", F.lit("blank_isbn").alias("reason"))
-    line_events = after_clear.where(F.col("isbn").isNotNull() & F.col("action").isin("add", "update", "remove"))
-    # Starting lines of customers who cleared their cart are gone.
-    kept_start = start.join(clears.select("customer_id"), "customer_id", "left_anti")
+    line_events = counted.where(F.col("isbn").isNotNull() & F.col("action").isin("add", "update", "remove"))
+    finals = counted.groupBy("customer_id").agg(F.max("final_clear_seq").alias("final_clear_seq"))
 
-    starts = kept_start.select(
+    starts = start.join(finals, "customer_id", "left").select(
         "customer_id", "isbn", F.lit("start").alias("action"), "quantity", "cart_item_id", "added_at",
         F.lit(None).cast("timestamp_ntz").alias("event_ts"), F.lit(None).cast("bigint").alias("event_id"),
-        F.lit(0).alias("_first"))
+        F.lit(0).cast("bigint").alias("clear_seq"),
+        F.coalesce("final_clear_seq", F.lit(0)).cast("bigint").alias("final_clear_seq"), F.lit(0).alias("_first"))
     actions = line_events.select(
         "customer_id", "isbn", "action", "quantity", F.lit(None).cast("bigint").alias("cart_item_id"),
-        F.lit(None).cast("timestamp_ntz").alias("added_at"), "event_ts", "event_id", F.lit(1).alias("_first"))
+        F.lit(None).cast("timestamp_ntz").alias("added_at"), "event_ts", "event_id",
+        F.col("clear_seq").cast("bigint"), F.col("final_clear_seq").cast("bigint"), F.lit(1).alias("_first"))
     stock = _stock(store)
     rows = starts.unionByName(actions).join(stock, "isbn", "left").select(
-        "customer_id", "isbn", "action", "quantity", "cart_item_id", "added_at", "event_ts", "event_id", "_first",
-        F.coalesce("stock", F.lit(0)).alias("stock"), F.coalesce("known", F.lit(False)).alias("known"))
+        "customer_id", "isbn", "action", "quantity", "cart_item_id", "added_at", "event_ts", "event_id", "clear_seq",
+        "final_clear_seq", "_first", F.coalesce("stock", F.lit(0)).alias("stock"),
+        F.coalesce("known", F.lit(False)).alias("known"))
     # Lines are hash-partitioned and sorted, then folded in one streaming
     # pass; no line's history is collected into a single value.
     ordered = rows.repartition("customer_id", "isbn").sortWithinPartitions(
