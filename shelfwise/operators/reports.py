@@ -36,12 +36,21 @@ def completed_orders(store: Store) -> DataFrame:
     return store.customer_orders.where(status_is("order_status", "Completed"))
 
 
+def orders_since(orders: DataFrame, start) -> DataFrame:
+    """Orders dated at or after ``start``; on a month-partitioned table the
+    same bound on ``order_month`` skips the older folders entirely."""
+    orders = orders.where(F.col("order_date") >= start)
+    if "order_month" in orders.columns:
+        orders = orders.where(F.col("order_month") >= F.date_format(start, "yyyy-MM"))
+    return orders
+
+
 def sales_previous_month(store: Store, as_of: str) -> DataFrame:
     """Completed orders and line revenue per day since one month before as_of.
 
     The window has no upper bound. Orders without lines contribute nothing.
     """
-    orders = completed_orders(store).where(F.col("order_date") >= _window_start(as_of, 1)).select(
+    orders = orders_since(completed_orders(store), _window_start(as_of, 1)).select(
         "order_id", F.to_date("order_date").alias("sale_date"))
     lines = store.order_items.select("order_id", line_revenue().alias("revenue"))
     per_order = lines.join(orders, "order_id").groupBy("sale_date", "order_id").agg(
@@ -67,8 +76,7 @@ def sales_for_date(store: Store, day: str) -> DataFrame:
     """One day's Completed sales per book, by revenue descending."""
     start = _date(day).cast("timestamp_ntz")
     end = F.date_add(_date(day), 1).cast("timestamp_ntz")
-    orders = completed_orders(store).where(
-        (F.col("order_date") >= start) & (F.col("order_date") < end)).select("order_id")
+    orders = orders_since(completed_orders(store), start).where(F.col("order_date") < end).select("order_id")
     per_book = store.order_items.join(orders, "order_id").groupBy("isbn").agg(
         F.sum("quantity").cast("bigint").alias("copies_sold"),
         F.sum(line_revenue()).cast("decimal(20,2)").alias("total_revenue"),
@@ -90,7 +98,7 @@ GROUP BY b.isbn, b.title ORDER BY total_revenue DESC, b.isbn
 
 def top_customers(store: Store, as_of: str, months: int = 3, k: int = 5) -> DataFrame:
     """The k customers with the largest Completed header totals in the window."""
-    orders = completed_orders(store).where(F.col("order_date") >= _window_start(as_of, months))
+    orders = orders_since(completed_orders(store), _window_start(as_of, months))
     per_customer = orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("total_amount").cast("decimal(20,2)").alias("total_spent"),
@@ -113,8 +121,7 @@ GROUP BY 1, 2, 3 ORDER BY total_spent DESC NULLS LAST, c.customer_id LIMIT 5
 
 
 def _book_sales_since(store: Store, as_of: str, months: int) -> DataFrame:
-    orders = completed_orders(store).where(
-        F.col("order_date") >= _window_start(as_of, months)).select("order_id")
+    orders = orders_since(completed_orders(store), _window_start(as_of, months)).select("order_id")
     return store.order_items.join(orders, "order_id").groupBy("isbn").agg(
         F.sum("quantity").alias("copies"), F.sum(line_revenue()).alias("revenue"))
 

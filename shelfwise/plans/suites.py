@@ -15,7 +15,7 @@ from shelfwise.operators import catalog, integrity, inventory, orders, reports
 from shelfwise.session import as_of, output_root
 from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.sinks import publish_tables, publish_version, with_order_month
-from shelfwise.sources.tables import Store, load_store
+from shelfwise.sources.tables import Store, load_store, table_path
 
 
 def _day_before(day: str, days: int = 1) -> str:
@@ -112,7 +112,7 @@ def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
     tables["quarantined_order_items"] = quarantine_order_items(store)
     folder = f"{output_root(spark)}/audit/run-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
     publish_tables(spark, tables, folder)
-    counts = [spark.read.parquet(f"{folder}/{name}").groupBy("table_name").agg(
+    counts = [spark.read.parquet(table_path(folder, name)).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "table_name", "violations")
         for name in CHECKS]
     return reduce(DataFrame.unionByName, counts)

@@ -67,6 +67,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Partition columns a stored table may carry besides its declared columns;
+# they are kept on load so that filters on them prune whole folders.
+PARTITION_COLUMNS = {"customer_orders": ("order_month",)}
+
 # Enumerated domains of the source schema, in declaration order.
 BOOK_CATEGORIES = ("Science", "Art", "Religion", "History", "Geography")
 ADDRESS_TYPES = ("Home", "Work", "Billing", "Shipping")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import fresh_folder
+from shelfwise.sources.tables import table_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,6 +32,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], target: st
                    partition_by: dict[str, list[str]] | None = None, fmt: str = "parquet") -> dict[str, int]:
     """Write every table under ``target``; the folder appears only when all are written.
 
+    Tables are named as :func:`shelfwise.sources.tables.load_store` expects
+    (``<name>.parquet``), so a published folder can be loaded again.
+
     Returns the rows written per table, counted from the written files.
     ``target`` must not exist yet.
     """
@@ -43,10 +47,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], target: st
         writer = df.write.mode("errorifexists").format(fmt)
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
-        writer.save(f"{staging}/{name}")
+        writer.save(table_path(staging, name, fmt))
     written = {}
     for name in tables:
-        written[name] = spark.read.format(fmt).load(f"{staging}/{name}").count()
+        written[name] = spark.read.format(fmt).load(table_path(staging, name, fmt)).count()
     parent = final.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)

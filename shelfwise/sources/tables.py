@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources.schemas import SCHEMAS, TABLES
+from shelfwise.sources.schemas import PARTITION_COLUMNS, SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -50,7 +50,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         # Self-describing formats: compare the stored schema (footer only).
         raw = spark.read.format(fmt).load(path)
         check_schema(name, raw.schema, declared)
-        return raw.select(*[F.col(f.name) for f in declared.fields])
+        extra = [c for c in PARTITION_COLUMNS.get(name, ()) if c in raw.columns]
+        return raw.select(*[F.col(f.name) for f in declared.fields], *extra)
     reader = spark.read.format(fmt).schema(declared)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "FAILFAST")

@@ -41,12 +41,12 @@ def test_write_tables_round_trip(spark, odd, scratch_dir):
     written = {r.table_name: r.rows_written for r in suites.write_tables(spark, odd, target).collect()}
     store = load_store(spark, odd)
     for name, n in written.items():
-        back = spark.read.parquet(f"{target}/{name}")
+        back = spark.read.parquet(f"{target}/{name}.parquet")
         assert n == store[name].count()
         cols = store[name].columns
         assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(
             map(tuple, store[name].collect()), key=repr)
-    assert any(p.startswith("order_month=") for p in os.listdir(f"{target}/customer_orders"))
+    assert any(p.startswith("order_month=") for p in os.listdir(f"{target}/customer_orders.parquet"))
     with pytest.raises(FileExistsError):
         suites.write_tables(spark, odd, target)
 
@@ -112,3 +112,18 @@ def test_ensure_carts_one_per_acting_customer(spark, odd):
     acting = duck(odd).execute(
         "SELECT COUNT(DISTINCT e.customer_id) FROM cart_events e JOIN customers c USING (customer_id)").fetchall()[0][0]
     assert len(rows) == acting
+
+
+def test_month_partitions_are_pruned_and_results_unchanged(spark, sf01, scratch_dir):
+    from shelfwise.operators import reports
+
+    target = f"{scratch_dir}/by_month"
+    suites.write_tables(spark, sf01, target)
+    copy = load_store(spark, target)
+    assert "order_month" in copy.customer_orders.columns
+    df = reports.sales_previous_month(copy, "2025-12-27")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in text
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, jobs.sales_previous_month(spark, sf01).collect()))
+    top = reports.top_customers(copy, "2025-12-27")
+    assert list(map(tuple, top.collect())) == list(map(tuple, jobs.top_customers(spark, sf01).collect()))
