@@ -35,9 +35,10 @@ SELECT order_item_id, COALESCE(subtotal, CAST(quantity * unit_price AS DECIMAL(1
 
 def apply_sales(store: Store, day: str) -> DataFrame:
     """Lower stock by the lines of orders placed on ``day``, whatever their status."""
+    from shelfwise.operators.reports import orders_since
+
     start, end = _midnight(day), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
-    orders = store.customer_orders.where((F.col("order_date") >= start) & (F.col("order_date") < end)).select(
-        "order_id")
+    orders = orders_since(store.customer_orders, start).where(F.col("order_date") < end).select("order_id")
     sold = store.order_items.join(orders, "order_id").groupBy("isbn").agg(F.sum("quantity").alias("sold"))
     return store.books.select("isbn", F.col("quantity_in_stock").alias("stock_before")).join(sold, "isbn").select(
         "isbn", "stock_before", F.col("sold").cast("bigint").alias("sold"),
