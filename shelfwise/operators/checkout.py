@@ -212,7 +212,7 @@ def place_orders(store: Store, as_of: str, block: int = 4096) -> dict[str, DataF
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("_total")).cast("decimal(31,2)").alias("total_amount"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-        "payment_id", "shipping_address_id")
+        "payment_id", "shipping_address_id").checkpoint()
     return {"outcome": outcome.drop("payment_id", "shipping_address_id"),
             **_apply_checkouts(store, outcome, lines, as_of)}
 
