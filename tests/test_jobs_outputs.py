@@ -127,3 +127,12 @@ def test_month_partitions_are_pruned_and_results_unchanged(spark, sf01, scratch_
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, jobs.sales_previous_month(spark, sf01).collect()))
     top = reports.top_customers(copy, "2025-12-27")
     assert list(map(tuple, top.collect())) == list(map(tuple, jobs.top_customers(spark, sf01).collect()))
+
+
+def test_views_answer_sql(spark, odd):
+    from shelfwise.plans.views import register_views
+
+    register_views(spark, load_store(spark, odd))
+    n = spark.sql("SELECT COUNT(*) AS n FROM books_full_details WHERE authors IS NOT NULL").first().n
+    assert n == catalog.book_details(load_store(spark, odd)).where("authors IS NOT NULL").count()
+    assert spark.sql("SELECT * FROM low_stock_books WHERE reorder_quantity <= 0").count() == 0
