@@ -137,6 +137,9 @@ def dedupe_cart_events(store: Store) -> DataFrame:
     return store.cart_events.dropDuplicates(["event_id"])
 
 
+DEDUPE_CART_EVENTS_SQL = "SELECT DISTINCT * FROM cart_events"
+
+
 def _stock(store: Store) -> DataFrame:
     return store.books.select("isbn", F.coalesce("quantity_in_stock", F.lit(0)).alias("stock"),
                               F.lit(True).alias("known"))
@@ -402,6 +405,15 @@ def late_cart_events(store: Store, lateness_seconds: int = 3600) -> DataFrame:
         F.floor(behind / 1_000_000).cast("bigint").alias("behind_seconds"))
 
 
+LATE_CART_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, customer_id, event_ts, received_at FROM cart_events),
+w AS (SELECT *, MAX(event_ts) OVER (ORDER BY received_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL 1 HOUR AS wm FROM e)
+SELECT event_id, customer_id, event_ts, received_at, date_diff('microsecond', event_ts, wm) // 1000000 AS behind_seconds
+FROM w WHERE event_ts < wm
+"""
+
+
 def _running_max_before(events: DataFrame) -> DataFrame:
     from shelfwise.functions.windows import running_aggregate
 

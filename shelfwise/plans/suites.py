@@ -147,6 +147,37 @@ def restock_processing(spark: SparkSession, path: str) -> DataFrame:
     return summary
 
 
+RESTOCK_PROCESSING_SQL = """
+WITH r AS (SELECT isbn, SUM(quantity_ordered) AS q FROM publisher_orders
+           WHERE lower(rtrim(order_status)) = 'pending' AND order_date < TIMESTAMP '2025-12-20 00:00:00' GROUP BY isbn)
+SELECT b.isbn, b.quantity_in_stock + COALESCE(r.q, 0) AS stock_after, CAST(COALESCE(r.q, 0) AS BIGINT) AS received,
+       b.quantity_in_stock + COALESCE(r.q, 0) < b.minimum_threshold AS still_low
+FROM books b LEFT JOIN r ON r.isbn = b.isbn
+"""
+
+SALES_REPORT_SUITE_SQL = (
+    "SELECT 'sales_previous_month' AS report, COUNT(*) AS row_count, CAST(SUM(total_sales) AS DECIMAL(30,2)) AS total"
+    f" FROM ({reports.SALES_PREVIOUS_MONTH_SQL})\nUNION ALL\n"
+    "SELECT 'sales_for_date', COUNT(*), CAST(SUM(total_revenue) AS DECIMAL(30,2))"
+    f" FROM ({reports.SALES_FOR_DATE_SQL})\nUNION ALL\n"
+    f"SELECT 'top_customers', COUNT(*), NULL FROM ({reports.TOP_CUSTOMERS_SQL})\nUNION ALL\n"
+    f"SELECT 'top_selling_books', COUNT(*), NULL FROM ({reports.TOP_SELLING_BOOKS_SQL})\nUNION ALL\n"
+    f"SELECT 'book_order_count', COUNT(*), NULL FROM ({reports.BOOK_ORDER_COUNT_SQL})"
+)
+
+DASHBOARD_REFRESH_SQL = (
+    f"SELECT k.*, (SELECT list(order_id ORDER BY order_date DESC, order_id DESC) FROM ({orders.RECENT_ORDERS_SQL}))"
+    " AS recent_order_ids,"
+    f" (SELECT list(isbn ORDER BY quantity_in_stock, isbn) FROM ({catalog.LOW_STOCK_ALERT_SQL})) AS low_stock_isbns"
+    f" FROM ({reports.DASHBOARD_KPIS_SQL}) k"
+)
+
+_STORED = [name for name in TABLES if name != "cart_events"]
+
+WRITE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_written FROM {name}" for name in _STORED)
+
+
 def write_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Copy every shop table unchanged to a new folder, orders partitioned by
     month; the folder appears only when every table is written."""
@@ -154,7 +185,7 @@ def write_tables(spark: SparkSession, path: str, target: str | None = None) -> D
 
     store = load_store(spark, path)
     target = target or f"{output_root(spark)}/snapshots/copy-{uuid.uuid4().hex}"
-    tables = {name: store[name] for name in TABLES if name != "cart_events"}
+    tables = {name: store[name] for name in _STORED}
     tables["customer_orders"] = with_order_month(tables["customer_orders"])
     written = publish_tables(spark, tables, target, {"customer_orders": ["order_month"]})
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows_written long")

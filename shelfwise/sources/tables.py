@@ -111,6 +111,11 @@ def load_store(spark: SparkSession, root: str, fmt: str = "parquet") -> Store:
     return Store(spark, root, fmt)
 
 
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, CAST({len(SCHEMAS[name].fields)} AS INTEGER) AS columns"
+    f" FROM {name}" for name in TABLES)
+
+
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                 names: Iterable[str] = TABLES, register: bool = True) -> DataFrame:
     """Read every table with its declared schema and register it as a view.

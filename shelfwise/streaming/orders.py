@@ -32,3 +32,11 @@ def daily_orders_batch(orders: DataFrame) -> DataFrame:
     return orders.groupBy(F.to_date("order_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(completed), F.lit(0)).cast("decimal(20,2)").alias("completed_revenue"))
+
+
+DAILY_ORDERS_SQL = """
+SELECT CAST(order_date AS DATE) AS day, COUNT(*) AS orders,
+       CAST(COALESCE(SUM(total_amount) FILTER (WHERE lower(rtrim(order_status)) = 'completed'), 0) AS DECIMAL(20,2))
+         AS completed_revenue
+FROM customer_orders GROUP BY 1
+"""

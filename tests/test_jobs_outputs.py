@@ -89,21 +89,12 @@ def test_sales_report_suite_replaces_output(spark, sf01):
     assert first["sales_previous_month"][0] == jobs.sales_previous_month(spark, sf01).count()
 
 
-RESTOCK_PROCESSING_SQL = """
-WITH r AS (SELECT isbn, SUM(quantity_ordered) AS q FROM publisher_orders
-           WHERE lower(rtrim(order_status)) = 'pending' AND order_date < TIMESTAMP '2025-12-20 00:00:00' GROUP BY isbn)
-SELECT b.isbn, b.quantity_in_stock + COALESCE(r.q, 0) AS stock_after, CAST(COALESCE(r.q, 0) AS BIGINT) AS received,
-       b.quantity_in_stock + COALESCE(r.q, 0) < b.minimum_threshold AS still_low
-FROM books b LEFT JOIN r ON r.isbn = b.isbn
-"""
-
-
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_restock_processing_matches_sql(spark, request, which):
     path = request.getfixturevalue(which)
-    assert_same(suites.restock_processing(spark, path), duck(path), RESTOCK_PROCESSING_SQL)
+    assert_same(suites.restock_processing(spark, path), duck(path), suites.RESTOCK_PROCESSING_SQL)
     again = suites.restock_processing(spark, path)
-    assert_same(again, duck(path), RESTOCK_PROCESSING_SQL)
+    assert_same(again, duck(path), suites.RESTOCK_PROCESSING_SQL)
 
 
 def test_ensure_carts_one_per_acting_customer(spark, odd):
@@ -136,3 +127,24 @@ def test_views_answer_sql(spark, odd):
     n = spark.sql("SELECT COUNT(*) AS n FROM books_full_details WHERE authors IS NOT NULL").first().n
     assert n == catalog.book_details(load_store(spark, odd)).where("authors IS NOT NULL").count()
     assert spark.sql("SELECT * FROM low_stock_books WHERE reorder_quantity <= 0").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("name,sql", [
+    ("sales_report_suite", "SALES_REPORT_SUITE_SQL"), ("dashboard_refresh", "DASHBOARD_REFRESH_SQL"),
+    ("write_tables", "WRITE_TABLES_SQL")])
+def test_suites_match_sql(spark, request, which, name, sql):
+    path = request.getfixturevalue(which)
+    assert_same(getattr(suites, name)(spark, path), duck(path), getattr(suites, sql))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_views_of_the_log_match_sql(spark, request, which):
+    from shelfwise.operators import carts
+    from shelfwise.sources.tables import LOAD_TABLES_SQL
+
+    path = request.getfixturevalue(which)
+    assert_same(jobs.late_cart_events(spark, path), duck(path), carts.LATE_CART_EVENTS_SQL)
+    assert_same(jobs.dedupe_cart_events(spark, path), duck(path), carts.DEDUPE_CART_EVENTS_SQL)
+    assert_same(load_tables(spark, path), duck(path), LOAD_TABLES_SQL)
+
