@@ -415,8 +415,6 @@ FROM w WHERE event_ts < wm
 
 
 def _running_max_before(events: DataFrame) -> DataFrame:
-    from shelfwise.functions.windows import running_aggregate
-
     return running_aggregate(events, [], "_hour", ["received_at", "event_id"], "event_ts", "_seen",
                              how="max", include_current=False)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import contains_pattern, shop_key, trim_ws
+from shelfwise.functions.text import contains_pattern, shop_key, status_is, trim_ws
 from shelfwise.functions.windows import global_position
 from shelfwise.sources.tables import Store
 
@@ -228,8 +228,6 @@ def list_cover_files(spark, folder: str) -> DataFrame:
 
 def low_stock_with_restocks(store: Store) -> DataFrame:
     """Low-stock books with their open (Pending) restocks and whether they cover the shortfall."""
-    from shelfwise.functions.text import status_is
-
     low = _low(store.books).select(
         "isbn", (F.col("minimum_threshold").cast("bigint") - F.col("quantity_in_stock")).alias("shortfall"))
     pending = store.publisher_orders.where(status_is("order_status", "Pending")).groupBy("isbn").agg(

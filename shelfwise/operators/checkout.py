@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import trim_ws
-from shelfwise.functions.windows import running_aggregate
+from shelfwise.functions.windows import global_position, running_aggregate
+from shelfwise.operators.inventory import REORDER_QUANTITY, apply_stock, detect_reorders
 from shelfwise.operators.orders import checkout_options
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
 
 CHECKOUT_REASONS = ("empty_cart", "no_payment", "no_address", "insufficient_stock")
@@ -154,8 +156,6 @@ def _allocate(lines: DataFrame, block: int, steps_per_round: int = 1) -> DataFra
     runs ``steps_per_round`` decision steps and checkpoints the result; one
     step per round is fastest, as a step reads the previous state twice.
     """
-    from shelfwise.session import checkpoint_root
-
     checkpoint_root(lines.sparkSession)
     # Only books whose total demand exceeds their stock can refuse a line;
     # orders without such lines are accepted outright and the rounds see
@@ -218,9 +218,6 @@ def place_orders(store: Store, as_of: str, block: int = 4096) -> dict[str, DataF
 
 
 def _apply_checkouts(store: Store, outcome: DataFrame, lines: DataFrame, as_of: str) -> dict[str, DataFrame]:
-    from shelfwise.functions.windows import global_position
-    from shelfwise.operators.inventory import REORDER_QUANTITY, apply_stock, detect_reorders
-
     day = F.lit(as_of).cast("date").cast("timestamp_ntz")
     accepted = outcome.where(F.col("status") == "accepted")
     order_top = F.coalesce(store.customer_orders.select(F.max("order_id")).scalar(), F.lit(0))

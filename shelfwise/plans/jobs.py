@@ -8,13 +8,17 @@ the shop snapshot); report windows and cutoffs are derived from it.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import books_admin, carts, catalog, checkout, customers, integrity, inventory, orders, reports
 from shelfwise.session import as_of
+from shelfwise.sources.sinks import write_changed_tables
 from shelfwise.sources.tables import load_store
+from shelfwise.sources.tables import load_tables as load_all_tables
 
 
 def _day_before(day: str, days: int = 1) -> str:
@@ -266,7 +270,6 @@ def stock_ledger(spark: SparkSession, path: str) -> DataFrame:
 def _months_before(day: str, months: int) -> str:
     d = dt.date.fromisoformat(day)
     y, m = divmod(d.year * 12 + d.month - 1 - months, 12)
-    import calendar
     return dt.date(y, m + 1, min(d.day, calendar.monthrange(y, m + 1)[1])).isoformat()
 
 
@@ -290,8 +293,6 @@ def check_stock(spark: SparkSession, path: str) -> DataFrame:
 
 def place_orders(spark: SparkSession, path: str) -> DataFrame:
     """Check out every cart; the changed tables and rejections are written to a new folder."""
-    from shelfwise.sources.sinks import write_changed_tables
-
     store = load_store(spark, path)
     result = checkout.place_orders(store, as_of(spark))
     outcome = result.pop("outcome").checkpoint()
@@ -320,10 +321,6 @@ def reconcile_order_totals(spark: SparkSession, path: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     """Delete accounts created before 2021 that no order references; writes the
     four changed tables to a new folder."""
-    from pyspark.sql import functions as F
-
-    from shelfwise.sources.sinks import write_changed_tables
-
     store = load_store(spark, path)
     old = store.customers.where(F.col("created_at") < F.lit("2021-01-01").cast("timestamp_ntz"))
     result = integrity.cascade_delete(store, old)
@@ -352,10 +349,6 @@ def link_authors(spark: SparkSession, path: str) -> DataFrame:
 
 def delete_books(spark: SparkSession, path: str) -> DataFrame:
     """Delete unpriced books never sold; writes the changed tables to a new folder."""
-    from pyspark.sql import functions as F
-
-    from shelfwise.sources.sinks import write_changed_tables
-
     store = load_store(spark, path)
     result = books_admin.delete_books(store, store.books.where(F.col("selling_price").isNull()))
     outcome = result.pop("outcome").checkpoint()
@@ -366,9 +359,7 @@ def delete_books(spark: SparkSession, path: str) -> DataFrame:
 # -- whole-store jobs ----------------------------------------------------------
 
 def load_tables(spark: SparkSession, path: str) -> DataFrame:
-    from shelfwise.sources.tables import load_tables as load
-
-    return load(spark, path)
+    return load_all_tables(spark, path)
 
 
 def resolve_covers(spark: SparkSession, path: str, cover_folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ and returns a small summary DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,8 +182,6 @@ WRITE_TABLES_SQL = "\nUNION ALL\n".join(
 def write_tables(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Copy every shop table unchanged to a new folder, orders partitioned by
     month; the folder appears only when every table is written."""
-    import uuid
-
     store = load_store(spark, path)
     target = target or f"{output_root(spark)}/snapshots/copy-{uuid.uuid4().hex}"
     tables = {name: store[name] for name in _STORED}
