@@ -24,3 +24,41 @@ def test_cart_action_rules():
     assert lines == {"A": [5, "2.50"]}
     apply_action(lines, "clear", None, None, 0, False, None)
     assert lines == {}
+
+
+def test_live_carts_match_batch_across_restart_late_and_repeated_rows(spark, scratch_dir):
+    import datetime as dt
+
+    from shelfwise.operators import carts
+    from shelfwise.sources.schemas import SCHEMAS
+    from shelfwise.streaming.carts import live_carts
+    from shelfwise.streaming.runner import latest_per_key, run_available
+    from tests.build import book, event, rows, store
+
+    t0 = dt.datetime(2025, 12, 1)
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    e = [event(1, 1, "add", "A", 2, at(0)), event(2, 1, "add", "B", 1, at(5)), event(3, 2, "add", "A", 3, at(6)),
+         event(4, 1, "update", "A", 4, at(60 * 30)), event(5, 2, "clear", None, None, at(60 * 31)),
+         event(6, 1, "remove", "B", None, at(60 * 50))]
+    late = dict(event(7, 1, "add", "A", 9, at(60 * 20)), received_at=at(60 * 60))  # arrives 40 hours late
+    first, second = e[:3], e[3:] + [late, dict(e[1])]  # the last row re-delivers event 2
+    books = rows(spark, "books", [book("A", stock=5, price="3.00"), book("B", stock=2, price="7.50")])
+    landing, out, cp = f"{scratch_dir}/live/landing", f"{scratch_dir}/live/out", f"{scratch_dir}/live/cp"
+    for part in (first, second):
+        rows(spark, "cart_events", part).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(SCHEMAS["cart_events"]).option("maxFilesPerTrigger", 1).parquet(landing)
+        run_available(live_carts(stream, books), out, cp, "update")
+    got = {r.customer_id: (r.cart_count, r.cart_total) for r in latest_per_key(spark, out, ["customer_id"]).collect()}
+    s = store(spark, books=[book("A", stock=5, price="3.00"), book("B", stock=2, price="7.50")],
+              cart_events=e + [late, dict(e[1])])
+    lines, _ = carts.apply_cart_log(s, carts.clean_events(s.cart_events))
+    want = {}
+    for r in lines.collect():
+        price = {"A": 3, "B": 7.5}[r.isbn]
+        n, v = want.get(r.customer_id, (0, 0))
+        want[r.customer_id] = (n + r.quantity, v + price * r.quantity)
+    want.setdefault(2, (0, 0))
+    assert {c: (n, float(v)) for c, (n, v) in got.items()} == {c: (n, float(v)) for c, (n, v) in want.items()}
