@@ -7,7 +7,7 @@ change, and a chain of changes becomes a running balance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import status_is
@@ -177,7 +177,7 @@ GROUP BY b.isbn, b.quantity_in_stock
 """
 
 
-def set_stock(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataFrame]:
+def set_stock(store: Store, requests: DataFrame, as_of: str, block: int = 4096) -> dict[str, DataFrame]:
     """Overwrite book stock from admin requests (``seq, isbn, new_quantity``).
 
     Requests apply in ``seq`` order per book. A negative quantity is refused
@@ -194,9 +194,14 @@ def set_stock(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataFr
         .when(F.col("new_quantity") < 0, F.lit("negative_stock"))).drop("_known")
     accepted = judged.where(F.col("reason").isNull()).join(
         books.select("isbn", "quantity_in_stock", "minimum_threshold"), "isbn")
-    w = Window.partitionBy("isbn").orderBy("seq")
-    chain = accepted.withColumn(
-        "old_quantity", F.coalesce(F.lag("new_quantity").over(w), F.col("quantity_in_stock"))).withColumn(
+    # The previous accepted overwrite of the same book is the running maximum
+    # of (seq, quantity) before each request, chunked by blocks of seq so a
+    # book with many requests is spread over many tasks.
+    marked = accepted.withColumn("_last", F.struct("seq", "new_quantity")).withColumn(
+        "_block", F.floor(F.col("seq") / block))
+    chain = running_aggregate(marked, ["isbn"], "_block", ["seq"], "_last", "_prev", how="max",
+                              include_current=False).withColumn(
+        "old_quantity", F.coalesce(F.col("_prev.new_quantity"), F.col("quantity_in_stock"))).withColumn(
         "reorder", F.coalesce((F.col("old_quantity") >= F.col("minimum_threshold"))
                               & (F.col("new_quantity") < F.col("minimum_threshold")), F.lit(False)))
     outcomes = judged.join(chain.select("seq", "old_quantity", "reorder"), "seq", "left").select(

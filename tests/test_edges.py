@@ -239,3 +239,15 @@ def test_phone_delete_and_primary(spark):
     assert {r.id: r.reason for r in out["outcome"].collect()} == {2: None, 3: "not_owned"}
     prim = customers.set_default(s, "phone", reqs.where("seq = 1"))["customer_phones"]
     assert {r.phone_id: r.is_primary for r in prim.collect()} == {1: False, 2: True, 3: True}
+
+
+def test_stock_overwrites_chain_across_chunks(spark):
+    s = store(spark, books=[book("A", stock=15, threshold=10)])
+    reqs = spark.createDataFrame([(1, "A", 12), (2, "A", -1), (3, "A", 9), (4, "A", 8), (5, "A", 20), (6, "A", 5)],
+                                 "seq long, isbn string, new_quantity int")
+    out = inventory.set_stock(s, reqs, "2025-12-27", block=2)
+    got = {r.seq: (r.accepted, r.old_quantity, r.reorder) for r in out["outcomes"].collect()}
+    assert got == {1: (True, 15, False), 2: (False, None, False), 3: (True, 12, True), 4: (True, 9, False),
+                   5: (True, 8, False), 6: (True, 20, True)}
+    assert [r.quantity_in_stock for r in out["books"].collect()] == [5]
+    assert out["reorders"].count() == 2
