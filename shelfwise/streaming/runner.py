@@ -13,7 +13,7 @@ import uuid
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,8 +55,9 @@ def one_attempt_per_batch(spark: SparkSession, out: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key over all written micro-batches."""
     rows = one_attempt_per_batch(spark, out)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def all_rows(spark: SparkSession, out: str) -> DataFrame:
