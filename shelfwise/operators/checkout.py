@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import trim_ws
 from shelfwise.functions.windows import global_position, running_aggregate
 from shelfwise.operators.inventory import REORDER_QUANTITY, apply_stock, detect_reorders
-from shelfwise.operators.orders import checkout_options
+from shelfwise.operators.orders import preselected_options
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
 
@@ -190,10 +190,7 @@ def place_orders(store: Store, as_of: str, block: int = 4096) -> dict[str, DataF
     lines = checkout_lines(store)
     carts = store.shopping_cart_items.select(F.col("cart_id").alias("customer_id")).distinct().join(
         store.customers.select("customer_id"), "customer_id", "left_semi")
-    options = checkout_options(store).where(F.col("rank") == 1)
-    card = options.where(F.col("kind") == "card").select("customer_id", F.col("id").alias("payment_id"))
-    address = options.where(F.col("kind") == "address").select(
-        "customer_id", F.col("id").alias("shipping_address_id"))
+    card, address = preselected_options(store)
     counts = lines.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(F.col("quantity") * F.col("price")).alias("_total"))
     checkouts = carts.join(counts, "customer_id", "left").join(card, "customer_id", "left").join(

@@ -226,6 +226,22 @@ FROM customer_addresses
 """
 
 
+def preselected_options(store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each customer's rank-1 card and address, as checkout preselects them.
+
+    The same order as :func:`checkout_options`, taken with an aggregate
+    (``min_by`` on the sort key) rather than a ranking window.
+    """
+    newest_first = -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("created_at"))
+    card_key = F.struct(_default_first(), newest_first, -F.col("payment_id"))
+    cards = store.payment_methods.groupBy("customer_id").agg(
+        F.min_by("payment_id", card_key).alias("payment_id"))
+    addr_key = F.struct(_default_first(), F.col("address_id"))
+    addresses = store.customer_addresses.groupBy("customer_id").agg(
+        F.min_by("address_id", addr_key).alias("shipping_address_id"))
+    return cards, addresses
+
+
 def masked_payments(store: Store) -> DataFrame:
     """Cards reduced to their last four characters and a MM/yyyy expiry."""
     return store.payment_methods.select(

@@ -148,3 +148,14 @@ def test_views_of_the_log_match_sql(spark, request, which):
     assert_same(jobs.dedupe_cart_events(spark, path), duck(path), carts.DEDUPE_CART_EVENTS_SQL)
     assert_same(load_tables(spark, path), duck(path), LOAD_TABLES_SQL)
 
+
+
+def test_preselected_options_are_rank_one(spark, odd):
+    from shelfwise.operators import orders
+
+    store = load_store(spark, odd)
+    ranked = {(r.customer_id, r.kind): r.id for r in orders.checkout_options(store).where("rank = 1").collect()}
+    cards, addresses = orders.preselected_options(store)
+    got = {(r.customer_id, "card"): r.payment_id for r in cards.collect()}
+    got.update({(r.customer_id, "address"): r.shipping_address_id for r in addresses.collect()})
+    assert got == ranked
