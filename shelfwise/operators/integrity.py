@@ -92,20 +92,33 @@ KEYS = {
 
 
 def check_unique(store: Store) -> DataFrame:
-    """Key values held by two or more rows, comparing text as the shop's collation does."""
+    """Key values held by two or more rows, comparing text as the shop's collation does.
+
+    Each table is scanned once: every key of a row is emitted as one
+    (rule, key parts) entry and all of a table's keys are counted in a
+    single grouped aggregate. Key parts are compared as collated text, which
+    for numbers is plain equality.
+    """
     frames = []
     for table, keys in KEYS.items():
         df = store[table]
-        types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+        width = max(len(cols) for cols in keys)
+        entries = []
         for cols in keys:
-            rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-            group = [shop_key(c).alias(f"_k{i}") if types[c] == "string" else F.col(c).alias(f"_k{i}")
-                     for i, c in enumerate(cols)]
-            smallest = F.min(F.struct(*[F.col(c) for c in cols])).alias("_min")
-            counted = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), smallest).where(F.col("n") > 1)
-            frames.append(counted.select(
-                F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("rule"),
-                F.concat_ws("|", *[F.col(f"_min.{c}").cast("string") for c in cols]).alias("key"), "n"))
+            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            parts = [F.col(c).cast("string") for c in cols] + [F.lit("")] * (width - len(cols))
+            entries.append(F.when(present, F.struct(
+                F.lit(",".join(cols)).alias("rule"),
+                *[shop_key(p).alias(f"k{i}") for i, p in enumerate(parts)],
+                F.struct(*[p.alias(f"v{i}") for i, p in enumerate(parts)]).alias("stored"))))
+        exploded = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
+        counted = exploded.groupBy("rule", *[f"k{i}" for i in range(width)]).agg(
+            F.count(F.lit(1)).alias("n"), F.min("stored").alias("_min")).where(F.col("n") > 1)
+        key = F.concat_ws("|", *[F.col(f"_min.v{i}") for i in range(width)])
+        if width > 1:
+            # Single-part keys carry empty filler parts; drop their separators.
+            key = F.when(F.col("rule").contains(","), key).otherwise(F.col("_min.v0"))
+        frames.append(counted.select(F.lit(table).alias("table_name"), "rule", key.alias("key"), "n"))
     return reduce(DataFrame.unionByName, frames)
 
 
