@@ -96,23 +96,32 @@ def check_unique(store: Store) -> DataFrame:
 
     Each table is scanned once: every key of a row is emitted as one
     (rule, key parts) entry and all of a table's keys are counted in a
-    single grouped aggregate. Key parts are compared as collated text, which
-    for numbers is plain equality.
+    single grouped aggregate. Text parts compare under the collation and
+    numeric parts as numbers.
     """
     frames = []
     for table, keys in KEYS.items():
         df = store[table]
+        text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
         width = max(len(cols) for cols in keys)
+        no_text = shop_key(F.lit(None).cast("string"))
         entries = []
         for cols in keys:
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            parts = [F.col(c).cast("string") for c in cols] + [F.lit("")] * (width - len(cols))
+            padded = list(cols) + [None] * (width - len(cols))
+            # Text parts compare under the collation, numbers as numbers.
+            slots = []
+            for i, c in enumerate(padded):
+                slots.append((shop_key(c) if c in text else no_text).alias(f"t{i}"))
+                slots.append((F.col(c).cast("bigint") if c and c not in text else F.lit(None).cast("bigint"))
+                             .alias(f"n{i}"))
+            stored = [F.col(c).cast("string") if c else F.lit("") for c in padded]
             entries.append(F.when(present, F.struct(
-                F.lit(",".join(cols)).alias("rule"),
-                *[shop_key(p).alias(f"k{i}") for i, p in enumerate(parts)],
-                F.struct(*[p.alias(f"v{i}") for i, p in enumerate(parts)]).alias("stored"))))
+                F.lit(",".join(cols)).alias("rule"), *slots,
+                F.struct(*[p.alias(f"v{i}") for i, p in enumerate(stored)]).alias("stored"))))
         exploded = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
-        counted = exploded.groupBy("rule", *[f"k{i}" for i in range(width)]).agg(
+        group = [f"{kind}{i}" for i in range(width) for kind in ("t", "n")]
+        counted = exploded.groupBy("rule", *group).agg(
             F.count(F.lit(1)).alias("n"), F.min("stored").alias("_min")).where(F.col("n") > 1)
         key = F.concat_ws("|", *[F.col(f"_min.v{i}") for i in range(width)])
         if width > 1:
