@@ -15,7 +15,8 @@ BATCH_JOBS = [
     "search_books", "admin_catalog", "low_stock_books", "order_history", "orders_with_address",
     "customer_profiles", "checkout_options", "cart_totals", "cart_details", "check_domains", "check_unique",
     "check_foreign_keys", "reconcile_order_totals", "dedupe_customers", "resolve_authors", "verify_payments",
-    "ingest_cards", "apply_sales", "receive_restocks",
+    "ingest_cards", "apply_sales", "receive_restocks", "cart_event_merge", "ensure_carts", "replay_cart_events",
+    "late_cart_events", "stock_ledger", "check_stock", "lookup_titles",
 ]
 
 
