@@ -80,8 +80,14 @@ def book_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def search_books(spark: SparkSession, path: str) -> DataFrame:
-    """A sample storefront search: 'garden' in History by an author matching 'ven'."""
-    return catalog.search_books(load_store(spark, path), search="garden", category="History", author="ven")
+    """Storefront search with terms from ``spark.shelfwise.search.text``,
+    ``.category`` and ``.author`` (by default: 'garden' in History by an
+    author matching 'ven'); an empty setting drops that filter."""
+    def term(name: str, default: str) -> str | None:
+        return spark.conf.get(f"spark.shelfwise.search.{name}", default) or None
+
+    return catalog.search_books(load_store(spark, path), search=term("text", "garden"),
+                                category=term("category", "History"), author=term("author", "ven"))
 
 
 def admin_catalog(spark: SparkSession, path: str) -> DataFrame:
