@@ -252,21 +252,27 @@ def detect_reorders(spark: SparkSession, path: str) -> DataFrame:
     return inventory.reorders_after_sales(load_store(spark, path), _day_before(day), day)
 
 
+def _confirm_cutoff(spark: SparkSession, day: str) -> str:
+    """Restocks placed before this date are confirmed (``spark.shelfwise.restocks.confirmAfterDays``, default 7)."""
+    return _day_before(day, int(spark.conf.get("spark.shelfwise.restocks.confirmAfterDays", "7")))
+
+
 def confirm_restocks(spark: SparkSession, path: str) -> DataFrame:
     """Confirm Pending restocks placed more than a week before the business date."""
     day = as_of(spark)
-    return inventory.confirm_restocks(load_store(spark, path), _day_before(day, 7), day)
+    return inventory.confirm_restocks(load_store(spark, path), _confirm_cutoff(spark, day), day)
 
 
 def cancel_restocks(spark: SparkSession, path: str) -> DataFrame:
     """Cancel restocks still Pending six months after they were placed."""
-    return inventory.cancel_restocks(load_store(spark, path), _months_before(as_of(spark), 6))
+    months = int(spark.conf.get("spark.shelfwise.restocks.cancelAfterMonths", "6"))
+    return inventory.cancel_restocks(load_store(spark, path), _months_before(as_of(spark), months))
 
 
 def receive_restocks(spark: SparkSession, path: str) -> DataFrame:
     day = as_of(spark)
     store = load_store(spark, path)
-    return inventory.receive_restocks(store, inventory.confirm_restocks(store, _day_before(day, 7), day))
+    return inventory.receive_restocks(store, inventory.confirm_restocks(store, _confirm_cutoff(spark, day), day))
 
 
 def stock_ledger(spark: SparkSession, path: str) -> DataFrame:
