@@ -140,7 +140,8 @@ def restock_processing(spark: SparkSession, path: str) -> DataFrame:
     list what is still low. The updated tables are written as a new version
     for the date; a rerun with the same inputs writes identical contents."""
     day = as_of(spark)
-    result = restock_run(load_store(spark, path), _day_before(day, 7), day)
+    days = int(spark.conf.get("spark.shelfwise.restocks.confirmAfterDays", "7"))
+    result = restock_run(load_store(spark, path), _day_before(day, days), day)
     summary = result.pop("summary").checkpoint()
     root = f"{output_root(spark)}/restocks/as_of={day}"
     for name, df in result.items():
