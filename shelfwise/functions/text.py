@@ -9,6 +9,7 @@ keys only, and the stored values are returned.
 from __future__ import annotations
 
 import re
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,34 +71,35 @@ def contains_pattern(haystack: Column | str, term: str) -> Column:
     return F.coalesce(fold(haystack).rlike("(?s)" + "".join(parts)), F.lit(False))
 
 
-# Accented Latin letters folded to their base letter for pattern search,
-# listed per base letter.
-_ACCENTED = {
-    "a": "àáâãäåāăą", "c": "çćč", "d": "ď", "e": "èéêëēėęě", "i": "ìíîïīį",
-    "l": "łľĺ", "n": "ñńň", "o": "òóôõöøōő", "r": "ŕř", "s": "śšş", "t": "ťţ",
-    "u": "ùúûüūůűų", "y": "ýÿ", "z": "źżž",
-}
-# Letters that fold to two base letters.
-_LIGATURES = {"æ": "ae", "ß": "ss", "œ": "oe"}
-_FOLD_FROM = "".join(_ACCENTED.values())
-_FOLD_TO = "".join(base * len(v) for base, v in _ACCENTED.items())
+# Letters that stand for one or two base letters but don't decompose in Unicode.
+_SPECIAL = {"ł": "l", "ø": "o", "đ": "d", "ħ": "h", "ı": "i", "æ": "ae", "œ": "oe", "ß": "ss"}
+ACCENTS = "[\u0300-\u036f]"
+
+
+def _decomposed() -> dict[str, str]:
+    """Lower-case Latin letters with accents and their base letters, from the Unicode tables."""
+    letters = [chr(c) for block in (range(0xC0, 0x250), range(0x1E00, 0x1F00)) for c in block]
+    base = {c: unicodedata.normalize("NFD", c)[0] for c in letters if c == c.lower()}
+    return {c: b for c, b in base.items() if b != c}
+
+
+_BASE = _decomposed() | {c: b for c, b in _SPECIAL.items() if len(b) == 1}
+_PAIRS = {c: b for c, b in _SPECIAL.items() if len(b) > 1}
 
 
 def _fold_text(s: str) -> str:
-    out = s.lower()
-    table = str.maketrans(_FOLD_FROM, _FOLD_TO)
-    out = out.translate(table)
-    for lig, base in _LIGATURES.items():
-        out = out.replace(lig, base)
+    out = re.sub(ACCENTS, "", s.lower()).translate(str.maketrans(_BASE))
+    for letter, base in _PAIRS.items():
+        out = out.replace(letter, base)
     return out
 
 
 def fold(c: Column | str) -> Column:
     """Lower-case, accent-stripped text for pattern matching."""
-    lowered = F.lower(col_(c))
-    folded = F.translate(lowered, _FOLD_FROM, _FOLD_TO)
-    for lig, base in _LIGATURES.items():
-        folded = F.replace(folded, F.lit(lig), F.lit(base))
+    folded = F.regexp_replace(F.lower(col_(c)), ACCENTS, "")
+    folded = F.translate(folded, "".join(_BASE), "".join(_BASE.values()))
+    for letter, base in _PAIRS.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(base))
     return folded
 
 

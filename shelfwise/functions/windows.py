@@ -41,12 +41,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], chunk: str, order: Seq
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     if not keys:
         before = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_tot.select(*keys, chunk, *[agg(f"_chunk{i}").over(before).alias(f"_offset{i}")
-                                               for i in range(len(values))])
-    if total_out:
-        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        offsets = offsets.join(chunk_tot.select(*keys, chunk, agg("_chunk0").over(whole).alias(total_out)),
-                               [*keys, chunk])
+    whole = [agg("_chunk0").over(Window.partitionBy(*keys)).alias(total_out)] if total_out else []
+    offsets = chunk_tot.select(*keys, chunk, *whole, *[agg(f"_chunk{i}").over(before).alias(f"_offset{i}")
+                                                       for i in range(len(values))])
     upper = Window.currentRow if include_current else -1
     inner = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     within = df.select("*", *[agg(v).over(inner).alias(f"_within{i}") for i, v in enumerate(values)])

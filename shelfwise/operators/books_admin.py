@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.claims import claim_in_order
 from shelfwise.functions.windows import global_position
 from shelfwise.functions.text import ci_ai_key, is_blank, trim_ws
-from shelfwise.operators.inventory import REORDER_QUANTITY, detect_reorders
+from shelfwise.operators.inventory import REORDER_QUANTITY
 from shelfwise.sources.tables import Store
 
 COVER_TYPES = {"image/png": "png", "image/jpeg": "jpg", "image/jpg": "jpg", "image/gif": "gif"}
@@ -81,15 +78,9 @@ FROM s
 """
 
 
-def cover_slug(title: str) -> str:
-    """File-name slug of a title: lower-case letters and digits joined by '-'."""
-    text = unicodedata.normalize("NFKD", title).encode("ascii", "ignore").decode()
-    return re.sub(r"[^a-z0-9]+", "-", text.lower()).strip("-")
-
-
-def _slug(c) -> F.Column:
-    folded = F.lower(F.col(c) if isinstance(c, str) else c)
-    return F.regexp_replace(F.regexp_replace(folded, "[^a-z0-9]+", "-"), "^-+|-+$", "")
+def _slug(c: str) -> F.Column:
+    """A title as part of a file name: lower case, with ``_`` for every character but a-z and 0-9."""
+    return F.regexp_replace(F.lower(F.col(c)), "[^a-z0-9]", "_")
 
 
 def _cover_name(as_of: str) -> F.Column:
@@ -184,20 +175,32 @@ def add_books(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataFr
 def edit_books(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataFrame]:
     """Apply book edits (same columns as :func:`add_books`).
 
-    Per ISBN the last request wins. Editable fields are overwritten, the
-    cover is kept unless a new one is given, all author links are replaced
-    and ``updated_at`` moves to as_of. A stock below 0 is refused by the
-    stock guard; a stock or threshold change crossing below the threshold
-    raises a Pending restock.
+    Every request is judged and gets an outcome. Refused are unknown ISBNs,
+    blank titles, unknown publishers, edits that leave the book without an
+    author, and stock below 0. Per ISBN the last accepted edit wins.
+    Editable fields are overwritten, the cover is kept unless a new one is
+    given, all author links are replaced and ``updated_at`` moves to as_of.
+    Each accepted edit that takes the stock from at or above the threshold
+    to below it raises a Pending restock.
     """
     stamp = F.lit(as_of).cast("date").cast("timestamp_ntz")
     books = store.books
-    req = requests.withColumn("isbn", trim_ws("isbn")).join(books.select("isbn"), "isbn", "left_semi")
-    last = req.groupBy("isbn").agg(F.max_by(F.struct(*[c for c in req.columns if c != "isbn"]), "seq").alias("r"))
-    last = last.select("isbn", "r.*")
-    last = last.withColumn("reason", F.when(F.coalesce(F.col("quantity_in_stock") < 0, F.lit(False)),
-                                            "negative_stock").when(is_blank("title"), "missing_title"))
-    ok = last.where(F.col("reason").isNull())
+    authors = store.authors.select(F.col("author_id").alias("_a"))
+    given = requests.select("seq", F.explode("existing_authors").alias("_a")).join(authors, "_a", "left_semi")
+    named = requests.select("seq", F.explode("new_authors").alias("_n")).where(~is_blank("_n"))
+    authored = given.select("seq").union(named.select("seq")).distinct().withColumn("_authored", F.lit(True))
+    judged = (requests.withColumn("isbn", trim_ws("isbn"))
+              .join(books.select("isbn", F.lit(True).alias("_book")), "isbn", "left")
+              .join(store.publishers.select("publisher_id", F.lit(True).alias("_pub")), "publisher_id", "left")
+              .join(authored, "seq", "left")
+              .withColumn("reason", F.when(F.col("_book").isNull(), "unknown_isbn")
+                          .when(is_blank("title"), "missing_title").when(F.col("_pub").isNull(), "bad_publisher")
+                          .when(F.col("_authored").isNull(), "no_author")
+                          .when(F.col("quantity_in_stock") < 0, "negative_stock"))
+              .drop("_book", "_pub", "_authored"))
+    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    ok = accepted.groupBy("isbn").agg(F.max_by(F.struct(*[c for c in accepted.columns if c != "isbn"]), "seq").alias(
+        "r")).select("isbn", "r.*")
     cover = _cover_name(as_of)
     edits = ok.select(
         "isbn", trim_ws("title").alias("_title"), F.col("publisher_id").alias("_pub"),
@@ -223,9 +226,16 @@ def edit_books(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataF
     new_links = given.unionByName(named_links).join(ok.select("seq", "isbn"), "seq").select(
         "isbn", "author_id").distinct()
     links = store.book_authors.join(ok.select("isbn"), "isbn", "left_anti").unionByName(new_links)
-    touched = ok.select("isbn")
-    reorders = detect_reorders(books.join(touched, "isbn", "left_semi"), after.join(touched, "isbn", "left_semi"),
-                               as_of, REORDER_QUANTITY)
-    return {"outcome": last.select("seq", "isbn", F.col("reason").isNull().alias("accepted"), "reason"),
+    # Stock and threshold before each accepted edit: those of the edit before it, or the book's.
+    start = books.select("isbn", F.lit(None).cast("long").alias("seq"), "quantity_in_stock", "minimum_threshold")
+    chain = start.join(ok.select("isbn"), "isbn", "left_semi").unionByName(accepted.select(*start.columns))
+    earlier = Window.partitionBy("isbn").orderBy(F.col("seq").asc_nulls_first())
+    known = [F.last(c, ignorenulls=True).over(earlier).alias(c) for c in ("quantity_in_stock", "minimum_threshold")]
+    steps = chain.select("isbn", "seq", *known).select(
+        "*", F.lag("quantity_in_stock").over(earlier).alias("_q"), F.lag("minimum_threshold").over(earlier).alias("_t"))
+    reorders = steps.where("_q >= _t and quantity_in_stock < minimum_threshold").select(
+        "isbn", F.lit(REORDER_QUANTITY).cast("int").alias("quantity_ordered"), stamp.alias("order_date"),
+        F.lit("Pending").alias("order_status"))
+    return {"outcome": judged.select("seq", "isbn", F.col("reason").isNull().alias("accepted"), "reason"),
             "books": after, "authors": store.authors.unionByName(new_authors), "book_authors": links,
             "reorders": reorders}

@@ -161,6 +161,7 @@ def starting_lines(store: Store) -> DataFrame:
 FOLD_SCHEMA = ("row_kind string, customer_id bigint, isbn string, quantity int, cart_item_id bigint, "
                "added_at timestamp_ntz, made_by bigint, made_at timestamp_ntz, event_id bigint, action string, "
                "reason string")
+NO_ID = -(1 << 63)
 _FOLD_COLUMNS = [f.split(" ")[0] for f in FOLD_SCHEMA.split(", ")]
 
 
@@ -168,6 +169,11 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
 
 
+def _fold_rows(rows):
+    # Columns of objects: pandas would turn whole numbers beside nulls into floats and lose digits.
+    return pd.DataFrame(rows, columns=_FOLD_COLUMNS, dtype=object)
+
+
 def fold_lines(batches):
     """Fold each cart line's actions, streaming over rows sorted by line and order.
 
@@ -204,7 +210,7 @@ def fold_lines(batches):
                 seen_clear = clear_seq
             action = r.action
             if action == "start":
-                q, item, added = int(r.quantity), _none(r.cart_item_id), _none(r.added_at)
+                q, item, added = int(r.quantity), None if r.cart_item_id == NO_ID else int(r.cart_item_id), _none(r.added_at)
                 continue
             qty = _none(r.quantity)
             stock, known = int(r.stock), bool(r.known)
@@ -240,11 +246,11 @@ def fold_lines(batches):
             if reason is not None:
                 out.append(("rejected", key[0], key[1], None, None, None, None, None, int(r.event_id), action, reason))
         if out:
-            yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
+            yield _fold_rows(out)
             out = []
     flush()
     if out:
-        yield pd.DataFrame(out, columns=_FOLD_COLUMNS)
+        yield _fold_rows(out)
 
 
 def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -302,7 +308,8 @@ def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = No
         F.col("clear_seq").cast("bigint"), F.col("final_clear_seq").cast("bigint"), F.lit(1).alias("_first"))
     stock = _stock(store)
     rows = starts.unionByName(actions).join(stock, "isbn", "left").select(
-        "customer_id", "isbn", "action", "quantity", "cart_item_id", "added_at", "event_ts", "event_id", "clear_seq",
+        "customer_id", "isbn", "action", "quantity", F.coalesce("cart_item_id", F.lit(NO_ID)).alias("cart_item_id"),
+        "added_at", "event_ts", F.coalesce("event_id", F.lit(NO_ID)).alias("event_id"), "clear_seq",
         "final_clear_seq", "_first", F.coalesce("stock", F.lit(0)).alias("stock"),
         F.coalesce("known", F.lit(False)).alias("known"))
     # Lines are hash-partitioned and sorted, then folded in one streaming

@@ -93,7 +93,11 @@ def update_profiles(store: Store, requests: DataFrame) -> dict[str, DataFrame]:
     cand = req.where(F.col("reason").isNull()).select("seq", "customer_id", _match_key("email").alias("_e"))
     clash = cand.join(others, "_e").where(F.col("_owner") != F.col("customer_id")).select("seq").distinct()
     free = cand.join(clash, "seq", "left_anti")
-    claims = claim_in_order(free.select("seq", "_e"), ["_e"])
+    # A customer's repeated requests for one email are one claim, made by the first of them.
+    own = free.groupBy("customer_id", "_e").agg(F.min("seq").alias("_first"))
+    claims = free.join(own, ["customer_id", "_e"]).join(
+        claim_in_order(own.select(F.col("_first").alias("seq"), "_e"), ["_e"]).withColumnRenamed("seq", "_first"),
+        "_first").select("seq", "accepted")
     judged = req.join(claims, "seq", "left").withColumn(
         "reason", F.coalesce("reason", F.when(~F.coalesce("accepted", F.lit(False)), F.lit("email_taken"))))
     winners = judged.where(F.col("reason").isNull()).groupBy("customer_id").agg(

@@ -38,15 +38,15 @@ def apply_sales(store: Store, day: str) -> DataFrame:
     """Lower stock by the lines of orders placed on ``day``, whatever their status."""
     start, end = _midnight(day), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
     orders = orders_since(store.customer_orders, start).where(F.col("order_date") < end).select("order_id")
-    sold = store.order_items.join(orders, "order_id").groupBy("isbn").agg(F.sum("quantity").alias("sold"))
+    sold = store.order_items.join(orders, "order_id").groupBy("isbn").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("sold"))
     return store.books.select("isbn", F.col("quantity_in_stock").alias("stock_before")).join(sold, "isbn").select(
         "isbn", "stock_before", F.col("sold").cast("bigint").alias("sold"),
         (F.col("stock_before").cast("bigint") - F.col("sold")).alias("stock_after"))
 
 
 APPLY_SALES_SQL = """
-SELECT b.isbn, b.quantity_in_stock AS stock_before, CAST(SUM(i.quantity) AS BIGINT) AS sold,
-       b.quantity_in_stock - SUM(i.quantity) AS stock_after
+SELECT b.isbn, b.quantity_in_stock AS stock_before, CAST(COALESCE(SUM(i.quantity), 0) AS BIGINT) AS sold,
+       b.quantity_in_stock - COALESCE(SUM(i.quantity), 0) AS stock_after
 FROM customer_orders o JOIN order_items i ON i.order_id = o.order_id JOIN books b ON b.isbn = i.isbn
 WHERE CAST(o.order_date AS DATE) = DATE '2025-12-26' GROUP BY b.isbn, b.quantity_in_stock
 """
@@ -59,8 +59,8 @@ def guard_stock(updates: DataFrame, new_col: str = "stock_after") -> DataFrame:
 
 
 GUARD_STOCK_SQL = """
-SELECT b.isbn, b.quantity_in_stock - SUM(i.quantity) AS new_stock,
-       COALESCE(b.quantity_in_stock - SUM(i.quantity) >= 0, true) AS accepted
+SELECT b.isbn, b.quantity_in_stock - COALESCE(SUM(i.quantity), 0) AS new_stock,
+       COALESCE(b.quantity_in_stock - COALESCE(SUM(i.quantity), 0) >= 0, true) AS accepted
 FROM customer_orders o JOIN order_items i ON i.order_id = o.order_id JOIN books b ON b.isbn = i.isbn
 WHERE CAST(o.order_date AS DATE) = DATE '2025-12-26' GROUP BY b.isbn, b.quantity_in_stock
 """
@@ -98,7 +98,7 @@ def reorders_after_sales(store: Store, day: str, as_of: str) -> DataFrame:
 
 DETECT_REORDERS_SQL = """
 WITH s AS (
-  SELECT b.isbn, b.quantity_in_stock AS q, b.minimum_threshold AS t, b.quantity_in_stock - SUM(i.quantity) AS n
+  SELECT b.isbn, b.quantity_in_stock AS q, b.minimum_threshold AS t, b.quantity_in_stock - COALESCE(SUM(i.quantity), 0) AS n
   FROM customer_orders o JOIN order_items i ON i.order_id = o.order_id JOIN books b ON b.isbn = i.isbn
   WHERE CAST(o.order_date AS DATE) = DATE '2025-12-26' GROUP BY b.isbn, b.quantity_in_stock, b.minimum_threshold)
 SELECT isbn, 50 AS quantity_ordered, TIMESTAMP '2025-12-27 00:00:00' AS order_date, 'Pending' AS order_status
@@ -162,15 +162,15 @@ def receive_restocks(store: Store, after: DataFrame) -> DataFrame:
                                            F.col("order_status").alias("_old"))
     moved = before.join(after.select("order_id", F.col("order_status").alias("_new")), "order_id").where(
         status_is("_old", "Pending") & (F.col("_new") == "Confirmed"))
-    received = moved.groupBy("isbn").agg(F.sum("quantity_ordered").alias("received"))
+    received = moved.groupBy("isbn").agg(F.coalesce(F.sum("quantity_ordered"), F.lit(0)).alias("received"))
     return store.books.select("isbn", F.col("quantity_in_stock").alias("stock_before")).join(received, "isbn").select(
         "isbn", "stock_before", F.col("received").cast("bigint").alias("received"),
         (F.col("stock_before").cast("bigint") + F.col("received")).alias("stock_after"))
 
 
 RECEIVE_RESTOCKS_SQL = """
-SELECT b.isbn, b.quantity_in_stock AS stock_before, CAST(SUM(p.quantity_ordered) AS BIGINT) AS received,
-       b.quantity_in_stock + SUM(p.quantity_ordered) AS stock_after
+SELECT b.isbn, b.quantity_in_stock AS stock_before, CAST(COALESCE(SUM(p.quantity_ordered), 0) AS BIGINT) AS received,
+       b.quantity_in_stock + COALESCE(SUM(p.quantity_ordered), 0) AS stock_after
 FROM publisher_orders p JOIN books b ON b.isbn = p.isbn
 WHERE lower(rtrim(p.order_status)) = 'pending' AND p.order_date < TIMESTAMP '2025-12-20 00:00:00'
 GROUP BY b.isbn, b.quantity_in_stock

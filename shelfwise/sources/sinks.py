@@ -8,7 +8,6 @@ attempt writes its own staging folder from scratch.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,34 +75,19 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
 
 
-def write_json_lines(df: DataFrame, column: str, target: str) -> None:
-    """Write one JSON document per line from a string column into a new folder."""
-    df.select(column).write.mode("errorifexists").text(target)
-
-
 def publish_version(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``folder``; returns its path.
+    """Write ``df`` as the content of ``folder``, in place of an earlier run's; returns the folder.
 
-    Versions are named ``run=<UTC time>-<id>`` and sort by time, so the
-    newest version of a folder replaces earlier ones for readers (see
-    :func:`read_latest`) without anything being deleted; a failed write
-    leaves no visible version.
+    The new files are complete before they take the folder's name. An
+    earlier result is kept beside it under a name that starts with ``_``,
+    which Spark's readers skip, so a plain read sees exactly one run.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{folder.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(target)
-    return target
-
-
-def latest_version(spark: SparkSession, folder: str) -> str:
-    """Path of the newest complete version under ``folder``."""
-    fs, root = _fs(spark, folder)
-    runs = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("run=")]
-    done = [p for p in runs if fs.exists(_path(spark, p.toString() + "/_SUCCESS"))]
-    if not done:
-        raise FileNotFoundError(f"no complete version under {folder}")
-    return max(done, key=lambda p: p.getName()).toString()
-
-
-def read_latest(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(latest_version(spark, folder))
+    fs, final = _fs(spark, folder.rstrip("/"))
+    parent, name, run = final.getParent().toString(), final.getName(), uuid.uuid4().hex
+    staging = f"{parent}/_staging-{name.replace('=', '-')}-{run}"
+    df.write.mode("errorifexists").format(fmt).save(staging)
+    if fs.exists(final) and not fs.rename(final, _path(spark, f"{parent}/_replaced-{name.replace('=', '-')}-{run}")):
+        raise OSError(f"could not set aside {folder}")
+    if not fs.rename(_path(spark, staging), final):
+        raise OSError(f"could not publish {staging} as {folder}")
+    return final.toString()

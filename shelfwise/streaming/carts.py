@@ -74,7 +74,7 @@ def update_cart(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     seen = {e[1] for e in buffer}
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            ts = int(r.ts_ms)
+            ts = int(r.ts_us)
             if ts < cut or r.event_id in seen:
                 continue
             seen.add(r.event_id)
@@ -82,7 +82,7 @@ def update_cart(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             price = None if r.price is None or (isinstance(r.price, float) and pd.isna(r.price)) else str(r.price)
             isbn = None if r.isbn is None or (isinstance(r.isbn, float) and pd.isna(r.isbn)) else r.isbn
             buffer.append((ts, int(r.event_id), r.action, isbn, qty, int(r.stock), bool(r.known), price))
-    watermark = state.getCurrentWatermarkMs()
+    watermark = state.getCurrentWatermarkMs() * 1000
     if watermark > cut:
         ready = [e for e in buffer if e[0] < watermark]
         lines = _replay(lines, ready)
@@ -109,7 +109,7 @@ def live_carts(events: DataFrame, books: DataFrame, lateness: str = "4 days") ->
         F.col("action").isin("add", "update", "remove", "clear"))
     enriched = cleaned.withWatermark("_ts", lateness).join(catalog, "isbn", "left").select(
         "customer_id", "_ts", "event_id", "action", "isbn", "quantity",
-        (F.unix_micros("_ts") / 1000).cast("long").alias("ts_ms"),
+        F.unix_micros("_ts").alias("ts_us"),
         F.coalesce("stock", F.lit(0)).alias("stock"), F.coalesce("known", F.lit(False)).alias("known"),
         F.col("price").cast("string").alias("price"))
     return enriched.groupBy("customer_id").applyInPandasWithState(

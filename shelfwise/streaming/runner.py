@@ -46,10 +46,19 @@ def run_available(stream: DataFrame, out: str, checkpoint: str, mode: str = "upd
 
 
 def one_attempt_per_batch(spark: SparkSession, out: str) -> DataFrame:
-    """All written rows, keeping one complete attempt of each batch."""
-    rows = spark.read.parquet(out)
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    """All written rows, keeping one complete attempt of each batch.
+
+    An attempt is complete once its ``_SUCCESS`` marker is there; what a
+    crash left half written is skipped.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/batch=*/attempt=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    chosen: dict[str, str] = {}
+    for attempt in sorted(status.getPath().getParent().toString() for status in found):
+        chosen.setdefault(attempt.rpartition("/")[0], attempt)
+    if not chosen:
+        raise FileNotFoundError(f"no complete batch under {out}")
+    return spark.read.option("basePath", out).parquet(*chosen.values()).drop("attempt")
 
 
 def latest_per_key(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
