@@ -233,13 +233,17 @@ def _group_links(percent: int):
 def _mixed_groups(shared: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Members of the groups that hold several components, by size class and pair of blocks.
 
-    A group beyond one block's size is cut into blocks by a hash of the id,
-    and every pair of blocks is a task of its own.
+    Of groups with the same members, which similar sets form by the dozen,
+    one is enough. A group beyond one block's size is cut into blocks by a
+    hash of the id, and every pair of blocks is a task of its own.
     """
     member = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    mixed = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("key")
+    same = ["members", "one", "two"]
+    mixed = (member.groupBy("key", "members").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two"))
+        .where("low < high").groupBy(*same).agg(F.min("key").alias("key")).select("key"))
     blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("int")
     placed = (stored(member.join(mixed, "key", "left_semi"), "mixed")
               .withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
