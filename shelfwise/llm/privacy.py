@@ -129,14 +129,15 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     both = near.select("entity", "first", "last", F.explode("words").alias("word")).groupBy("entity", "word").agg(
         independent.alias("both")).where(f"both >= {LEAST_SURROUNDINGS}")
     pairs = stored(both.join(mentions, "entity"), "near")
-    holders = stored(docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(
-        pairs.select("word").distinct(), "word"), "holders")
-    texts = holders.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    held = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    # Counting first keeps common words, which are near most entities but disclose nothing, out of the joins.
+    texts = held.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     total = F.lit(docs.count()).cast("double")
-    told = pairs.join(texts, "word").where(
+    told = stored(pairs.join(texts, "word").where(
         F.log2(total * F.col("both") / (F.col("texts") * F.col("mentions")))
-        >= DISCLOSURE * F.log2(total / F.col("mentions"))).where(total > F.col("mentions")).select("word").distinct()
-    return holders.join(told, "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+        >= DISCLOSURE * F.log2(total / F.col("mentions"))).where(total > F.col("mentions")).select("word").distinct(),
+        "told")
+    return held.join(told, "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
 def _word_pattern(words: Column) -> Column:
