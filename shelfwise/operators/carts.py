@@ -6,10 +6,9 @@ with the time the customer acted (``event_ts``) and when the row arrived.
 
 Replaying the log is order dependent (adds are capped at stock, rejected
 actions change nothing), but every action touches one (customer, ISBN)
-line, except clear, which empties the whole cart. So the replay cuts each
-customer's log at the last clear, groups the rest per line and folds each
-line's short, time-sorted action list with a JVM-side ``aggregate``; lines
-are independent and spread over the cluster by (customer, ISBN).
+line, except clear, which empties the whole cart. So the replay numbers each
+customer's clears, spreads the lines over the cluster by (customer, ISBN) and
+folds each line's actions in order, one action at a time.
 """
 
 from __future__ import annotations
@@ -85,10 +84,17 @@ FROM customers c LEFT JOIN t ON t.cart_id = c.customer_id
 
 
 def cart_totals_json(store: Store) -> DataFrame:
-    """``cart_id, doc``: each cart's copies and value as a JSON object."""
-    totals = cart_totals(store)
-    doc = F.to_json(F.struct("cart_count", "cart_total"), {"ignoreNullFields": "false"})
-    return totals.select("cart_id", doc.alias("doc"))
+    """``cart_id, doc``: each cart's copies and value as a JSON object, the value as the cart page shows it."""
+    shown = F.format_number("cart_total", 2).alias("cart_total")
+    return cart_totals(store).select("cart_id", F.to_json(F.struct("cart_id", "cart_count", shown)).alias("doc"))
+
+
+CART_TOTALS_JSON_SQL = f"""
+SELECT cart_id, '{{"cart_id":' || cart_id || ',"cart_count":' || cart_count || ',"cart_total":"'
+                || format('{{:,}}', CAST(trunc(cart_total) AS BIGINT)) || '.'
+                || lpad(CAST(CAST((cart_total - trunc(cart_total)) * 100 AS INTEGER) AS VARCHAR), 2, '0') || '"}}' AS doc
+FROM ({CART_TOTALS_SQL})
+"""
 
 
 def cart_counts(store: Store) -> DataFrame:

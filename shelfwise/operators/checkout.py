@@ -175,25 +175,22 @@ def _allocate(lines: DataFrame, block: int, steps_per_round: int = 1) -> DataFra
 
 
 def place_orders(store: Store, as_of: str, block: int = 4096) -> dict[str, DataFrame]:
-    """Check out every non-empty cart at once, in customer id order.
+    """Check out every customer's cart at once, in customer id order.
 
     Each checkout uses the customer's preselected card and address. Reasons
     checked in order: ``empty_cart``, ``no_payment``, ``no_address``,
     ``insufficient_stock``. Accepted orders take stock in sequence; a
-    rejected one takes nothing. Returns ``outcome`` (one row per checkout)
-    and the changes, as deltas that grow with the batch rather than with
-    the store: ``new_orders`` and ``new_order_items`` (appends),
-    ``stock_updates`` (changed book rows), ``new_restocks`` (Pending
-    reorders for books crossing below their threshold), ``cleared_carts``
-    (cart ids to empty) and ``rejected`` checkouts with reasons.
+    rejected one takes nothing. Returns ``outcome`` (one row per customer)
+    and the changes: ``new_orders``, ``new_order_items`` and
+    ``new_restocks`` (Pending reorders for books crossing below their
+    threshold) to append, ``books`` and ``shopping_cart_items`` as they are
+    afterwards, and ``rejected`` checkouts with reasons.
     """
     lines = checkout_lines(store)
-    carts = store.shopping_cart_items.select(F.col("cart_id").alias("customer_id")).distinct().join(
-        store.customers.select("customer_id"), "customer_id", "left_semi")
     card, address = preselected_options(store)
     counts = lines.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(F.col("quantity") * F.col("price")).alias("_total"))
-    checkouts = carts.join(counts, "customer_id", "left").join(card, "customer_id", "left").join(
+    checkouts = store.customers.select("customer_id").join(counts, "customer_id", "left").join(card, "customer_id", "left").join(
         address, "customer_id", "left").withColumn(
         "pre_reason", F.when(F.col("line_count").isNull(), "empty_cart")
         .when(F.col("payment_id").isNull(), "no_payment")
@@ -245,8 +242,10 @@ def _apply_checkouts(store: Store, outcome: DataFrame, lines: DataFrame, as_of:
     return {
         "new_orders": new_orders,
         "new_order_items": new_items,
-        "stock_updates": books_after.join(taken, "isbn", "left_semi"),
+        "books": books_after,
         "new_restocks": new_restocks,
-        "cleared_carts": accepted.select(F.col("customer_id").alias("cart_id")),
+        "shopping_cart_items": store.shopping_cart_items.join(
+            accepted.select(F.col("customer_id").alias("cart_id")), "cart_id", "left_anti").select(
+            *store.shopping_cart_items.columns),
         "rejected": rejected,
     }

@@ -7,7 +7,7 @@ change, and a chain of changes becomes a running balance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import status_is
@@ -278,3 +278,29 @@ SELECT isbn, kind, id, ts, delta, q - later - delta AS stock_before, q - later A
        (q - later - delta) >= t AND (q - later) < t AS reorder
 FROM l
 """
+
+
+def stock_ledger_daily(store: Store) -> DataFrame:
+    """Copies sold and received and the closing stock of every book on each day it moved.
+
+    Movements are summed per book and day first. A day closes at today's
+    stock less what moved on later days.
+    """
+    daily = stock_movements(store).groupBy("isbn", F.to_date("ts").alias("day")).agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "sale", -F.col("delta"))), F.lit(0)).alias("sold"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "receipt", F.col("delta"))), F.lit(0)).alias("received"))
+    later = Window.partitionBy("isbn").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    moved_later = F.coalesce(F.sum(F.col("received") - F.col("sold")).over(later), F.lit(0))
+    closing = daily.withColumn("_later", moved_later).join(
+        store.books.select("isbn", F.col("quantity_in_stock").cast("bigint").alias("_stock")), "isbn")
+    return closing.select("isbn", "day", "sold", "received", (F.col("_stock") - F.col("_later")).alias("stock_end"))
+
+
+STOCK_LEDGER_DAILY_SQL = f"""
+WITH ledger AS ({STOCK_LEDGER_SQL})
+SELECT isbn, CAST(ts AS DATE) AS day,
+       CAST(COALESCE(SUM(-delta) FILTER (WHERE kind = 'sale'), 0) AS BIGINT) AS sold,
+       CAST(COALESCE(SUM(delta) FILTER (WHERE kind = 'receipt'), 0) AS BIGINT) AS received,
+       CAST(arg_max(stock_after, (ts, kind = 'sale', id)) AS BIGINT) AS stock_end
+FROM ledger GROUP BY 1, 2
+"""

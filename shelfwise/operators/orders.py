@@ -138,6 +138,33 @@ WHERE lower(rtrim(p.order_status)) = 'pending' ORDER BY p.order_date DESC, p.ord
 """
 
 
+def reorder_backlog(store: Store, as_of: str, days: int = 7) -> DataFrame:
+    """Pending restocks older than ``days`` per publisher, with the copies and days waited for.
+
+    Restocks are summed per book before they meet books and publishers.
+    """
+    before = F.date_sub(F.lit(as_of).cast("date"), days).cast("timestamp_ntz")
+    per_book = store.publisher_orders.where(
+        status_is("order_status", "Pending") & (F.col("order_date") < before)).groupBy("isbn").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity_ordered").alias("copies"), F.min("order_date").alias("oldest"))
+    per_publisher = per_book.join(store.books.select("isbn", "publisher_id"), "isbn").groupBy("publisher_id").agg(
+        F.sum("n").alias("overdue_orders"), F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("overdue_copies"),
+        F.min("oldest").alias("oldest_order"))
+    return per_publisher.join(store.publishers.select("publisher_id", "publisher_name"), "publisher_id").select(
+        "publisher_id", "publisher_name", "overdue_orders", "overdue_copies", "oldest_order",
+        F.date_diff(F.lit(as_of).cast("date"), F.to_date("oldest_order")).alias("days_waiting"))
+
+
+REORDER_BACKLOG_SQL = """
+SELECT s.publisher_id, s.publisher_name, COUNT(*) AS overdue_orders,
+       CAST(COALESCE(SUM(p.quantity_ordered), 0) AS BIGINT) AS overdue_copies, MIN(p.order_date) AS oldest_order,
+       CAST(DATE '2025-12-27' - CAST(MIN(p.order_date) AS DATE) AS INTEGER) AS days_waiting
+FROM publisher_orders p JOIN books b ON b.isbn = p.isbn JOIN publishers s ON s.publisher_id = b.publisher_id
+WHERE lower(rtrim(p.order_status)) = 'pending' AND p.order_date < TIMESTAMP '2025-12-20 00:00:00'
+GROUP BY s.publisher_id, s.publisher_name
+"""
+
+
 def confirmed_restocks(store: Store, k: int = 10) -> DataFrame:
     """The k most recently confirmed restocks (NULL dates last)."""
     return _restocks_with_book(store, "Confirmed").orderBy(

@@ -13,11 +13,12 @@ reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.money import line_revenue
 from shelfwise.functions.text import status_is
+from shelfwise.functions.windows import global_position
 from shelfwise.operators.catalog import author_names
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
@@ -366,25 +367,33 @@ WHERE lower(rtrim(o.order_status)) = 'completed' GROUP BY 1 ORDER BY 1
 """
 
 
-def format_report(df: DataFrame) -> DataFrame:
-    """Display form of a report: money as $1,234.50, dates as Dec 06, 2025.
+MONEY_WORDS = ("amount", "spent", "revenue", "sales")
+
+
+def _header(name: str) -> str:
+    return name.replace("_", " ").title()
+
+
+def _shown(name: str) -> Column:
+    """Display text of a report column: money as $1,234.50, dates as Dec 06, 2025, other values as stored.
 
     Columns whose names mention an amount, spending, revenue or sales are
-    money (NULL shows as $0.00); date and timestamp columns are dates;
-    other NULLs show as N/A. Headers are title-cased.
+    money, where NULL shows as $0.00. Other NULLs show as N/A.
     """
-    money_words = ("amount", "spent", "revenue", "sales")
-    cols = []
-    for field in df.schema.fields:
-        name = field.name
-        header = name.replace("_", " ").title()
-        type_name = field.dataType.typeName()
-        c = F.col(name)
-        if any(w in name for w in money_words):
-            value = F.concat(F.lit("$"), F.format_number(F.round(F.coalesce(c, F.lit(0)), 2), 2))
-        elif type_name in ("date", "timestamp", "timestamp_ntz"):
-            value = F.coalesce(F.date_format(c, "MMM dd, yyyy"), F.lit("N/A"))
-        else:
-            value = F.coalesce(c.cast("string"), F.lit("N/A"))
-        cols.append(value.alias(header))
-    return df.select(*cols)
+    if any(word in name for word in MONEY_WORDS):
+        return F.concat(F.lit("$"), F.format_number(F.round(F.coalesce(name, F.lit(0)), 2), 2))
+    if "date" in name:
+        return F.coalesce(F.date_format(name, "MMM dd, yyyy"), F.lit("N/A"))
+    return F.coalesce(F.col(name).cast("string"), F.lit("N/A"))
+
+
+def format_report(df: DataFrame) -> DataFrame:
+    """Display form of a report: every value as text under title-cased headers."""
+    return df.select(*[_shown(name).alias(_header(name)) for name in df.columns])
+
+
+def report_cells(name: str, df: DataFrame, *order: Column) -> DataFrame:
+    """Display form of a report as one row per cell, numbered along ``order`` and the columns."""
+    cells = [F.struct(F.lit(i).alias("column_no"), F.lit(_header(c)).alias("header"), _shown(c).alias("text"))
+             for i, c in enumerate(df.columns, start=1)]
+    return global_position(df, order, "row_no").select(F.lit(name).alias("report"), "row_no", F.inline(F.array(*cells)))

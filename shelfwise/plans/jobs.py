@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import books_admin, carts, catalog, checkout, customers, integrity, inventory, orders, reports
+from shelfwise.operators import (books_admin, carts, catalog, checkout, customers, insights, integrity, inventory, orders,
+                                 reports)
 from shelfwise.session import as_of
 from shelfwise.sources.sinks import write_changed_tables
 from shelfwise.sources.tables import load_store
@@ -73,6 +74,14 @@ def monthly_sales(spark: SparkSession, path: str) -> DataFrame:
     return reports.monthly_sales(load_store(spark, path))
 
 
+def bought_together(spark: SparkSession, path: str) -> DataFrame:
+    return insights.bought_together(load_store(spark, path), k=5)
+
+
+def cart_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return insights.cart_conversion(load_store(spark, path))
+
+
 # -- catalog -----------------------------------------------------------------
 
 def book_details(spark: SparkSession, path: str) -> DataFrame:
@@ -148,6 +157,11 @@ def pending_restocks(spark: SparkSession, path: str) -> DataFrame:
     return orders.pending_restocks(load_store(spark, path))
 
 
+def reorder_backlog(spark: SparkSession, path: str) -> DataFrame:
+    """Restocks that publishers have left Pending for over a week."""
+    return orders.reorder_backlog(load_store(spark, path), as_of(spark), days=7)
+
+
 def confirmed_restocks(spark: SparkSession, path: str) -> DataFrame:
     return orders.confirmed_restocks(load_store(spark, path), k=10)
 
@@ -279,6 +293,10 @@ def stock_ledger(spark: SparkSession, path: str) -> DataFrame:
     return inventory.stock_ledger(load_store(spark, path))
 
 
+def stock_ledger_daily(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.stock_ledger_daily(load_store(spark, path))
+
+
 def _months_before(day: str, months: int) -> str:
     d = dt.date.fromisoformat(day)
     y, m = divmod(d.year * 12 + d.month - 1 - months, 12)

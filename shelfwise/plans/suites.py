@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalog, integrity, inventory, orders, reports
+from shelfwise.operators import carts, catalog, integrity, inventory, orders, reports
 from shelfwise.session import as_of, output_root
 from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.sinks import publish_tables, publish_version, with_order_month
@@ -83,6 +83,19 @@ def sales_report_suite(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def format_report(spark: SparkSession, path: str) -> DataFrame:
+    """The five reports as the report page displays them, one row per cell."""
+    order = {
+        "sales_previous_month": [F.desc_nulls_last("sale_date")],
+        "sales_for_date": [F.desc_nulls_last("total_revenue"), F.asc("isbn")],
+        "top_customers": [F.desc_nulls_last("total_spent"), F.asc("customer_id")],
+        "top_selling_books": [F.desc_nulls_last("copies_sold"), F.asc("isbn")],
+        "book_order_count": [F.asc("isbn")],
+    }
+    suite = report_suite(load_store(spark, path), as_of(spark))
+    return reduce(DataFrame.unionByName, [reports.report_cells(name, df, *order[name]) for name, df in suite.items()])
+
+
 CHECKS = ("check_domains", "check_unique", "check_foreign_keys", "reconcile_order_totals")
 
 
@@ -196,3 +209,10 @@ def export_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     docs = catalog.catalog_documents(load_store(spark, path)).checkpoint()
     publish_version(spark, docs.select("doc"), f"{output_root(spark)}/catalog_json", fmt="text")
     return docs
+
+
+def export_carts_json(spark: SparkSession, path: str) -> DataFrame:
+    """Every cart's totals as a JSON document, written as JSON lines."""
+    docs = carts.cart_totals_json(load_store(spark, path)).checkpoint()
+    publish_version(spark, docs.select("doc"), f"{output_root(spark)}/carts_json", fmt="text")
+    return docs

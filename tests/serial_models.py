@@ -81,7 +81,7 @@ def replay(path, actions=("add", "update", "remove", "clear"), start=None):
 
 
 def place_orders(path):
-    """Serial checkout of every cart, one customer after another."""
+    """Serial checkout, one customer after another; a customer without a cart has nothing to check out."""
     books = {b["isbn"]: b for b in table(path, "books")}
     customers = {c["customer_id"] for c in table(path, "customers")}
     first = {}
@@ -95,7 +95,6 @@ def place_orders(path):
         if b is None or b["selling_price"] is None or r["quantity"] is None or r["quantity"] < 1:
             continue
         lines.setdefault(cid, []).append((isbn, r["quantity"], b["selling_price"]))
-    carts = sorted({r["cart_id"] for r in table(path, "shopping_cart_items")} & customers)
     cards, addresses = {}, {}
     for p in table(path, "payment_methods"):
         k = (0 if p["is_default"] else 1, -p["created_at"].timestamp(), -p["payment_id"])
@@ -107,7 +106,7 @@ def place_orders(path):
             addresses[a["customer_id"]] = k
     stock = {i: (b["quantity_in_stock"] or 0) for i, b in books.items()}
     out = {}
-    for c in carts:
+    for c in sorted(customers):
         ls = lines.get(c, [])
         if not ls:
             out[c] = ("rejected", "empty_cart", None, 0)

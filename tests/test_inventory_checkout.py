@@ -18,6 +18,7 @@ SQL_CASES = {
     "cancel_restocks": (jobs.cancel_restocks, inventory.CANCEL_RESTOCKS_SQL),
     "receive_restocks": (jobs.receive_restocks, inventory.RECEIVE_RESTOCKS_SQL),
     "stock_ledger": (jobs.stock_ledger, inventory.STOCK_LEDGER_SQL),
+    "stock_ledger_daily": (jobs.stock_ledger_daily, inventory.STOCK_LEDGER_DAILY_SQL),
     "verify_payments": (jobs.verify_payments, checkout.VERIFY_PAYMENTS_SQL),
     "resolve_addresses": (jobs.resolve_addresses, checkout.RESOLVE_ADDRESSES_SQL),
     "ingest_cards": (jobs.ingest_cards, checkout.INGEST_CARDS_SQL),
@@ -64,7 +65,9 @@ def test_place_orders_deltas_are_consistent(spark, sf001):
     result = checkout.place_orders(store, "2025-12-27")
     accepted = result["outcome"].where("status = 'accepted'")
     assert result["new_orders"].count() == accepted.count()
-    assert result["cleared_carts"].count() == accepted.count()
+    buyers = {r.customer_id for r in accepted.collect()}
+    left = {r.cart_item_id for r in result["shopping_cart_items"].collect()}
+    assert left == {r.cart_item_id for r in store.shopping_cart_items.collect() if r.cart_id not in buyers}
     totals = {r.customer_id: r.total_amount for r in accepted.collect()}
     assert {r.customer_id: r.total_amount for r in result["new_orders"].collect()} == totals
     lines = result["new_order_items"]
@@ -72,6 +75,6 @@ def test_place_orders_deltas_are_consistent(spark, sf001):
     before = {r.isbn: r.quantity_in_stock or 0 for r in store.books.collect()}
     taken = {r.isbn: r.n for r in lines.groupBy("isbn").agg({"quantity": "sum"}).withColumnRenamed(
         "sum(quantity)", "n").collect()}
-    after = {r.isbn: r.quantity_in_stock for r in result["stock_updates"].collect()}
-    assert after == {i: before[i] - n for i, n in taken.items()}
-    assert all(v >= 0 for v in after.values())
+    after = {r.isbn: r.quantity_in_stock or 0 for r in result["books"].collect()}
+    assert after == {i: n - taken.get(i, 0) for i, n in before.items()}
+    assert all(after[i] >= 0 for i in taken)

@@ -159,3 +159,22 @@ def test_preselected_options_are_rank_one(spark, odd):
     got = {(r.customer_id, "card"): r.payment_id for r in cards.collect()}
     got.update({(r.customer_id, "address"): r.shipping_address_id for r in addresses.collect()})
     assert got == ranked
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_displayed_reports_hold_every_cell(spark, request, which):
+    path = request.getfixturevalue(which)
+    cells = {(r.report, r.row_no, r.column_no): (r.header, r.text) for r in suites.format_report(spark, path).collect()}
+    want = {}
+    for name, df in suites.report_suite(load_store(spark, path), "2025-12-27").items():
+        df = df.orderBy("isbn") if name == "book_order_count" else df
+        for i, row in enumerate(df.collect(), start=1):
+            for j, (column, value) in enumerate(row.asDict().items(), start=1):
+                if column in ("total_sales", "total_revenue", "total_spent"):
+                    text = f"${value or 0:,.2f}"
+                elif column == "sale_date":
+                    text = value.strftime("%b %d, %Y")
+                else:
+                    text = "N/A" if value is None else str(value)
+                want[(name, i, j)] = (" ".join(w.capitalize() for w in column.split("_")), text)
+    assert cells == want

@@ -2,8 +2,8 @@
 
 import pytest
 
-from shelfwise.operators import catalog, orders, reports
-from shelfwise.plans import jobs
+from shelfwise.operators import carts, catalog, insights, orders, reports
+from shelfwise.plans import jobs, suites
 from tests.oracle import assert_same, duck
 
 # name -> (job, reference SQL, whether row order is part of the result)
@@ -34,6 +34,10 @@ CASES = {
     "pending_restocks": (jobs.pending_restocks, orders.PENDING_RESTOCKS_SQL, True),
     "confirmed_restocks": (jobs.confirmed_restocks, orders.CONFIRMED_RESTOCKS_SQL, True),
     "checkout_options": (jobs.checkout_options, orders.CHECKOUT_OPTIONS_SQL, False),
+    "reorder_backlog": (jobs.reorder_backlog, orders.REORDER_BACKLOG_SQL, False),
+    "bought_together": (jobs.bought_together, insights.BOUGHT_TOGETHER_SQL, False),
+    "cart_conversion": (jobs.cart_conversion, insights.CART_CONVERSION_SQL, False),
+    "export_carts_json": (suites.export_carts_json, carts.CART_TOTALS_JSON_SQL, False),
     "masked_payments": (jobs.masked_payments, orders.MASKED_PAYMENTS_SQL, False),
 }
 
