@@ -11,17 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Licence names and the wording of their usual short notices.
+# Licence names and the wording of their usual notices.
 NOTICES = [
     ("MIT", "released under the mit license"),
     ("MIT", "licensed under the mit license"),
+    ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction"),
+    ("ISC", "licensed under the isc license"),
     ("Apache-2.0", "licensed under the apache license version 2 0"),
-    ("GPL-3.0", "this work is licensed under the gnu general public license version 3"),
+    ("Apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+                   "with the license"),
     ("GPL-2.0", "this work is licensed under the gnu general public license version 2"),
+    ("GPL-3.0", "this work is licensed under the gnu general public license version 3"),
+    ("LGPL-2.1", "this work is licensed under the gnu lesser general public license version 2 1"),
+    ("LGPL-3.0", "this work is licensed under the gnu lesser general public license version 3"),
+    ("AGPL-3.0", "this work is licensed under the gnu affero general public license version 3"),
+    ("BSD-2-Clause", "released under the bsd 2 clause license"),
     ("BSD-3-Clause", "released under the bsd 3 clause license"),
     ("MPL-2.0", "this work is subject to the terms of the mozilla public license version 2 0"),
+    ("EPL-2.0", "this work is made available under the terms of the eclipse public license 2 0"),
+    ("CC0-1.0", "this work is dedicated to the public domain under cc0 1 0"),
     ("CC-BY-4.0", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("CC-BY-4.0", "licensed under cc by 4 0"),
+    ("CC-BY-SA-4.0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("CC-BY-SA-4.0", "licensed under cc by sa 4 0"),
+    ("CC-BY-NC-4.0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("CC-BY-NC-4.0", "licensed under cc by nc 4 0"),
 ]
 DICE = 0.75

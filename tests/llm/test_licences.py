@@ -1,4 +1,4 @@
-from shelfwise.llm.licences import scan_licences
+from shelfwise.llm.licences import NOTICES, scan_licences
 
 
 def test_notices_are_found_in_any_sentence(spark, documents):
@@ -6,3 +6,8 @@ def test_notices_are_found_in_any_sentence(spark, documents):
              "x\nThis work is licensed under the GNU General Public License, version 3. y", "word " * 50000]
     found = {r.doc_id: [m.licence for m in r.licences] for r in scan_licences(documents(texts)).collect()}
     assert found == {0: ["MIT"], 1: [], 2: [], 3: [], 4: ["GPL-3.0"], 5: []}
+
+
+def test_every_notice_names_its_own_licence(spark, documents):
+    found = {r.doc_id: [m.licence for m in r.licences] for r in scan_licences(documents([n for _, n in NOTICES])).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(NOTICES)}
