@@ -2,8 +2,8 @@
 
 Texts are cut into lines and sentences, and each is reduced to lower-case
 words. A sentence matches a notice when the Dice coefficient of their sets of
-neighbouring word pairs reaches the threshold. The numbers of words alone
-rule most notices out before any pairs are built.
+neighbouring word pairs reaches the threshold. Most sentences drop out by
+their number of pairs that occur in any notice, and most notices by their size.
 """
 
 from __future__ import annotations
@@ -70,7 +70,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         found = [F.struct(_dice(p, notice).alias("score"), F.lit(name).alias("licence")) for name, notice in NOTICES]
         return F.greatest(*found)
 
-    return docs.select("doc_id", words.alias("_words")).select("doc_id", pairs.alias("_pairs")).select(
+    # Dice reaches the threshold only if this share of a sentence's own pairs comes from the notice, and so from any notice.
+    known = sorted({pair for _, notice in NOTICES for pair in _pairs(notice.split())})
+    likely = F.filter(pairs, lambda p: (2 - DICE) * F.size(F.filter(p, lambda pair: pair.isin(known))) >= DICE * F.size(p))
+
+    return docs.select("doc_id", words.alias("_words")).select("doc_id", likely.alias("_pairs")).select(
         "doc_id", F.filter(F.transform("_pairs", best), lambda m: m["score"] >= DICE).alias("licences"))
 
 
