@@ -93,7 +93,7 @@ def _cover_name(as_of: str) -> F.Column:
                   F.concat(_slug("title"), F.lit("_"), epoch.cast("string"), F.lit("."), mapped))
 
 
-def _resolve_new_authors(store: Store, req: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+def get_or_create_authors(store: Store, req: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
     """Get or create the authors named in requests (``seq, new_authors``).
 
     Returns ``(links, new_authors)``: ``seq, author_id`` for every named
@@ -161,7 +161,7 @@ def add_books(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataFr
         F.coalesce("quantity_in_stock", F.lit(0)).cast("int").alias("quantity_in_stock"),
         F.coalesce("minimum_threshold", F.lit(DEFAULT_THRESHOLD)).cast("int").alias("minimum_threshold"),
         stamp.alias("created_at"), stamp.alias("updated_at"))
-    named_links, new_authors = _resolve_new_authors(store, ok.select("seq", "new_authors"), as_of)
+    named_links, new_authors = get_or_create_authors(store, ok.select("seq", "new_authors"), as_of)
     given_links = ok.select("seq", F.explode("existing_authors").alias("author_id")).join(
         existing_ids.withColumnRenamed("_a", "author_id"), "author_id", "left_semi")
     links = given_links.unionByName(named_links).join(ok.select("seq", "isbn"), "seq").select(
@@ -219,7 +219,7 @@ def edit_books(store: Store, requests: DataFrame, as_of: str) -> dict[str, DataF
         F.when(edited, F.coalesce("_thr", "minimum_threshold")).otherwise(F.col("minimum_threshold")).alias(
             "minimum_threshold"),
         "created_at", F.when(edited, stamp).otherwise(F.col("updated_at")).alias("updated_at"))
-    named_links, new_authors = _resolve_new_authors(store, ok.select("seq", "new_authors"), as_of)
+    named_links, new_authors = get_or_create_authors(store, ok.select("seq", "new_authors"), as_of)
     existing_ids = store.authors.select("author_id")
     given = ok.select("seq", F.explode_outer("existing_authors").alias("author_id")).join(
         existing_ids, "author_id", "left_semi")

@@ -111,17 +111,19 @@ def update_profiles(store: Store, requests: DataFrame) -> dict[str, DataFrame]:
 def add_phones(store: Store, requests: DataFrame, phones: DataFrame | None = None) -> dict[str, DataFrame]:
     """Append phone numbers (``seq, customer_id, phone_number, phone_type``).
 
-    A blank number or an unknown customer rejects. New phones are never
-    primary; the type defaults to Mobile.
+    Numbers are cleaned as in :func:`normalize_phones`. A number without a
+    digit or an unknown customer rejects. New phones are never primary; the
+    type defaults to Mobile.
     """
     spark = store.spark
     phones = phones if phones is not None else spark.createDataFrame([], PHONE_SCHEMA)
     known = store.customers.select("customer_id", F.lit(True).alias("_known"))
-    req = requests.join(known, "customer_id", "left").withColumn(
-        "reason", F.when(F.col("_known").isNull(), "unknown_customer").when(is_blank("phone_number"), "blank_number"))
+    digits = F.coalesce(F.col("phone_number").rlike("[0-9]"), F.lit(False))
+    req = normalize_phones(requests).join(known, "customer_id", "left").withColumn(
+        "reason", F.when(F.col("_known").isNull(), "unknown_customer").when(~digits, "blank_number"))
     top = _top_id(phones, "phone_id")
     new = req.where(F.col("reason").isNull()).select(
-        (top + F.col("seq")).alias("phone_id"), "customer_id", trim_ws("phone_number").alias("phone_number"),
+        (top + F.col("seq")).alias("phone_id"), "customer_id", "phone_number",
         F.coalesce(F.when(~is_blank("phone_type"), trim_ws("phone_type")), F.lit("Mobile")).alias("phone_type"),
         F.lit(False).alias("is_primary"))
     return {"phones": phones.unionByName(new), "added": new,
@@ -189,9 +191,10 @@ def set_default(store: Store, kind: str, requests: DataFrame) -> dict[str, DataF
     """
     table, id_col, _, flag = _OWNED[kind]
     rows = store[table]
-    chosen = requests.groupBy("customer_id").agg(F.max_by("id", "seq").alias("_chosen"))
+    chosen = requests.groupBy("customer_id").agg(F.max_by(F.struct("id"), "seq").alias("_chosen"))
+    picked = F.coalesce(F.col(id_col) == F.col("_chosen.id"), F.lit(False))
     out = rows.join(chosen, "customer_id", "left").withColumn(
-        flag, F.when(F.col("_chosen").isNull(), F.col(flag)).otherwise(F.col(id_col) == F.col("_chosen")))
+        flag, F.when(F.col("_chosen").isNull(), F.col(flag)).otherwise(picked))
     return {table: out.select(*rows.columns), "chosen": chosen}
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.money import line_revenue
@@ -57,20 +57,25 @@ def _first_key(table: str) -> str:
     return SCHEMAS[table].fields[0].name
 
 
+def broken_rules(table: str) -> Column:
+    """The column ``c`` and kind ``r`` of every rule of ``table`` that a row breaks (NULL passes)."""
+    failures = []
+    for column, limit in LENGTH_LIMITS.get(table, {}).items():
+        failures.append(F.when(F.length(column) > limit, F.struct(F.lit(column).alias("c"), F.lit("length").alias("r"))))
+    for column, ok in RANGE_RULES.get(table, []):
+        failures.append(F.when(~F.expr(ok), F.struct(F.lit(column).alias("c"), F.lit("range").alias("r"))))
+    for column, values in ENUM_RULES.get(table, {}).items():
+        failures.append(F.when(~F.col(column).isin(*values),
+                               F.struct(F.lit(column).alias("c"), F.lit("enum").alias("r"))))
+    return F.array_compact(F.array(*failures))
+
+
 def check_domains(store: Store) -> DataFrame:
     """Every stored value breaking a length, range or enum rule (NULL passes)."""
     frames = []
     for table in DOMAIN_TABLES:
-        failures = []
-        for column, limit in LENGTH_LIMITS.get(table, {}).items():
-            failures.append(F.when(F.length(column) > limit, F.struct(F.lit(column).alias("c"), F.lit("length").alias("r"))))
-        for column, ok in RANGE_RULES.get(table, []):
-            failures.append(F.when(~F.expr(ok), F.struct(F.lit(column).alias("c"), F.lit("range").alias("r"))))
-        for column, values in ENUM_RULES.get(table, {}).items():
-            failures.append(F.when(~F.col(column).isin(*values),
-                                   F.struct(F.lit(column).alias("c"), F.lit("enum").alias("r"))))
         key = F.col(_first_key(table)).cast("string").alias("key")
-        frames.append(store[table].select(key, F.explode(F.array_compact(F.array(*failures))).alias("f")).select(
+        frames.append(store[table].select(key, F.explode(broken_rules(table)).alias("f")).select(
             F.lit(table).alias("table_name"), "key", F.col("f.c").alias("column_name"), F.col("f.r").alias("rule")))
     return reduce(DataFrame.unionByName, frames)
 

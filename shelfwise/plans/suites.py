@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import carts, catalog, integrity, inventory, orders, reports
+from shelfwise.operators.account_requests import apply_account_requests
+from shelfwise.operators.catalog_requests import apply_catalog_requests
 from shelfwise.session import as_of, output_root
 from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.sinks import publish_tables, publish_version, with_order_month
@@ -162,6 +164,29 @@ def restock_processing(spark: SparkSession, path: str) -> DataFrame:
     return summary
 
 
+def _publish_day(spark: SparkSession, job: str, day: str, result: dict[str, DataFrame]) -> DataFrame:
+    """Write a job's tables for a date, replacing an earlier run's, and return its summary."""
+    summary = result.pop("summary").checkpoint()
+    for name, df in result.items():
+        publish_version(spark, df, f"{output_root(spark)}/{job}/as_of={day}/{table_path('', name).lstrip('/')}")
+    return summary
+
+
+def catalog_maintenance(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the administrators' waiting catalog requests, write the changed
+    tables and the refused requests, and list every remaining book."""
+    day = as_of(spark)
+    store = load_store(spark, path)
+    return _publish_day(spark, "catalog_maintenance", day, apply_catalog_requests(store, store.catalog_requests, day))
+
+
+def account_maintenance(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the customers' waiting account requests, write the changed tables
+    and the refused requests, and list every customer."""
+    store = load_store(spark, path)
+    return _publish_day(spark, "account_maintenance", as_of(spark), apply_account_requests(store, store.account_requests))
+
+
 RESTOCK_PROCESSING_SQL = """
 WITH r AS (SELECT isbn, SUM(quantity_ordered) AS q FROM publisher_orders
            WHERE lower(rtrim(order_status)) = 'pending' AND order_date < TIMESTAMP '2025-12-20 00:00:00' GROUP BY isbn)

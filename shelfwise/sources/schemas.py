@@ -67,6 +67,19 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Logs of requests that wait to be applied to the tables above.
+REQUEST_SCHEMAS: dict[str, T.StructType] = {
+    "catalog_requests": _struct(
+        ("request_id", L), ("requested_at", TS), ("action", S), ("isbn", S), ("title", S), ("publisher_id", L),
+        ("publication_year", I), ("selling_price", MONEY), ("category", S), ("quantity_in_stock", I),
+        ("minimum_threshold", I), ("authors", T.ArrayType(S)),
+    ),
+    "account_requests": _struct(
+        ("request_id", L), ("requested_at", TS), ("customer_id", L), ("action", S), ("first_name", S),
+        ("last_name", S), ("email", S), ("phone_number", S), ("phone_type", S), ("address_id", L), ("payment_id", L),
+    ),
+}
+
 # Partition columns a stored table may carry besides its declared columns;
 # they are kept on load so that filters on them prune whole folders.
 PARTITION_COLUMNS = {"customer_orders": ("order_month",)}

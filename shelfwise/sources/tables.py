@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources.schemas import PARTITION_COLUMNS, SCHEMAS, TABLES
+from shelfwise.sources.schemas import PARTITION_COLUMNS, REQUEST_SCHEMAS, SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -44,7 +44,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table, validated against its declared schema."""
-    declared = SCHEMAS[name]
+    declared = SCHEMAS.get(name) or REQUEST_SCHEMAS[name]
     path = table_path(root, name, fmt)
     if fmt in ("parquet", "orc"):
         # Self-describing formats: compare the stored schema (footer only).
@@ -80,7 +80,7 @@ class Store(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self.root is None or name not in SCHEMAS:
+            if self.root is None or name not in SCHEMAS | REQUEST_SCHEMAS:
                 raise KeyError(name)
             self._tables[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._tables[name]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from shelfwise.sources.schemas import SCHEMAS
+from shelfwise.sources.schemas import REQUEST_SCHEMAS, SCHEMAS
 from shelfwise.sources.tables import Store
 
 D = decimal.Decimal
@@ -13,7 +13,7 @@ T0 = dt.datetime(2025, 1, 1)
 
 
 def rows(spark, table: str, records: list[dict]):
-    schema = SCHEMAS[table]
+    schema = (SCHEMAS | REQUEST_SCHEMAS)[table]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in records]
     return spark.createDataFrame(data, schema)
 
