@@ -12,11 +12,13 @@ nothing. In rounds:
 The earliest open request always meets one rule, so the rounds end with the
 serial outcome. Each round is a grouped minimum per key and a join, so a
 key wanted by many requests costs one group, never a pairwise comparison.
+Requests whose keys nobody else wants are accepted before the rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,11 @@ from shelfwise.session import checkpoint_root
 def claim_in_order(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``seq, accepted`` for requests ``seq, *keys`` (NULL keys claim nothing)."""
     checkpoint_root(requests.sparkSession)
-    reqs = requests.select("seq", *keys).checkpoint()
+    everyone = requests.select("seq", *keys).checkpoint()
+    rivals = reduce(DataFrame.unionByName, [everyone.join(
+        everyone.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), key).select(
+        "seq") for key in keys]).distinct()
+    reqs = everyone.join(rivals, "seq", "left_semi").checkpoint()
     state = reqs.select("seq").distinct().withColumn("state", F.lit("open")).checkpoint()
     while state.where(F.col("state") == "open").limit(1).count() > 0:
         live = reqs.join(state.where(F.col("state") != "rejected"), "seq")
@@ -47,7 +53,8 @@ def claim_in_order(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
             "seq", F.when((F.col("state") == "open") & ~F.col("_hi"), "accepted")
             .when((F.col("state") == "open") & F.col("_lo"), "rejected")
             .otherwise(F.col("state")).alias("state")).checkpoint()
-    return state.select("seq", (F.col("state") == "accepted").alias("accepted"))
+    return everyone.select("seq").distinct().join(state, "seq", "left").select(
+        "seq", F.coalesce(F.col("state") == "accepted", F.lit(True)).alias("accepted"))
 
 
 def hold_in_order(requests: DataFrame, held: DataFrame, block: int = 4096) -> DataFrame:

@@ -107,14 +107,18 @@ FROM s WHERE COALESCE(n >= 0, true) AND q >= t AND n < t
 
 
 def confirm_restocks(store: Store, cutoff: str, as_of: str) -> DataFrame:
-    """Confirm every Pending restock placed before ``cutoff``, stamped at as_of."""
-    requested = status_is("order_status", "Pending") & (F.col("order_date") < _midnight(cutoff))
-    return store.publisher_orders.select(
-        "order_id",
-        F.when(requested, F.lit("Confirmed")).otherwise(F.col("order_status")).alias("order_status"),
-        F.when(requested, _midnight(as_of)).otherwise(F.col("confirmed_date")).alias("confirmed_date"),
-        F.when(requested, F.coalesce("quantity_ordered", F.lit(0))).otherwise(F.lit(0)).cast("int").alias(
-            "stock_added"))
+    """Confirm every Pending restock placed before ``cutoff``, stamped at as_of.
+
+    Returns the whole restock table afterwards, with ``stock_added`` and
+    ``received`` (true for the rows confirmed now).
+    """
+    requested = F.coalesce(
+        status_is("order_status", "Pending") & (F.col("order_date") < _midnight(cutoff)), F.lit(False))
+    return store.publisher_orders.withColumns({
+        "received": requested,
+        "order_status": F.when(requested, F.lit("Confirmed")).otherwise(F.col("order_status")),
+        "confirmed_date": F.when(requested, _midnight(as_of)).otherwise(F.col("confirmed_date")),
+        "stock_added": F.when(requested, F.coalesce("quantity_ordered", F.lit(0))).otherwise(F.lit(0)).cast("int")})
 
 
 CONFIRM_RESTOCKS_SQL = """
@@ -143,26 +147,9 @@ FROM publisher_orders
 """
 
 
-def updated_restocks(store: Store, decisions: DataFrame) -> DataFrame:
-    """The restock table with new statuses and dates from ``decisions``."""
-    d = decisions.select("order_id", F.col("order_status").alias("_s"), F.col("confirmed_date").alias("_c"))
-    po = store.publisher_orders
-    return po.join(d, "order_id", "left").select(
-        *[F.col("_s").alias(c) if c == "order_status" else F.col("_c").alias(c) if c == "confirmed_date"
-          else F.col(c) for c in po.columns])
-
-
-def receive_restocks(store: Store, after: DataFrame) -> DataFrame:
-    """Stock added by restocks that pass from Pending to Confirmed.
-
-    ``after`` holds ``order_id, order_status`` after the status change;
-    already Confirmed or Cancelled rows add nothing.
-    """
-    before = store.publisher_orders.select("order_id", "isbn", "quantity_ordered",
-                                           F.col("order_status").alias("_old"))
-    moved = before.join(after.select("order_id", F.col("order_status").alias("_new")), "order_id").where(
-        status_is("_old", "Pending") & (F.col("_new") == "Confirmed"))
-    received = moved.groupBy("isbn").agg(F.coalesce(F.sum("quantity_ordered"), F.lit(0)).alias("received"))
+def receive_restocks(store: Store, confirmed: DataFrame) -> DataFrame:
+    """Stock added by the restocks that :func:`confirm_restocks` moved from Pending to Confirmed."""
+    received = confirmed.where("received").groupBy("isbn").agg(F.sum("stock_added").alias("received"))
     return store.books.select("isbn", F.col("quantity_in_stock").alias("stock_before")).join(received, "isbn").select(
         "isbn", "stock_before", F.col("received").cast("bigint").alias("received"),
         (F.col("stock_before").cast("bigint") + F.col("received")).alias("stock_after"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import status_is
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
 
 
@@ -39,9 +40,21 @@ JOIN books b ON b.isbn = i.isbn LEFT JOIN customer_addresses a ON a.address_id =
 
 
 def _newest_orders_with_customer(store: Store, k: int) -> DataFrame:
-    orders = store.customer_orders.join(
-        store.customers.select("customer_id", customer_name().alias("customer_name"), "email"), "customer_id")
-    return orders.orderBy(F.desc("order_date"), F.desc("order_id")).limit(k)
+    """The k newest orders whose customer exists.
+
+    Only the newest orders are matched with customers, ten times as many
+    whenever too few of them have one.
+    """
+    checkpoint_root(store.spark)
+    newest_first = [F.desc("order_date"), F.desc("order_id")]
+    customers = store.customers.select("customer_id", customer_name().alias("customer_name"), "email")
+    looked_at = k
+    while True:
+        newest = store.customer_orders.orderBy(*newest_first).limit(looked_at).checkpoint()
+        found = newest.join(customers, "customer_id").orderBy(*newest_first).limit(k).checkpoint()
+        if found.count() == k or newest.count() < looked_at:
+            return found
+        looked_at *= 10
 
 
 def recent_orders(store: Store, k: int = 5) -> DataFrame:

@@ -274,7 +274,8 @@ def _confirm_cutoff(spark: SparkSession, day: str) -> str:
 def confirm_restocks(spark: SparkSession, path: str) -> DataFrame:
     """Confirm Pending restocks placed more than a week before the business date."""
     day = as_of(spark)
-    return inventory.confirm_restocks(load_store(spark, path), _confirm_cutoff(spark, day), day)
+    return inventory.confirm_restocks(load_store(spark, path), _confirm_cutoff(spark, day), day).select(
+        "order_id", "order_status", "confirmed_date", "stock_added")
 
 
 def cancel_restocks(spark: SparkSession, path: str) -> DataFrame:

@@ -147,7 +147,7 @@ def restock_run(store: Store, cutoff: str, day: str) -> dict[str, DataFrame]:
     new_books = books.join(summary.select("isbn", "stock_after"), "isbn").select(
         *[F.col("stock_after").cast("int").alias(c) if c == "quantity_in_stock" else F.col(c) for c in books.columns])
     return {"summary": summary, "books": new_books,
-            "publisher_orders": inventory.updated_restocks(store, decisions)}
+            "publisher_orders": decisions.select(*store.publisher_orders.columns)}
 
 
 def restock_processing(spark: SparkSession, path: str) -> DataFrame:
