@@ -2,18 +2,17 @@
 
 Patterns find the protected entities: e-mail and IP addresses, card and
 phone numbers. Removing them may not be enough: a name or nickname that
-keeps appearing beside one address gives it away by itself. So for each
-entity and each word near it, the corpus tells how much of the entity's
-information the word discloses::
+keeps appearing with one address gives it away by itself. So for each
+entity and each word of its texts, the corpus tells how much of the
+entity's information the word discloses::
 
     disclosure = log2(N * both / (texts with the word * mentions of the entity)) / log2(N / mentions)
 
 1 means that the word stands for the entity, 0 that it says nothing. Words
 that reach the threshold are removed everywhere, like the entities.
 
-A word only counts as evidence when it appears beside the entity in several
-independent surroundings. Copies of one text repeat the same surroundings,
-and so disclose nothing new.
+Copies of one text disclose nothing new. A word is therefore only evidence
+when several groups of near copies hold it with the entity.
 
 Everything runs as DataFrame expressions. No pattern crosses a line break or
 tries a run of characters twice, so very long texts take linear time.
@@ -24,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.copies import near_copies, sketch
 from shelfwise.llm.tables import stored
 
 # Kinds of protected entities in the order of results. Possessive quantifiers and the checks that a match starts at a
@@ -36,8 +36,7 @@ PATTERNS = {
 }
 IP_PARTS = r"^0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)(?:\.0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)){3}$"
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[NAME]"}
-NEAR_CHARS = 60
-LEAST_SURROUNDINGS = 3
+LEAST_GROUPS = 3
 DISCLOSURE = 0.8
 BLOCK = 256
 
@@ -78,8 +77,7 @@ def _running_sum(sizes: Column) -> tuple[Column, Column]:
 def find(texts: DataFrame, kind: str, pattern: Column) -> DataFrame:
     """Add ``_found``: the valid matches of ``pattern`` in ``text``, leftmost first and without overlap.
 
-    Each is a struct of kind, start, end (code points, end exclusive), value
-    and the characters before and after it up to the next match.
+    Each is a struct of kind, start, end (code points, end exclusive) and value.
     """
     have = texts.withColumn("_m", F.regexp_extract_all("text", pattern, F.lit(0)))
     # Gaps between the matches; texts without a match skip all further work.
@@ -88,14 +86,11 @@ def find(texts: DataFrame, kind: str, pattern: Column) -> DataFrame:
     have = have.withColumn("_sizes", sizes)
     blocks, ends = _running_sum(F.col("_sizes"))
     have = have.withColumn("_blocks", blocks).withColumn("_ends", ends)
-    rows = F.arrays_zip(F.col("_m").alias("value"), F.col("_ends").alias("end"),
-                        F.slice("_gaps", F.lit(1), F.size("_m")).alias("before"),
-                        F.slice("_gaps", F.lit(2), F.size("_m")).alias("after"))
+    rows = F.arrays_zip(F.col("_m").alias("value"), F.col("_ends").alias("end"))
     found = F.transform(F.filter(rows, lambda r: _valid(kind, r["value"])), lambda r: F.struct(
         F.lit(kind).alias("kind"), (r["end"] - F.length(r["value"])).alias("start"), r["end"].alias("end"),
-        r["value"].alias("value"), F.right(r["before"], F.lit(NEAR_CHARS)).alias("before"),
-        F.left(r["after"], F.lit(NEAR_CHARS)).alias("after")))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>")
+        r["value"].alias("value")))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
     return have.withColumn("_found", F.coalesce(F.when(F.size("_m") > 0, found), none)).drop(
         "_m", "_gaps", "_sizes", "_blocks", "_ends")
 
@@ -109,35 +104,53 @@ def entities(texts: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0))
+    """All words outside addresses; the other entities hold no letters."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.regexp_extract_all(F.lower(outside), F.lit(r"\p{L}++"), F.lit(0))
+
+
+def _text_id(text: Column | str) -> Column:
+    return F.xxhash64(text)
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of ``doc_id`` and ``words``: the disclosing words that each document holds.
+    """Rows of ``text_id`` and ``words``: the disclosing words that each distinct text holds.
 
-    ``found`` has ``doc_id`` and ``spans`` of the documents with entities.
+    ``found`` has ``text_id`` and ``spans`` of the texts with entities.
     """
-    near = found.select("doc_id", F.explode("spans").alias("s")).select(
-        F.concat_ws(":", "s.kind", F.lower(F.regexp_replace("s.value", r"[\x20()-]", ""))).alias("entity"),
-        _words(F.col("s.before")).alias("left"), _words(F.col("s.after")).alias("right"))
-    # The outermost words tell surroundings apart; the words next to the entity may be its own name.
-    near = near.select("entity", F.coalesce(F.get("left", F.lit(0)), F.lit("")).alias("first"),
-                       F.coalesce(F.try_element_at("right", F.lit(-1)), F.lit("")).alias("last"),
-                       F.array_distinct(F.concat("left", "right")).alias("words"))
-    independent = F.least(F.count_distinct("first"), F.count_distinct("last"))
-    mentions = near.groupBy("entity").agg(independent.alias("mentions")).where(f"mentions >= {LEAST_SURROUNDINGS}")
-    both = near.select("entity", "first", "last", F.explode("words").alias("word")).groupBy("entity", "word").agg(
-        independent.alias("both")).where(f"both >= {LEAST_SURROUNDINGS}")
-    pairs = stored(both.join(mentions, "entity"), "near")
-    held = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
-    # Counting first keeps common words, which are near most entities but disclose nothing, out of the joins.
-    texts = held.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    texts = docs.select(_text_id("text").alias("text_id"), _words(F.col("text")).alias("all")).select(
+        "text_id", F.array_distinct("all").alias("words"), F.transform("all", lambda w: F.hash(w)).alias("codes")).select(
+            "text_id", "words", sketch("codes").alias("sketch"))
+    texts = stored(texts.groupBy("text_id").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")), "texts")
+    copies = near_copies(texts)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "text_id", "left").withColumn("share", F.coalesce("share", F.lit(1.0))).withColumn(
+            "group_id", F.coalesce("group_id", "text_id"))
+
     total = F.lit(docs.count()).cast("double")
-    told = stored(pairs.join(texts, "word").where(
-        F.log2(total * F.col("both") / (F.col("texts") * F.col("mentions")))
-        >= DISCLOSURE * F.log2(total / F.col("mentions"))).where(total > F.col("mentions")).select("word").distinct(),
-        "told")
-    return held.join(told, "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    near = grouped(found.select("text_id", F.explode("spans").alias("s")).select("text_id", F.concat_ws(
+        ":", "s.kind", F.lower(F.regexp_replace("s.value", r"[\x20()-]", ""))).alias("entity")).distinct())
+    mentions = near.groupBy("entity").agg(F.sum("share").alias("mentions"), F.count_distinct("group_id").alias("groups")).where(
+        (F.col("groups") >= LEAST_GROUPS) & (total > F.col("mentions"))).drop("groups")
+    near = stored(near.join(mentions, "entity"), "near")
+    most = near.agg(F.max("mentions")).first()[0]
+
+    def telling(both: Column, mentions: Column) -> Column:
+        # The small allowance keeps sums of shares from missing the threshold by rounding.
+        return F.log2(total * both / (F.col("texts") * mentions)) >= DISCLOSURE * F.log2(total / mentions) - 1e-9
+
+    # A word discloses most when all mentions hold it. That bound keeps common words out of the joins.
+    counted = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("texts")).where(f"texts >= {LEAST_GROUPS}")
+    counted = counted.where(telling(F.lit(most), F.lit(most)))
+    held = texts.select("text_id", F.explode("words").alias("word"))
+    beside = texts.join(near.select("text_id").distinct(), "text_id", "left_semi").select(
+        "text_id", F.explode("words").alias("word")).join(counted, "word")
+    told = beside.join(near, "text_id").where(telling(F.col("mentions"), F.col("mentions"))).groupBy(
+        "entity", "word", "mentions", "texts").agg(F.sum("share").alias("both"), F.count_distinct("group_id").alias("groups")).where(
+            (F.col("groups") >= LEAST_GROUPS) & telling(F.col("both"), F.col("mentions"))).select("word").distinct()
+    return held.join(stored(told, "told"), "word").groupBy("text_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
 def _word_pattern(words: Column) -> Column:
@@ -151,9 +164,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     ``doc_id`` keep a row each.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = stored(entities(texts).select("doc_id", "spans").where(F.size("spans") > 0), "entities")
+    found = stored(entities(texts).select(_text_id("text").alias("text_id"), "spans").where(F.size("spans") > 0), "entities")
     words = stored(disclosing_words(texts, found), "words")
-    marked = entities(texts.join(words, "doc_id", "left")).withColumn(
+    marked = entities(texts.withColumn("text_id", _text_id("text")).join(words, "text_id", "left")).withColumn(
         "pattern", F.coalesce(_word_pattern(F.col("words")), F.lit(r"(?!)")))
     return find(marked, "term", F.col("pattern")).select("doc_id", F.concat("spans", "_found").alias("spans"))
 
@@ -169,9 +182,9 @@ def _replaced(texts: DataFrame, kind: str, pattern: Column) -> DataFrame:
 def sanitise(docs: DataFrame) -> DataFrame:
     """The same rows and columns with personal data in ``text`` replaced by placeholders; null texts stay null."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = stored(entities(texts).select("doc_id", "spans").where(F.size("spans") > 0), "entities")
-    words = stored(disclosing_words(texts, found), "words").withColumnRenamed("words", "_disclosing")
-    clean = docs.join(words, "doc_id", "left")
+    found = stored(entities(texts).select(_text_id("text").alias("text_id"), "spans").where(F.size("spans") > 0), "entities")
+    words = stored(disclosing_words(texts, found), "words").select(F.col("text_id").alias("_text_id"), F.col("words").alias("_disclosing"))
+    clean = docs.withColumn("_text_id", _text_id(F.coalesce("text", F.lit("")))).join(words, "_text_id", "left")
     for kind, pattern in PATTERNS.items():
         clean = _replaced(clean, kind, F.lit(pattern))
     clean = _replaced(clean, "term", F.coalesce(_word_pattern(F.col("_disclosing")), F.lit(r"(?!)")))

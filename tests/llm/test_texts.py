@@ -75,6 +75,24 @@ def test_personal_spans(spark, documents):
     assert after[len(texts) - 1] == texts[-1]
 
 
+def removed(spark, documents, texts):
+    """Names removed from texts that stand among others without personal data."""
+    filler = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)} stands in unrelated filler" for k in range(400)]
+    rows = privacy.personal_spans(documents(texts + filler)).where(f"doc_id < {len(texts)}").orderBy("doc_id").collect()
+    return [[s.value for s in r.spans if s.kind == "term"] for r in rows]
+
+
+# Texts, names and addresses below are made up for the test.
+BODIES = ["rain fell on the old harbour all night", "seven ships carried copper to market", "a quiet garden grows behind that wall",
+          "music filled every room of our house", "winter came early in those mountains"]
+
+
+def test_names_count_by_documents_wherever_they_stand(spark, documents):
+    # The address always ends the text, the name is short and stands far away.
+    texts = [f"Bo {body} {body[::-1]} {body} zork@mail.example" for body in BODIES]
+    assert all("Bo" in names for names in removed(spark, documents, texts))
+
+
 def shares(sizes):
     """Targets by resharing the excess again and again."""
     weight = {s: 1 + k % 3 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
