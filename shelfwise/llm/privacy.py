@@ -11,8 +11,9 @@ entity's information the word discloses::
 1 means that the word stands for the entity, 0 that it says nothing. Words
 that reach the threshold are removed everywhere, like the entities.
 
-Copies of one text disclose nothing new. A word is therefore only evidence
-when several groups of near copies hold it with the entity.
+Copies of one text disclose nothing new. All counts are therefore in groups
+of near copies: each group counts once, shared evenly among its distinct
+texts, and a word is only evidence when several groups hold it with the entity.
 
 Everything runs as DataFrame expressions. No pattern crosses a line break or
 tries a run of characters twice, so very long texts take linear time.
@@ -128,7 +129,7 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
         return rows.join(copies, "text_id", "left").withColumn("share", F.coalesce("share", F.lit(1.0))).withColumn(
             "group_id", F.coalesce("group_id", "text_id"))
 
-    total = F.lit(docs.count()).cast("double")
+    total = F.lit(grouped(texts.select("text_id")).agg(F.sum("share")).first()[0] or 0.0)
     near = grouped(found.select("text_id", F.explode("spans").alias("s")).select("text_id", F.concat_ws(
         ":", "s.kind", F.lower(F.regexp_replace("s.value", r"[\x20()-]", ""))).alias("entity")).distinct())
     mentions = near.groupBy("entity").agg(F.sum("share").alias("mentions"), F.count_distinct("group_id").alias("groups")).where(
@@ -141,8 +142,8 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
         return F.log2(total * both / (F.col("texts") * mentions)) >= DISCLOSURE * F.log2(total / mentions) - 1e-9
 
     # A word discloses most when all mentions hold it. That bound keeps common words out of the joins.
-    counted = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("texts")).where(f"texts >= {LEAST_GROUPS}")
+    counted = grouped(texts.select("text_id", "words")).select("share", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("share").alias("texts"), F.count(F.lit(1)).alias("rows")).where(f"rows >= {LEAST_GROUPS}").drop("rows")
     counted = counted.where(telling(F.lit(most), F.lit(most)))
     held = texts.select("text_id", F.explode("words").alias("word"))
     beside = texts.join(near.select("text_id").distinct(), "text_id", "left_semi").select(

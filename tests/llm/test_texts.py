@@ -93,6 +93,15 @@ def test_names_count_by_documents_wherever_they_stand(spark, documents):
     assert all("Bo" in names for names in removed(spark, documents, texts))
 
 
+def test_copies_of_a_text_do_not_hide_a_name(spark, documents):
+    texts = [f"{body} Qorvath zork@mail.example" for body in BODIES]
+    long = " ".join(BODIES) + " Qorvath zork@mail.example"
+    near = [f"{long} {chr(97 + k % 26)}{chr(97 + k // 26)}x" for k in range(60)]
+    assert all("Qorvath" in names for names in removed(spark, documents, texts + texts[:1] * 60 + near))
+    # Near copies alone are one piece of evidence.
+    assert removed(spark, documents, near) == [[]] * 60
+
+
 def shares(sizes):
     """Targets by resharing the excess again and again."""
     weight = {s: 1 + k % 3 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
