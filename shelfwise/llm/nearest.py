@@ -1,9 +1,11 @@
 """Near duplicates among embeddings with a forest of random projection trees.
 
 Each tree splits the vectors by random directions at the median, again and
-again. Vectors close to a split go to both sides, so that near neighbours
-seldom part, and several trees make it unlikely that they part in all.
-Vectors that meet in a leaf are compared exactly; links become components.
+again. Vectors close to a split go to both sides. How close follows from the
+distance at which vectors still link, so that near neighbours seldom part at
+any depth, and several trees make it unlikely that they part in all. A node
+that is hardly wider than that distance isn't split further. Vectors that
+meet in a leaf are compared exactly; links become components.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from shelfwise.llm.tables import connected_components, stored
 
 COSINE = 0.95
 TREES = 6
-SPILL = 0.25
+SPILL = 0.75
 SAMPLE_ROWS = 16384
 LEAF_ROWS = 400
 LEAST_SAMPLE = 24
@@ -32,20 +34,22 @@ class Tree:
     """One random direction per level; a split and a margin per node, by level.
 
     Levels below the sample's reach use the split of the deepest node above
-    that still had enough sample rows.
+    that still had enough sample rows. A node that stays whole has an infinite split.
     """
 
     directions: np.ndarray
     splits: list[np.ndarray]
-    margins: list[np.ndarray]
+    margin: float
     known: int
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int, chance: np.random.Generator) -> Tree:
+    def grow(cls, sample: np.ndarray, depth: int, cosine: float, chance: np.random.Generator) -> Tree:
+        # Places of two unit vectors differ by their distance times a standard normal number.
+        margin = SPILL * float(np.sqrt(max(0.0, 2 - 2 * cosine)))
         directions = chance.normal(size=(depth, sample.shape[1]))
         known = min(depth, max(1, int(np.log2(max(2, len(sample) / LEAST_SAMPLE)))))
         node = np.zeros(len(sample), dtype=np.int64)
-        splits, margins = [], []
+        splits = []
         for level in range(depth):
             place = sample @ directions[level]
             nodes = 1 << min(level, known)
@@ -54,19 +58,19 @@ class Tree:
                 own = place[node == k]
                 if len(own):
                     middle[k], spread[k] = np.median(own), own.std()
+            middle[spread <= 2 * margin] = np.inf
             splits.append(middle)
-            margins.append(SPILL * spread)
             if level < known:
                 node = node * 2 + (place > middle[node])
-        return cls(directions, splits, margins, known)
+        return cls(directions, splits, margin, known)
 
     def leaves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and leaf numbers; a row appears once for each leaf it spills into."""
         at, node = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
-        for level, (split, margin) in enumerate(zip(self.splits, self.margins, strict=True)):
+        for level, split in enumerate(self.splits):
             place = (rows @ self.directions[level])[at]
             mine = node >> max(0, level - self.known)
-            left, right = place <= split[mine] + margin[mine], place > split[mine] - margin[mine]
+            left, right = place <= split[mine] + self.margin, place > split[mine] - self.margin
             at, node = np.concatenate([at[left], at[right]]), np.concatenate([node[left] * 2, node[right] * 2 + 1])
         return at, node
 
@@ -112,7 +116,7 @@ def links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return spark.createDataFrame([], "a long, b long")
     depth = max(1, int(np.ceil(np.log2(max(2, vectors.count() / LEAF_ROWS)))))
     rows, chance = _rows(sample.column("embedding").combine_chunks()), np.random.default_rng(0)
-    forest = spark.sparkContext.broadcast([Tree.grow(rows, depth, chance) for _ in range(TREES)])
+    forest = spark.sparkContext.broadcast([Tree.grow(rows, depth, cosine, chance) for _ in range(TREES)])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from shelfwise.llm import nearest
 from shelfwise.llm.nearest import near_vectors
 from shelfwise.llm.shingle_join import drop_near_duplicates, near_duplicate_components
 
@@ -76,3 +77,15 @@ def test_vectors_match_brute_force(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table).collect()}
     assert got == {k: (links[k], expected[k], k == expected[k]) for k in expected}
     assert near_vectors(table.limit(0)).collect() == []
+
+
+def test_all_links_of_a_large_group_of_near_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 16)  # trees as deep as those of a much larger table
+    chance = np.random.default_rng(5)
+    rows = chance.normal(size=16) + chance.normal(scale=0.1, size=(1000, 16))
+    rows = rows.astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<float>")
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    assert sum(got.values()) >= 0.9999 * expected.sum() > 1e5
