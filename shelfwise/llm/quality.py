@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.labels import in_fold, labelled_texts
 from shelfwise.llm.words import Words, buffers, mix, powers, scan, shingles, slices
 
-BUCKETS = 1024
+SHAPES, WORDS = 1024, 1024
+BUCKETS = SHAPES + WORDS
 RATE_STEPS, RATE_WEIGHT = 12, 0.6
 DIMENSIONS = 32
 NEIGHBOURS, SHARPNESS = 15, 8
@@ -63,10 +64,10 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     shape = word_shapes(words, buffers(texts)[0])
     within = doc[1:] == doc[:-1]
     pair = mix(shape[1:] * np.uint64(3) + shape[:-1])[within]
-    cell = np.concatenate([doc, doc[1:][within]]) * BUCKETS + (
-        np.concatenate([shape, pair]) % np.uint64(BUCKETS)).astype(np.int64)
-    terms = np.bincount(cell, minlength=n * BUCKETS).reshape(n, BUCKETS) / many[:, None]
     word = words.hashes()
+    cell = np.concatenate([doc, doc[1:][within], doc]) * BUCKETS + np.concatenate(
+        [np.concatenate([shape, pair]) % np.uint64(SHAPES), word % np.uint64(WORDS) + np.uint64(SHAPES)]).astype(np.int64)
+    terms = np.bincount(cell, minlength=n * BUCKETS).reshape(n, BUCKETS) / many[:, None]
     again = np.bincount(doc[1:][within], weights=(word[1:] == word[:-1])[within], minlength=n) / many
     passages = np.diff(shingles(words, 5)[1]) / np.maximum(count - 4, 1)
     variety = np.diff(shingles(words, 1)[1]) / many

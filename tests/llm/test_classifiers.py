@@ -36,6 +36,18 @@ def test_quality_tells_repeats_and_shouting_from_prose(spark):
     assert scored(spark, ["a"], quality.quality_score(spark, nothing)) == [0.5]
 
 
+def test_quality_tells_wording_of_the_same_form(spark):
+    chance = random.Random(6)
+    common, good, poor = (text(chance, "abcdefghij", n).split() for n in (300, 60, 60))
+
+    def sample(label):
+        return " ".join(chance.choices(common, k=45) + chance.choices(good if label else poor, k=15))
+    labelled = [(sample(k % 2), k % 2) for k in range(600)]
+    model = quality.fit_quality(spark.createDataFrame(labelled, "text string, label int"))
+    scores = scored(spark, [sample(k % 2) for k in range(200)], quality.quality_score(spark, model))
+    assert np.mean([(s >= 0.5) == k % 2 for k, s in enumerate(scores)]) > 0.95
+
+
 def test_toxicity_knows_words_by_their_beginnings(spark):
     chance = random.Random(2)
 
