@@ -162,16 +162,17 @@ class LanguageNetwork:
 def fit_language(labelled: DataFrame) -> LanguageNetwork:
     """Learn from ``text`` and ``lang``.
 
-    Up to LABELLED_ROWS texts, shared evenly among languages and chosen by a
-    hash of the text, each give SAMPLE_CHARS characters from a hashed place.
+    About LABELLED_ROWS distinct texts, shared evenly among languages and
+    chosen by a hash of the text, each give SAMPLE_CHARS characters from a
+    hashed place. A language with fewer texts than its share gives them all.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     code = F.xxhash64("text")
     place = F.pmod(code, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
-    counts = usable.groupBy("lang").count()
+    counts = usable.groupBy("lang").agg(F.count_distinct(code).alias("count"))
     chosen = usable.join(counts, "lang").crossJoin(counts.agg(F.count(F.lit(1)).alias("languages"))).where(
         F.pmod(code, F.lit(1 << 30)) * F.col("count") * F.col("languages") <= LABELLED_ROWS * float(1 << 30))
-    rows = chosen.select("lang", F.substring("text", place + 1, F.lit(SAMPLE_CHARS)).alias("text")).limit(
+    rows = chosen.select("lang", F.substring("text", place + 1, F.lit(SAMPLE_CHARS)).alias("text")).distinct().limit(
         2 * LABELLED_ROWS).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(rows.column("lang").to_pylist()))
     chance = np.random.default_rng(0)

@@ -101,3 +101,10 @@ def test_language_of_held_out_texts(spark):
         "lang", column.alias("p")).collect()
     assert [r.p.lang for r in found] == [r.lang for r in found]
     assert all(0 <= r.p.score <= 1 for r in found)
+
+
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    chance = random.Random(7)
+    few = spark.createDataFrame([(text(chance, "abcde"), f"l{k}") for k in range(6)], "text string, lang string")
+    network = language.fit_language(few.crossJoin(spark.range(4000)).select("text", "lang"))
+    assert network.languages == [f"l{k}" for k in range(6)]
