@@ -113,7 +113,7 @@ def _distinct_sequences(paths: DataFrame) -> DataFrame:
     shared = begins.groupBy("begin").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("begin")
     deepest = begins.join(shared, "begin", "left_semi").groupBy("key").agg(F.max("at").alias("at"))
     return stored(same.join(deepest, "key", "left").withColumns({
-        "depth": depth, "top": F.coalesce(F.least(2 * F.col("at") - 1, depth), F.lit(0))}), "sequences")
+        "depth": depth, "top": F.when(F.col("at").isNull(), 0).otherwise(F.least(2 * F.col("at") - 1, depth))}), "sequences")
 
 
 def _arrivals(sequences: DataFrame) -> DataFrame:

@@ -261,7 +261,9 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     row = ["row_a", "row_b"]
     every = stored(texts.where(F.length("text") >= span).select(*row, F.col("text").cast("string")).mapInArrow(
         _scan(span), "row_a long, row_b long, start long, starts long, lead long, anchor long, piece long"), "pieces")
-    again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # The repartition keeps the aggregate's layout out of the join, so that Spark can split an anchor with very many pieces.
+    n = tasks(docs.sparkSession)
+    again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").repartition(n)
     again = stored(every.join(again, "anchor", "left_semi"), "pieces")
     place = F.struct(*row, "start", "starts", "lead")
     distinct = stored(again.groupBy("anchor", "piece").agg(
@@ -273,7 +275,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     crowded = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > MOST_PIECES).select("anchor"), "crowded")
     ordered = found.join(crowded, "anchor", "left_anti").repartition(
-        tasks(docs.sparkSession), "anchor").sortWithinPartitions("anchor", "piece")
+        n, "anchor").sortWithinPartitions("anchor", "piece")
     flags = ordered.mapInArrow(_compare(span), "anchor long, piece long, begin long, end long").union(
         _by_passage(found.join(crowded, "anchor", "left_semi"), span))
     spans = again.join(stored(flags, "flags"), ["anchor", "piece"]).groupBy(*row).agg(F.collect_set(F.struct(
