@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ MOST_PER_LANGUAGE = 2000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BITMAP_BITS = 1 << 28
 RUN_CODES = 1 << 17
-TALLY_ROWS = 1 << 22
+TALLY_ROWS = 1 << 19
 
 _IS_BREAK, _SEPARATORS = byte_set(BREAKS), byte_set(BREAKS + b" \t")
 
@@ -52,7 +53,8 @@ def _spoken(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, o
 def tallied(parts: Iterable[pa.Table], columns: list[str], most: int = TALLY_ROWS) -> Iterator[pa.RecordBatch]:
     """Add up ``n`` of rows with equal ``key`` over many tables while at most about ``most`` rows are held.
 
-    ``columns`` depend on the key; any of their values is kept.
+    When too many are held, those seen once go out first, so that common keys
+    go on being added up. ``columns`` depend on the key; any of their values is kept.
     """
     held, size = [], 0
 
@@ -66,7 +68,10 @@ def tallied(parts: Iterable[pa.Table], columns: list[str], most: int = TALLY_ROW
         held.append(part)
         size += part.num_rows
         if size > most:
-            held = [summed()]
+            every = summed()
+            once = pc.equal(every.column("n"), 1)
+            yield from every.filter(once).to_batches(1 << 16)
+            held = [every.filter(pc.invert(once))]
             size = held[0].num_rows
             if size > most // 2:
                 yield from held[0].to_batches(1 << 16)

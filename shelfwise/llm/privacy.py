@@ -119,10 +119,11 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     ``found`` has ``text_id`` and ``spans`` of the texts with entities.
     """
-    texts = docs.select(_text_id("text").alias("text_id"), _words(F.col("text")).alias("all")).select(
+    # Texts are shorter than their lists of words, so the shuffle that finds distinct ones comes first.
+    distinct = docs.groupBy(_text_id("text").alias("text_id")).agg(F.first("text").alias("text"))
+    texts = stored(distinct.select("text_id", _words(F.col("text")).alias("all")).select(
         "text_id", F.array_distinct("all").alias("words"), F.transform("all", lambda w: F.hash(w)).alias("codes")).select(
-            "text_id", "words", sketch("codes").alias("sketch"))
-    texts = stored(texts.groupBy("text_id").agg(F.first("words").alias("words"), F.first("sketch").alias("sketch")), "texts")
+            "text_id", "words", sketch("codes").alias("sketch")), "texts")
     copies = near_copies(texts)
 
     def grouped(rows: DataFrame) -> DataFrame:

@@ -91,12 +91,14 @@ class Neighbours:
 
     @classmethod
     def fit(cls, weights: np.ndarray, labels: np.ndarray) -> Neighbours:
-        seen = (weights > 0).sum(axis=0)
+        """Learn from one row of weights per text. The rows are scaled in place, as they are large."""
+        seen = np.count_nonzero(weights, axis=0)
         rarity = np.log((1 + len(weights)) / (1 + seen)).astype(np.float32)
         rarity[BUCKETS:] = 1
-        rows = _unit(weights * rarity)
-        axes = np.linalg.eigh(rows.T @ rows)[1][:, -DIMENSIONS:]
-        return cls(rarity, axes, _unit(rows @ axes), labels.astype(np.float32))
+        weights *= rarity
+        weights /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weights, weights)), 1e-9)[:, None]
+        axes = np.linalg.eigh(weights.T @ weights)[1][:, -DIMENSIONS:].copy()
+        return cls(rarity, axes, _unit(weights @ axes), labels.astype(np.float32))
 
     def score(self, weights: np.ndarray) -> np.ndarray:
         """Share of label 1 among each row's nearest labelled vectors, weighted by cosine."""
@@ -116,17 +118,24 @@ class Neighbours:
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            weights = term_weights(part.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("label"), pa.array([w.tobytes() for w in weights], pa.binary())], ["label", "weights"])
+            cells, weights = [], []
+            for row in term_weights(part.column("text")):
+                cells.append(np.flatnonzero(row).astype(np.uint16).tobytes())
+                weights.append(row[row != 0].tobytes())
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(cells, pa.binary()), pa.array(
+                weights, pa.binary())], ["label", "cells", "weights"])
 
 
 def fit_quality(labelled: DataFrame) -> Neighbours:
     """Learn from ``text`` and ``label`` (0 or 1); the term weights of at most LABELLED_ROWS rows reach the driver."""
-    rows = labelled.select("text", "label").mapInArrow(_weigh, "label int, weights binary").limit(
+    rows = labelled.select("text", "label").mapInArrow(_weigh, "label int, cells binary, weights binary").limit(
         LABELLED_ROWS).toArrow()
-    weights = np.frombuffer(b"".join(rows.column("weights").to_pylist()), dtype=np.float32)
-    return Neighbours.fit(weights.reshape(rows.num_rows, BUCKETS + 4 * RATE_STEPS), rows.column("label").to_numpy())
+    weights = np.zeros((rows.num_rows, BUCKETS + 4 * RATE_STEPS), dtype=np.float32)
+    for row, cells, values in zip(weights, rows.column("cells"), rows.column("weights"), strict=True):
+        row[np.frombuffer(cells.as_buffer(), dtype=np.uint16)] = np.frombuffer(values.as_buffer(), dtype=np.float32)
+    labels = rows.column("label").to_numpy()
+    del rows
+    return Neighbours.fit(weights, labels)
 
 
 def quality_score(spark: SparkSession, model: Neighbours, text: Column | str = "text") -> Column:

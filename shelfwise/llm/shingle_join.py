@@ -235,7 +235,9 @@ def _mixed_groups(shared: DataFrame, components: DataFrame, sets: DataFrame, per
 
     Of groups with the same members, which similar sets form by the dozen,
     one is enough. A group beyond one block's size is cut into blocks by a
-    hash of the id, and every pair of blocks is a task of its own.
+    hash of the id, and every pair of blocks is a task of its own. Members of
+    one component need no comparison, so the blocks of a group's largest
+    component only meet those of the other members.
     """
     member = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
@@ -244,12 +246,22 @@ def _mixed_groups(shared: DataFrame, components: DataFrame, sets: DataFrame, per
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two"))
         .where("low < high").groupBy(*same).agg(F.min("key").alias("key")).select("key"))
-    blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("int")
-    placed = (stored(member.join(mixed, "key", "left_semi"), "mixed")
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select("doc_id", "key", "component", F.least("own", "other").alias("i"),
-                      F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")))
+    mixed = stored(member.join(mixed, "key", "left_semi"), "mixed")
+    largest = mixed.where(F.col("members") > GROUP_BLOCK).groupBy("key", "component").count().groupBy("key").agg(
+        F.max(F.struct("count", "component")).alias("m")).select("key", F.col("m.count").alias("held"), F.col("m.component").alias("main"))
+    split = mixed.join(largest, "key", "left")
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows / GROUP_BLOCK).cast("int")
+
+    held = F.coalesce("held", F.lit(0))
+    others, mains = blocks(F.col("members") - held), blocks(held)
+    placed = (split.withColumn("own", F.when(in_main, others + F.pmod(F.xxhash64("doc_id"), mains)).otherwise(
+        F.pmod(F.xxhash64("doc_id"), others)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, others - 1).otherwise(others + mains - 1))))
+        .select("doc_id", "key", "component", F.least("own", "other").alias("i"),
+                F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")))
     return placed.join(sets, "doc_id").withColumn("size_class", F.explode(size_classes(F.col("size"), percent)))
 
 
@@ -268,10 +280,10 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     described = stored(describe(docs), "described")
     members = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min(F.struct("doc_id", "keys")).alias("m")).select("set_a", "set_b", "m.doc_id", "m.keys"), "members")
-    group = Window.partitionBy("key")
-    shared = stored(members.select("doc_id", F.explode("keys").alias("key")).select(
-        "doc_id", "key", F.count(F.lit(1)).over(group).alias("members"),
-        F.min("doc_id").over(group).alias("center")).where("members > 1"), "shared")
+    keys = members.select("doc_id", F.explode("keys").alias("key"))
+    groups = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("center")).where(
+        "members > 1"), "groups")
+    shared = stored(keys.join(groups, "key"), "shared")
     sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
         shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
             _sets, "doc_id long, size long, shingles binary"), "sets")

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from shelfwise.llm import nearest
+from shelfwise.llm import nearest, shingle_join
 from shelfwise.llm.nearest import near_vectors
 from shelfwise.llm.shingle_join import drop_near_duplicates, near_duplicate_components
 
@@ -89,3 +89,16 @@ def test_all_links_of_a_large_group_of_near_vectors(spark, monkeypatch):
     expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     got = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
     assert sum(got.values()) >= 0.9999 * expected.sum() > 1e5
+
+
+def test_large_groups_are_split_around_their_largest_component(spark, documents, monkeypatch):
+    monkeypatch.setattr(shingle_join, "GROUP_BLOCK", 8)
+    chance = random.Random(8)
+    words = [f"w{k}" for k in range(5000)]
+    shared = chance.choices(words, k=80)
+    texts = [" ".join([*shared, *chance.choices(words, k=size)]) for size in (25, 29, 120) for _ in range(30)]
+    texts += [" ".join([*shared, *(f"v{k}" for k in range(n))]) for n in range(30)]
+    sets = [shingle_set(t) for t in texts]
+    linked = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    got = {r.doc_id: r.component_id for r in near_duplicate_components(documents(texts)).collect()}
+    assert got == components(range(len(sets)), linked)
