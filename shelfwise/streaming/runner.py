@@ -33,10 +33,14 @@ def batch_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 def run_available(stream: DataFrame, out: str, checkpoint: str, mode: str = "update",
                   transform: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None,
-                  extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
-    """Process everything available now, then stop (the checkpoint keeps the progress)."""
+                  extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                  write: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process everything available now, then stop (the checkpoint keeps the progress).
+
+    ``write`` handles the batches in place of :func:`batch_writer`.
+    """
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(out, transform, extra)).trigger(availableNow=True))
+              .foreachBatch(write or batch_writer(out, transform, extra)).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
     query = writer.start()
@@ -45,17 +49,23 @@ def run_available(stream: DataFrame, out: str, checkpoint: str, mode: str = "upd
         raise RuntimeError(str(query.exception()))
 
 
-def one_attempt_per_batch(spark: SparkSession, out: str) -> DataFrame:
-    """All written rows, keeping one complete attempt of each batch.
+def complete_attempts(spark: SparkSession, out: str) -> dict[int, str]:
+    """The folder of one complete attempt of each batch under ``out``, by batch id.
 
     An attempt is complete once its ``_SUCCESS`` marker is there; what a
     crash left half written is skipped.
     """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/batch=*/attempt=*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    chosen: dict[str, str] = {}
+    chosen: dict[int, str] = {}
     for attempt in sorted(status.getPath().getParent().toString() for status in found):
-        chosen.setdefault(attempt.rpartition("/")[0], attempt)
+        chosen.setdefault(int(attempt.rpartition("/")[0].rpartition("=")[2]), attempt)
+    return chosen
+
+
+def one_attempt_per_batch(spark: SparkSession, out: str) -> DataFrame:
+    """All written rows, keeping one complete attempt of each batch."""
+    chosen = complete_attempts(spark, out)
     if not chosen:
         raise FileNotFoundError(f"no complete batch under {out}")
     return spark.read.option("basePath", out).parquet(*chosen.values()).drop("attempt")

@@ -62,3 +62,41 @@ def test_live_carts_match_batch_across_restart_late_and_repeated_rows(spark, scr
         want[r.customer_id] = (n + r.quantity, v + price * r.quantity)
     want.setdefault(2, (0, 0))
     assert {c: (n, float(v)) for c, (n, v) in got.items()} == {c: (n, float(v)) for c, (n, v) in want.items()}
+
+
+def test_days_are_emitted_when_final_and_again_when_corrected(spark, scratch_dir):
+    import datetime as dt
+
+    from shelfwise.sources.schemas import SCHEMAS
+    from shelfwise.streaming.orders import emitted_days, end_feed, run_daily_orders, running_days
+    from tests.build import order, rows
+
+    root = f"{scratch_dir}/days"
+
+    def day(n):
+        return dt.date(2025, 3, n)
+
+    def arrive(*orders):
+        rows(spark, "customer_orders", [order(i, 1, dt.datetime(2025, 3, d, 12), total) for i, d, total in orders]).write.mode(
+            "append").parquet(f"{root}/landing")
+        run_daily_orders(spark.readStream.schema(SCHEMAS["customer_orders"]).parquet(f"{root}/landing"), root)
+
+    def emitted():
+        return [(r.batch, r.at_end, r.day, r.orders, float(r.completed_revenue)) for r in sorted(emitted_days(spark, root).collect())]
+
+    arrive((1, 1, "5.00"), (2, 2, "7.00"))
+    assert emitted() == []
+    arrive((3, 3, "1.00"))                     # noon of day 3 is more than a day after the end of day 1
+    want = [(1, False, day(1), 1, 5.0)]
+    assert emitted() == want
+    arrive((4, 1, "2.00"), (5, 1, None))       # two orders come two days late; one has no total
+    want.append((2, False, day(1), 3, 7.0))
+    assert emitted() == want
+    end_feed(spark, root)
+    end_feed(spark, root)                      # ending twice emits nothing twice
+    want += [(2, True, day(2), 1, 7.0), (2, True, day(3), 1, 1.0)]
+    assert emitted() == want
+    arrive((6, 3, "4.00"), (7, 4, "9.00"))     # the feed goes on after all
+    want.append((3, False, day(3), 2, 5.0))
+    assert emitted() == want
+    assert {r.day: r.orders for r in running_days(spark, root).collect()} == {day(1): 3, day(2): 1, day(3): 2, day(4): 1}
