@@ -7,20 +7,22 @@ with the time the customer acted (``event_ts``) and when the row arrived.
 Replaying the log is order dependent (adds are capped at stock, rejected
 actions change nothing), but every action touches one (customer, ISBN)
 line, except clear, which empties the whole cart. So the replay numbers each
-customer's clears, spreads the lines over the cluster by (customer, ISBN) and
-folds each line's actions in order, one action at a time.
+customer's clears, combines each line's actions day by day, and puts the days
+in order. Few lines hold actions that don't combine; those are folded one
+action at a time.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import cart_actions
 from shelfwise.functions.text import norm_action, trim_ws
 from shelfwise.functions.windows import running_aggregate
 from shelfwise.operators.catalog import author_names
-from shelfwise.session import checkpoint_root
+from shelfwise.session import checkpoint_root, saved
 from shelfwise.sources.tables import Store
 from shelfwise.streaming.shipping import ship_by_value
 
@@ -183,7 +185,7 @@ def _fold_rows(rows):
 def fold_lines(batches):
     """Fold each cart line's actions, streaming over rows sorted by line and order.
 
-    Rows arrive sorted by (customer, ISBN, start row first, event time,
+    Rows arrive sorted by (customer, ISBN, event time with the start row first,
     event id); only the current line's state is held, so a line with a
     long history never has to fit in memory. ``clear_seq`` on each row
     numbers the customer's clears up to that action: when it changes the
@@ -278,56 +280,113 @@ def apply_cart_log(store: Store, events: DataFrame, start: DataFrame | None = No
     Clears touch every line of a customer. Instead of copying each clear
     to each line, every action carries the number of its customer's clears
     so far (a running count per customer, chunked by day so a busy
-    customer is spread over many tasks); the line fold resets whenever that
+    customer is spread over many tasks); a line is gone whenever that
     number changes.
+
+    A line's actions are combined day by day, so that a long history is
+    spread over many tasks, and the days are then put in order.
     """
     spark = store.spark
-    checkpoint_root(spark)
     if start is None:
         start = spark.createDataFrame([], "customer_id bigint, isbn string, quantity int")
     for c, t in (("cart_item_id", "bigint"), ("added_at", "timestamp_ntz")):
         if c not in start.columns:
             start = start.withColumn(c, F.lit(None).cast(t))
-    start = start.select("customer_id", "isbn", F.col("quantity").cast("int").alias("quantity"),
-                         "cart_item_id", "added_at")
 
     marked = events.withColumn("_is_clear", (F.col("action") == "clear").cast("int")).withColumn(
         "_day", F.to_date("event_ts"))
     counted = running_aggregate(marked, ["customer_id"], "_day", ["event_ts", "event_id"], "_is_clear",
                                 "clear_seq", total_out="final_clear_seq")
-    # The cleaned, clear-numbered log feeds the line folds and the blank
-    # ISBN refusals: compute it once.
-    counted = counted.drop("_is_clear", "_day").checkpoint()
-    blank_isbn = counted.where(F.col("isbn").isNull() & F.col("action").isin("add", "update")).select(
-        "event_id", "customer_id", "isbn", "action", F.lit("blank_isbn").alias("reason"))
-    line_events = counted.where(F.col("isbn").isNotNull() & F.col("action").isin("add", "update", "remove"))
-    finals = counted.groupBy("customer_id").agg(F.max("final_clear_seq").alias("final_clear_seq"))
-
+    adds = F.col("action") == "add"
+    quantity = F.when(adds, F.coalesce("quantity", F.lit(1))).otherwise(F.col("quantity"))
+    # Actions without an ISBN match no book; keys of their own keep them from meeting in one task.
+    key = F.coalesce("isbn", F.concat(F.lit("-"), F.col("event_id")))
+    stock = _stock(store).withColumnRenamed("isbn", "_key")
+    judged = saved(counted.withColumn("_key", key).join(stock, "_key", "left").select(
+        "event_id", "customer_id", "isbn", "action", quantity.cast("bigint").alias("quantity"), "event_ts", "_day", "clear_seq",
+        "final_clear_seq", F.coalesce("stock", F.lit(0)).alias("stock"),
+        F.when(~F.col("action").isin("add", "update"), None)
+        .when(F.col("isbn").isNull(), "blank_isbn")
+        .when(adds & F.col("known").isNull(), "unknown_book")
+        .when(adds & (quantity > F.coalesce("stock", F.lit(0))), "insufficient_stock")
+        .when((F.col("action") == "update") & (quantity.isNull() | (quantity < 1)), "bad_quantity").alias("reason")), "cart-actions")
+    actions = judged.where(F.col("isbn").isNotNull() & F.col("reason").isNull())
+    finals = judged.groupBy("customer_id").agg(F.max("final_clear_seq").alias("final_clear_seq"))
     starts = start.join(finals, "customer_id", "left").select(
-        "customer_id", "isbn", F.lit("start").alias("action"), "quantity", "cart_item_id", "added_at",
-        F.lit(None).cast("timestamp_ntz").alias("event_ts"), F.lit(None).cast("bigint").alias("event_id"),
-        F.lit(0).cast("bigint").alias("clear_seq"),
-        F.coalesce("final_clear_seq", F.lit(0)).cast("bigint").alias("final_clear_seq"), F.lit(0).alias("_first"))
-    actions = line_events.select(
-        "customer_id", "isbn", "action", "quantity", F.lit(None).cast("bigint").alias("cart_item_id"),
-        F.lit(None).cast("timestamp_ntz").alias("added_at"), "event_ts", "event_id",
-        F.col("clear_seq").cast("bigint"), F.col("final_clear_seq").cast("bigint"), F.lit(1).alias("_first"))
-    stock = _stock(store)
-    rows = starts.unionByName(actions).join(stock, "isbn", "left").select(
-        "customer_id", "isbn", "action", "quantity", F.coalesce("cart_item_id", F.lit(NO_ID)).alias("cart_item_id"),
-        "added_at", "event_ts", F.coalesce("event_id", F.lit(NO_ID)).alias("event_id"), "clear_seq",
-        "final_clear_seq", "_first", F.coalesce("stock", F.lit(0)).alias("stock"),
-        F.coalesce("known", F.lit(False)).alias("known"))
-    # Lines are hash-partitioned and sorted, then folded in one streaming
-    # pass; no line's history is collected into a single value.
-    ordered = rows.repartition("customer_id", "isbn").sortWithinPartitions(
-        "customer_id", "isbn", "_first", "event_ts", "event_id")
-    folded = ordered.mapInPandas(fold_lines, FOLD_SCHEMA).checkpoint()
-    final = folded.where(F.col("row_kind") == "line").select(
-        "customer_id", "isbn", "quantity", "cart_item_id", "added_at", "made_by", "made_at")
-    rejected = folded.where(F.col("row_kind") == "rejected").select(
-        "event_id", "customer_id", "isbn", "action", "reason")
-    return final, rejected.unionByName(blank_isbn)
+        "customer_id", "isbn", F.coalesce("final_clear_seq", F.lit(0)).cast("bigint").alias("final_clear_seq"),
+        F.struct(F.col("quantity").cast("bigint").alias("quantity"), "cart_item_id", "added_at").alias("start"))
+
+    lines = saved(_combined_lines(actions, starts), "cart-lines")
+    odd = lines.where("odd").select("customer_id", "isbn")
+    folded = saved(_folded_lines(actions, starts, odd), "cart-lines")
+    even = lines.where("not odd")
+    refused = even.select("customer_id", "isbn", F.explode("asked").alias("a")).select(
+        "customer_id", "isbn", F.explode(cart_actions.refused(F.col("a.actions"), F.col("a.stock"), F.col("a.q"))).alias("r"))
+    columns = ["customer_id", "isbn", "quantity", "cart_item_id", "added_at", "made_by", "made_at"]
+    final = even.where(F.col("quantity").isNotNull()).select(*columns).union(
+        folded.where(F.col("row_kind") == "line").select(*columns))
+    columns = ["event_id", "customer_id", "isbn", "action", "reason"]
+    rejected = judged.where(F.col("reason").isNotNull()).select(*columns).union(
+        refused.select("r.event_id", "customer_id", "isbn", "r.action", "r.reason")).union(
+        folded.where(F.col("row_kind") == "rejected").select(*columns))
+    return final, rejected
+
+
+def _combined_lines(actions: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every line after its actions: ``quantity`` (NULL: no line), where it comes from and ``asked``.
+
+    ``asked`` holds the days, with the quantity before them, on which an
+    action may have been refused. Lines that can't be combined are ``odd``.
+    """
+    action, quantity, stock = F.col("action"), F.col("quantity"), F.col("stock")
+    line = ["customer_id", "isbn"]
+    days = actions.groupBy(*line, "clear_seq", "_day").agg(
+        F.sort_array(F.collect_list(F.struct("event_ts", "event_id", "action", "quantity"))).alias("actions"),
+        F.max("stock").alias("stock"), F.max("final_clear_seq").alias("final_clear_seq"),
+        F.bool_or(cart_actions.may_be_refused(action, quantity, stock)).alias("asks"),
+        F.bool_or(~cart_actions.has_simple_form(action, quantity)).alias("odd"))
+    day = F.struct(F.col("clear_seq").cast("bigint").alias("clear_seq"), "_day", "stock", cart_actions.combined(
+        F.col("actions"), stock).alias("f"), F.when(F.col("asks"), F.col("actions")).alias("actions"))
+    both = days.select(*line, day.alias("day"), F.col("final_clear_seq").cast("bigint").alias("final_clear_seq"), "odd").unionByName(
+        starts.withColumn("odd", F.col("start.quantity") <= 0), allowMissingColumns=True)
+    grouped = both.groupBy(*line).agg(
+        F.array_sort(F.collect_list("day"), lambda a, b: F.when(
+            (a["clear_seq"] < b["clear_seq"]) | ((a["clear_seq"] == b["clear_seq"]) & (a["_day"] < b["_day"])), -1).otherwise(1)).alias("days"),
+        F.max("start").alias("start"), F.max("final_clear_seq").alias("final_clear_seq"), F.bool_or("odd").alias("odd"))
+    asked = f"array<struct<q: bigint, stock: int, actions: array<{cart_actions.ACTION}>>>"
+    state = (f"struct<clear_seq: bigint, q: bigint, made_by: bigint, made_at: timestamp_ntz, kept: boolean, asked: {asked}>")
+
+    def then(s: Column, d: Column) -> Column:
+        f, same = d["f"], s["clear_seq"] == d["clear_seq"]
+        before = F.when(same, s["q"])
+        stays = cart_actions.stays(before, f)
+        return F.struct(
+            d["clear_seq"], cart_actions.outcome(before, f), F.when(stays, s["made_by"]).otherwise(f["made_by"]),
+            F.when(stays, s["made_at"]).otherwise(f["made_at"]), s["kept"] & stays,
+            F.when(d["actions"].isNotNull(), F.concat(s["asked"], F.array(F.struct(before, d["stock"], d["actions"])).cast(
+                asked))).otherwise(s["asked"])).cast(state)
+
+    first = F.struct(F.lit(0), F.col("start.quantity"), F.lit(None), F.lit(None), F.col("start").isNotNull(), F.array()).cast(state)
+    ended = grouped.withColumn("s", F.aggregate("days", first, then))
+    kept = F.col("s.kept")
+    return ended.select(
+        *line, F.when(F.col("s.clear_seq") == F.col("final_clear_seq"), F.col("s.q")).cast("int").alias("quantity"),
+        F.when(kept, F.col("start.cart_item_id")).alias("cart_item_id"), F.when(kept, F.col("start.added_at")).alias("added_at"),
+        "s.made_by", "s.made_at", "s.asked", "odd")
+
+
+def _folded_lines(actions: DataFrame, starts: DataFrame, odd: DataFrame) -> DataFrame:
+    """The rare lines whose actions can't be combined: sorted and folded one action at a time."""
+    rows = starts.select(
+        "customer_id", "isbn", F.lit("start").alias("action"), "start.*", "final_clear_seq",
+        F.lit(0).cast("bigint").alias("clear_seq")).unionByName(actions.select(
+            "customer_id", "isbn", "action", "quantity", "event_ts", "event_id", "stock",
+            F.lit(True).alias("known"), *(F.col(c).cast("bigint") for c in ("clear_seq", "final_clear_seq"))), allowMissingColumns=True)
+    rows = rows.fillna({"cart_item_id": NO_ID, "event_id": NO_ID}).join(odd, ["customer_id", "isbn"], "left_semi")
+    # By a hash of the line: Spark would leave out a repartition by its columns, which both parts of the union seem to have
+    # already, and then merge small partitions in each part by itself. The start has no time, so it comes first.
+    ordered = rows.repartition(F.xxhash64("customer_id", "isbn")).sortWithinPartitions("customer_id", "isbn", "event_ts", "event_id")
+    return ordered.mapInPandas(fold_lines, FOLD_SCHEMA)
 
 
 def replay_cart_events(store: Store) -> DataFrame:

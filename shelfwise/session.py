@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_DATE = "2025-12-27"
 
@@ -71,3 +71,14 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, never used folder under the output root for one run."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder beside the checkpoints, and read back.
+
+    Like a checkpoint it cuts the lineage, but it computes ``df`` only once,
+    and readers take just the columns they need.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
