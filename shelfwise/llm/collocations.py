@@ -17,10 +17,11 @@ depend on the bitmap's size.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ MOST_PER_LANGUAGE = 2000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BITMAP_BITS = 1 << 28
 RUN_CODES = 1 << 17
-TALLY_ROWS = 1 << 19
+TALLY_CODES = 1 << 20
+ROW_GROUP_BYTES = 1 << 23
 
 _IS_BREAK, _SEPARATORS = byte_set(BREAKS), byte_set(BREAKS + b" \t")
 
@@ -50,51 +52,49 @@ def _spoken(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, o
     return np.maximum(code, np.uint64(1)), words.doc, piece, words
 
 
-def tallied(parts: Iterable[pa.Table], columns: list[str], most: int = TALLY_ROWS) -> Iterator[pa.RecordBatch]:
-    """Add up ``n`` of rows with equal ``key`` over many tables while at most about ``most`` rows are held.
+def tallied(parts: Iterable[list[np.ndarray]], columns: list[str], most: int = TALLY_CODES) -> Iterator[pa.RecordBatch]:
+    """Count equal codes over many arrays (``key`` and ``n``) while at most about ``most`` are held.
 
-    When too many are held, those seen once go out first, so that common keys
-    go on being added up. ``columns`` depend on the key; any of their values is kept.
+    A part holds codes and the values of ``columns``; of a code's values any
+    one is kept. When too many are held, those seen once go out first, so
+    that common codes go on being added up.
     """
     held, size = [], 0
 
-    def summed() -> pa.Table:
-        out = pa.concat_tables(held).group_by("key", use_threads=False).aggregate(
-            [("n", "sum"), *((c, "one") for c in columns)])
-        return out.rename_columns([c.removesuffix("_sum").removesuffix("_one") for c in out.column_names]).select(
-            ["key", "n", *columns])
+    def summed() -> list[np.ndarray]:
+        key, n, *values = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(key)
+        key, n = key[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        return [key[first], np.add.reduceat(n, first), *(x[order[first]] for x in values)]
 
-    for part in parts:
-        held.append(part)
-        size += part.num_rows
+    def out(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield from pa.table([x.view(np.int64) for x in rows], ["key", "n", *columns]).to_batches(1 << 16)
+
+    for key, *values in parts:
+        if len(key):
+            held.append([key, np.ones(len(key), dtype=np.int64), *values])
+            size += len(key)
         if size > most:
-            every = summed()
-            once = pc.equal(every.column("n"), 1)
-            yield from every.filter(once).to_batches(1 << 16)
-            held = [every.filter(pc.invert(once))]
-            size = held[0].num_rows
-            if size > most // 2:
-                yield from held[0].to_batches(1 << 16)
-                held, size = [], 0
-    if held:
-        yield from summed().to_batches(1 << 16)
+            rows = summed()
+            once = rows[1] == 1
+            yield from out([x[once] for x in rows])
+            rows = [x[~once] for x in rows]
+            if len(rows[0]) > most // 2:
+                yield from out(rows)
+                rows = [x[:0] for x in rows]
+            held, size = [rows], len(rows[0])
+    if size:
+        yield from out(summed())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[pa.Table]:
+    def parts() -> Iterator[list[np.ndarray]]:
         for batch in batches:
             for part in slices(batch):
-                code, doc, _, words = _spoken(part)
-                key, first, n = np.unique(code, return_index=True, return_counts=True)
-                start, end = words.start[first], words.end[first]
-                size = end - start
-                at = np.append(0, np.cumsum(size))
-                letters = words.raw[np.repeat(start - at[:-1], size) + np.arange(at[-1])]
-                text = pa.Array.from_buffers(pa.large_string(), len(key), [
-                    None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters)]).cast(pa.string())
-                yield pa.table({"key": key.view(np.int64), "n": n, "word": text,
-                                "lang": part.column("lang").take(pa.array(doc[first]))})
-    yield from tallied(parts(), ["word", "lang"])
+                code, doc, _, _ = _spoken(part)
+                yield [code, part.column("language").to_numpy()[doc]]
+    yield from tallied(parts(), ["language"])
 
 
 class Bitmap:
@@ -108,6 +108,12 @@ class Bitmap:
         bits[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
         self.bytes = bits.view(np.uint8)
 
+    def __getstate__(self) -> bytes:
+        return pa.compress(self.bytes, codec="zstd", asbytes=True)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bytes = np.frombuffer(pa.decompress(packed, BITMAP_BITS // 8, codec="zstd"), dtype=np.uint8)
+
     def keep(self, codes: np.ndarray) -> np.ndarray:
         """The codes, with 0 in place of those whose bucket is empty."""
         bucket = codes & np.uint64(BITMAP_BITS - 1)
@@ -115,8 +121,22 @@ class Bitmap:
         return np.where(held.astype(bool) & (codes != 0), codes, np.uint64(0))
 
 
-def _runs(codes: np.ndarray) -> pa.RecordBatch:
-    """Store codes without lone ones and repeated gaps, cut at gaps into rows of about RUN_CODES."""
+class Met:
+    """The codes that a task has met so far, to name each of them once."""
+
+    def __init__(self):
+        self.codes = np.zeros(0, dtype=np.uint64)
+
+    def new(self, codes: np.ndarray) -> np.ndarray:
+        """Where ``codes`` has each code that is new to the task; 0 is none."""
+        own, at = np.unique(codes, return_index=True)
+        fresh = (own != 0) & ~np.isin(own, self.codes, assume_unique=True)
+        self.codes = np.concatenate([self.codes, own[fresh]])
+        return at[fresh]
+
+
+def _runs(codes: np.ndarray) -> pa.Array:
+    """Codes without lone ones and repeated gaps, cut at gaps into runs of about RUN_CODES."""
     full = np.concatenate([[False], codes != 0, [False]])
     keep = full[1:-1] & (full[:-2] | full[2:])
     gap = ~keep & np.concatenate([[False], keep[:-1]])
@@ -124,18 +144,53 @@ def _runs(codes: np.ndarray) -> pa.RecordBatch:
     ends = np.flatnonzero(codes == 0) + 1
     last = np.searchsorted(ends, np.arange(RUN_CODES, len(codes), RUN_CODES))
     cuts = np.unique(np.concatenate([[0], ends[last[last < len(ends)]], [len(codes)]]))
-    return pa.RecordBatch.from_arrays([pa.array([codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                                                pa.binary())], ["codes"])
+    return pa.array([codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+
+
+def _rows(schema: pa.Schema, **columns: object) -> pa.RecordBatch:
+    """A batch of ``schema`` with null in all columns that aren't given."""
+    given = {name: column if isinstance(column, pa.Array) else pa.array(column) for name, column in columns.items()}
+    size = len(next(iter(given.values())))
+    return pa.RecordBatch.from_arrays([given.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+
+# A relation's rows hold a run of codes and the number of the task that wrote it, or count a language's words, or name
+# the two parts of a phrase.
+WORD_RELATION = pa.schema([("codes", pa.binary()), ("writer", pa.int64()), ("language", pa.int64()), ("lang", pa.string()), ("n", pa.int64())])
+PHRASE_RELATION = pa.schema([("codes", pa.binary()), ("writer", pa.int64()), ("key", pa.int64()), ("head", pa.int64()), ("tail", pa.int64())])
+
+
+def _written(schema: pa.Schema, codes: np.ndarray) -> pa.RecordBatch:
+    runs = _runs(codes)
+    return _rows(schema, codes=runs, writer=np.full(len(runs), TaskContext.get().partitionId()))
 
 
 def _word_relation(frequent) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                code, doc, piece, _ = _spoken(part)
-                code = frequent.value.keep(code)
-                new = np.flatnonzero((doc[1:] != doc[:-1]) | (piece[1:] != piece[:-1])) + 1
-                yield _runs(np.insert(code, new, np.uint64(0)))
+                code, doc, piece, words = _spoken(part)
+                spoken = pa.table({"language": part.column("language"), "lang": part.column("lang"), "n": np.diff(
+                    words.first)}).group_by(["language", "lang"]).aggregate([("n", "sum")]).combine_chunks()
+                yield _rows(WORD_RELATION, n=spoken.column("n_sum").chunk(0), **{
+                    name: spoken.column(name).chunk(0) for name in ("language", "lang")})
+                ends = np.flatnonzero((doc[1:] != doc[:-1]) | (piece[1:] != piece[:-1])) + 1
+                yield _written(WORD_RELATION, np.insert(frequent.value.keep(code), ends, np.uint64(0)))
+    return run
+
+
+def _spelled(wanted) -> object:
+    """The text of each wanted word, once a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = Met()
+        for batch in batches:
+            for part in slices(batch):
+                code, _, _, words = _spoken(part)
+                code = wanted.value.keep(code)
+                new = met.new(code)
+                text = [words.raw[a:b].tobytes() for a, b in zip(words.start[new], words.end[new], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(code[new].view(np.int64)), pa.array(text, pa.binary())], [
+                    "key", "word"])
     return run
 
 
@@ -149,20 +204,25 @@ def _joined(codes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[pa.Table]:
+    def parts() -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            for key, head, tail in _joined(batch.column("codes")):
-                real = key != 0
-                yield pa.table({"key": key[real].view(np.int64), "n": np.ones(real.sum(), dtype=np.int64),
-                                "head": head[real].view(np.int64), "tail": tail[real].view(np.int64)})
-    yield from tallied(parts(), ["head", "tail"])
+            for (key, _, _), writer in zip(_joined(batch.column("codes")), batch.column("writer").to_numpy(), strict=True):
+                key = key[key != 0]
+                yield [key, np.full(len(key), writer)]
+    yield from tallied(parts(), ["writer"])
 
 
-def _longer_relation(frequent) -> object:
+def _longer_relation(frequent, naming) -> object:
+    """``naming`` holds each frequent phrase with one writer, whose runs are enough to name the phrase's parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = Met()
         for batch in batches:
-            for key, _, _ in _joined(batch.column("codes")):
-                yield _runs(frequent.value.keep(key))
+            for (key, head, tail), writer in zip(_joined(batch.column("codes")), batch.column("writer").to_numpy(), strict=True):
+                key = frequent.value.keep(key)
+                new = met.new(np.where(naming.value.keep(key ^ np.uint64(writer)) != 0, key, np.uint64(0)))
+                yield _rows(PHRASE_RELATION, **{name: column[new].view(np.int64) for name, column in (
+                    ("key", key), ("head", head), ("tail", tail))})
+                yield _written(PHRASE_RELATION, key)
     return run
 
 
@@ -193,39 +253,58 @@ def collocations(docs: DataFrame, least: int = LEAST, most: int | None = MOST_PE
     spark = docs.sparkSession
     spoken = docs.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     spoken = spoken.withColumn("language", F.xxhash64("lang"))
-    counted = stored(spoken.mapInArrow(_count_words, "key long, n long, word string, lang string"), "words")
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("words"))
-    frequent = counted.groupBy("key").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    named = counted.groupBy("key").agg(F.min("lang").alias("lang"), F.min("word").alias("text"))
-    level = stored(frequent.join(named, "key").join(totals, "lang").withColumns({
-        "last": F.col("text"), "heads": F.array("a"), "tails": F.array("a")}), "phrases")
-    relation = stored(spoken.mapInArrow(_word_relation(spark.sparkContext.broadcast(Bitmap(level))), "codes binary"),
-                      "occurrences")
+
+    def frequent(counted: DataFrame, *values: Column) -> DataFrame:
+        return stored(counted.groupBy("key").agg(F.sum("n").alias("a"), *values).where(F.col("a") >= least), "groups")
+
+    def bitmap(keys: DataFrame) -> object:
+        return spark.sparkContext.broadcast(Bitmap(keys))
+
+    def relation_of(rows: DataFrame, join: object, keys: list[DataFrame], columns: str) -> DataFrame:
+        bitmaps = [bitmap(k) for k in keys]
+        # Small row groups let Spark deal a relation's long rows to many tasks.
+        out = stored(rows.mapInArrow(join(*bitmaps), f"codes binary, writer long, {columns}"), "occurrences",
+                     **{"parquet.block.size": ROW_GROUP_BYTES, "compression": "zstd"})
+        for used in bitmaps:
+            used.destroy()
+        return out
+
+    groups = frequent(spoken.mapInArrow(_count_words, "key long, n long, language long"), F.min("language").alias("language"))
+    relation = relation_of(spoken, _word_relation, [groups], "language long, lang string, n long")
+    totals = relation.where("n is not null").groupBy("language").agg(F.min("lang").alias("lang"), F.sum("n").alias("words"))
+    level = stored(groups.join(totals, "language").select("key", "a", "lang", "words", F.array("key").alias("own"), F.array(
+        "a").alias("heads"), F.array("a").alias("tails")), "phrases")
     found, inside = [], []
     for length in range(2, LONGEST + 1):
-        groups = stored(relation.mapInArrow(_count_longer, "key long, n long, head long, tail long").groupBy("key").agg(
-            F.sum("n").alias("a"), F.min("head").alias("head"), F.min("tail").alias("tail")).where(
-                F.col("a") >= least), "groups")
-        if length < LONGEST:
-            relation = stored(relation.mapInArrow(
-                _longer_relation(spark.sparkContext.broadcast(Bitmap(groups))), "codes binary"), "occurrences")
-        head = level.select(F.col("key").alias("head"), "lang", "words", "text", "heads", F.col("a").alias("head_a"))
-        tail = level.select(F.col("key").alias("tail"), "last", "tails", F.col("a").alias("tail_a"))
-        level = stored(groups.join(head, "head").join(tail, "tail").select(
-            "key", "a", "lang", "words", F.concat_ws(" ", "text", "last").alias("text"), "last", "head", "tail", "head_a",
-            "tail_a", _cut_score(F.col("heads"), F.col("tails"), length).alias("cut"),
-            F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails")), "phrases")
-        found.append(level.select("key", "lang", "text", "a", "words", "cut"))
+        runs = relation.where("codes is not null").select("codes", "writer")
+        groups = frequent(runs.mapInArrow(_count_longer, "key long, n long, writer long"), F.min("writer").alias("writer"))
+        naming = groups.select(F.col("key").bitwiseXOR(F.col("writer")).alias("key"))
+        relation = relation_of(runs, _longer_relation, [groups, naming], "key long, head long, tail long")
+        groups = groups.drop("writer")
+        parts = relation.where("key is not null").groupBy("key").agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
+        head = level.select(F.col("key").alias("head"), "lang", "words", "own", "heads", F.col("a").alias("head_a"))
+        tail = level.select(F.col("key").alias("tail"), F.element_at("own", -1).alias("last"), "tails", F.col("a").alias("tail_a"))
+        level = stored(groups.join(parts, "key").join(head, "head").join(tail, "tail").select(
+            "key", "a", "lang", "words", F.concat("own", F.array("last")).alias("own"), "head", "tail", "head_a", "tail_a",
+            _cut_score(F.col("heads"), F.col("tails"), length).alias("cut"), F.concat("heads", F.array("a")).alias("heads"),
+            F.concat("tails", F.array("a")).alias("tails")), "phrases")
+        found.append(level.select("key", "lang", "own", "a", "words", "cut"))
         if length > 2:
             inside += [level.where(F.col("a") == F.col(f"{part}_a")).select(F.col(part).alias("key")) for part in (
                 "head", "tail")]
-    every, covered = found[0], inside[0]
-    for one in found[1:]:
-        every = every.union(one)
-    for one in inside[1:]:
-        covered = covered.union(one)
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "text")
-    ranked = every.join(covered.distinct(), "key", "left_anti").withColumn("rank", F.row_number().over(best))
+    best = reduce(DataFrame.union, found).join(reduce(DataFrame.union, inside).distinct(), "key", "left_anti")
+    order = [F.desc("cut.score"), F.desc("a")]
+    if most is not None:
+        # Ties at the last rank stay until their texts are known.
+        best = best.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(
+            F.col("rank") <= most).drop("rank")
+    best = stored(best, "best")
+    own = best.select(F.col("key").alias("phrase"), F.posexplode("own").alias("at", "key"))
+    words = spoken.mapInArrow(_spelled(bitmap(own.select("key").distinct())), "key long, word binary").groupBy("key").agg(
+        F.min(F.decode("word", "UTF-8")).alias("word"))
+    texts = own.join(words, "key").groupBy(F.col("phrase").alias("key")).agg(F.array_join(F.transform(F.array_sort(
+        F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("text"))
+    ranked = best.join(texts, "key").withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "text")))
     if most is not None:
         ranked = ranked.where(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "cut.l",

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpoint_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: object) -> DataFrame:
     """Write ``df`` to a new folder on the shared checkpoint storage and read it back.
 
+    ``options`` are those of the Parquet writer.
+
     Later steps start from the files, so a lost executor costs no earlier
     work, and Spark plans their joins with the table's real size.
     """
     path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfwise.llm import collocations as mined
@@ -63,10 +64,10 @@ def test_score_is_exact_beyond_64_bits(spark):
 
 def test_tallies_flush_in_bounded_memory(spark, monkeypatch):
     monkeypatch.setattr(mined.tallied, "__defaults__", (50,))
-    parts = (mined.pa.table({"key": [k % 90], "n": [1], "word": [str(k % 90)]}) for k in range(1000))
+    parts = ([np.array([k % 90], dtype=np.uint64), np.array([k % 90 + 1])] for k in range(1000))
     total = Counter()
-    for batch in mined.tallied(parts, ["word"]):
+    for batch in mined.tallied(parts, ["language"]):
         for row in batch.to_pylist():
-            assert row["word"] == str(row["key"])
+            assert row["language"] == row["key"] + 1
             total[row["key"]] += row["n"]
     assert total == Counter(k % 90 for k in range(1000))
