@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import status_is
-from shelfwise.functions.windows import running_aggregate
+from shelfwise.functions.windows import global_position, running_aggregate
+from shelfwise.operators.catalog import low_stock_with_restocks
 from shelfwise.operators.reports import orders_since
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import Store
@@ -291,3 +292,25 @@ SELECT isbn, CAST(ts AS DATE) AS day,
        CAST(arg_max(stock_after, (ts, kind = 'sale', id)) AS BIGINT) AS stock_end
 FROM ledger GROUP BY 1, 2
 """
+
+
+def missing_restocks(store: Store, as_of: str, quantity: int = REORDER_QUANTITY) -> DataFrame:
+    """A Pending restock for each low book whose open restocks don't cover its shortfall.
+
+    New ids follow the largest stored one, in ISBN order.
+    """
+    top = F.coalesce(store.publisher_orders.select(F.max("order_id")).scalar(), F.lit(0))
+    uncovered = low_stock_with_restocks(store).where(~F.col("covered")).select("isbn")
+    return global_position(uncovered, [F.col("isbn")], "_n").select(
+        (top + F.col("_n")).alias("order_id"), "isbn", F.lit(quantity).cast("int").alias("quantity_ordered"),
+        F.lit(as_of).cast("date").cast("timestamp_ntz").alias("order_date"), F.lit("Pending").alias("order_status"),
+        F.lit(None).cast("timestamp_ntz").alias("confirmed_date"))
+
+
+MISSING_RESTOCKS_SQL = """
+SELECT b.isbn, 50 AS quantity_ordered, TIMESTAMP '2025-12-27 00:00:00' AS order_date, 'Pending' AS order_status
+FROM books b LEFT JOIN (SELECT isbn, SUM(quantity_ordered) AS q FROM publisher_orders
+                        WHERE lower(rtrim(order_status)) = 'pending' GROUP BY isbn) p ON p.isbn = b.isbn
+WHERE b.quantity_in_stock < b.minimum_threshold
+  AND COALESCE(p.q, 0) < CAST(b.minimum_threshold AS BIGINT) - b.quantity_in_stock
+"""

@@ -6,6 +6,7 @@ and returns a small summary DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from functools import reduce
 
@@ -17,7 +18,7 @@ from shelfwise.operators.account_requests import apply_account_requests
 from shelfwise.operators.catalog_requests import apply_catalog_requests
 from shelfwise.session import as_of, output_root
 from shelfwise.sources.schemas import TABLES
-from shelfwise.sources.sinks import publish_tables, publish_version, with_order_month
+from shelfwise.sources.sinks import exists, publish_set, publish_tables, publish_version, with_order_month
 from shelfwise.sources.tables import Store, load_store, table_path
 
 
@@ -158,17 +159,45 @@ def restock_processing(spark: SparkSession, path: str) -> DataFrame:
     days = int(spark.conf.get("spark.shelfwise.restocks.confirmAfterDays", "7"))
     result = restock_run(load_store(spark, path), _day_before(day, days), day)
     summary = result.pop("summary").checkpoint()
-    root = f"{output_root(spark)}/restocks/as_of={day}"
-    for name, df in result.items():
-        publish_version(spark, df, f"{root}/{name}")
+    publish_set(spark, result, f"{output_root(spark)}/restocks/as_of={day}")
     return summary
 
 
+def order_restocks(spark: SparkSession, path: str, target: str | None = None, quantity: int = 50) -> DataFrame:
+    """Order what is still missing on the business date; returns the restock orders placed for it.
+
+    ``target`` holds the restock orders by month. The stored ones are copied
+    there once; after that a run only adds files to the date's month. A rerun
+    adds just what an interrupted run didn't.
+    """
+    day = as_of(spark)
+    store = load_store(spark, path)
+    target = target or f"{output_root(spark)}/restock_orders/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    table = table_path(target, "publisher_orders")
+    month = F.date_format("order_date", "yyyy-MM").alias("order_month")
+    columns = store.publisher_orders.columns
+    if not exists(spark, target):
+        publish_tables(spark, {"publisher_orders": store.publisher_orders.select("*", month)}, target,
+                       {"publisher_orders": ["order_month"]})
+    # Orders placed here have ids above the stored ones and the date's midnight as their time.
+    top = F.coalesce(store.publisher_orders.select(F.max("order_id")).scalar(), F.lit(0))
+    midnight = F.lit(day).cast("date").cast("timestamp_ntz")
+
+    def placed() -> DataFrame:
+        return spark.read.parquet(table).where(
+            (F.col("order_month") == day[:7]) & (F.col("order_date") == midnight) & (F.col("order_id") > top)).select(*columns)
+
+    earlier = placed().select("isbn")
+    before = spark.read.parquet(table).where(~((F.col("order_date") == midnight) & (F.col("order_id") > top))).select(*columns)
+    missing = inventory.missing_restocks(store.replace(publisher_orders=before), day, quantity)
+    missing.join(earlier, "isbn", "left_anti").select(*columns, month).write.mode("append").partitionBy("order_month").parquet(table)
+    return placed()
+
+
 def _publish_day(spark: SparkSession, job: str, day: str, result: dict[str, DataFrame]) -> DataFrame:
     """Write a job's tables for a date, replacing an earlier run's, and return its summary."""
     summary = result.pop("summary").checkpoint()
-    for name, df in result.items():
-        publish_version(spark, df, f"{output_root(spark)}/{job}/as_of={day}/{table_path('', name).lstrip('/')}")
+    publish_set(spark, result, f"{output_root(spark)}/{job}/as_of={day}")
     return summary
 
 

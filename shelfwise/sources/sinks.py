@@ -9,6 +9,7 @@ attempt writes its own staging folder from scratch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _fs(spark, path)
+    return fs.exists(found)
+
+
 def _path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
@@ -82,10 +88,25 @@ def publish_version(spark: SparkSession, df: DataFrame, folder: str, fmt: str =
     earlier result is kept beside it under a name that starts with ``_``,
     which Spark's readers skip, so a plain read sees exactly one run.
     """
+    return _published(spark, folder, lambda staging: df.write.mode("errorifexists").format(fmt).save(staging))
+
+
+def publish_set(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
+    """Write several tables under ``folder``, in place of an earlier run's, all at once; returns the folder.
+
+    Until the last table is complete, readers see the whole earlier set.
+    """
+    def write(staging: str) -> None:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(table_path(staging, name))
+    return _published(spark, folder, write)
+
+
+def _published(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     fs, final = _fs(spark, folder.rstrip("/"))
     parent, name, run = final.getParent().toString(), final.getName(), uuid.uuid4().hex
     staging = f"{parent}/_staging-{name.replace('=', '-')}-{run}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
+    write(staging)
     if fs.exists(final) and not fs.rename(final, _path(spark, f"{parent}/_replaced-{name.replace('=', '-')}-{run}")):
         raise OSError(f"could not set aside {folder}")
     if not fs.rename(_path(spark, staging), final):
