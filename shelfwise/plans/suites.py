@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import carts, catalog, integrity, inventory, orders, reports
+from shelfwise.operators import carts, catalog, integrity, inventory, orders, reports, retention
 from shelfwise.operators.account_requests import apply_account_requests
 from shelfwise.operators.catalog_requests import apply_catalog_requests
 from shelfwise.session import as_of, output_root
@@ -216,6 +216,16 @@ def account_maintenance(spark: SparkSession, path: str) -> DataFrame:
     return _publish_day(spark, "account_maintenance", as_of(spark), apply_account_requests(store, store.account_requests))
 
 
+def purge_old_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Delete orders and accounts from before 2024, and authors and publishers
+    from before 2020, unless they are in use. Publishes the changed tables and
+    the deleted rows at once and returns what became of each."""
+    result = retention.purge_old_rows(load_store(spark, path), "2024-01-01", "2024-01-01", "2020-01-01")
+    outcome = result.pop("outcome").checkpoint()
+    publish_set(spark, result, f"{output_root(spark)}/purge/as_of={as_of(spark)}")
+    return outcome
+
+
 RESTOCK_PROCESSING_SQL = """
 WITH r AS (SELECT isbn, SUM(quantity_ordered) AS q FROM publisher_orders
            WHERE lower(rtrim(order_status)) = 'pending' AND order_date < TIMESTAMP '2025-12-20 00:00:00' GROUP BY isbn)
