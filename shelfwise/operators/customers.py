@@ -31,7 +31,7 @@ def _match_key(c) -> F.Column:
 
 
 def register_customers(store: Store, requests: DataFrame, as_of: str,
-                       existing: DataFrame | None = None) -> dict[str, DataFrame]:
+                       existing: DataFrame | None = None, email_pattern: str = EMAIL_PATTERN) -> dict[str, DataFrame]:
     """Admit account requests in ``seq`` order.
 
     Fields are trimmed. Reasons: ``missing_field`` (user name, first or last
@@ -47,7 +47,7 @@ def register_customers(store: Store, requests: DataFrame, as_of: str,
     for c in fields:
         missing = missing | is_blank(c)
     req = req.withColumn("reason", F.when(missing, "missing_field").when(
-        ~F.col("email").rlike(EMAIL_PATTERN), "bad_email"))
+        ~F.col("email").rlike(email_pattern), "bad_email"))
     valid = req.where(F.col("reason").isNull()).select(
         "seq", _match_key("username").alias("_u"), _match_key("email").alias("_e"))
     held_u = existing.select(_match_key("username").alias("_u")).distinct().withColumn("_held_u", F.lit(True))

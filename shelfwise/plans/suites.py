@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import carts, catalog, integrity, inventory, orders, reports, retention
+from shelfwise.operators import carts, catalog, integrity, inventory, orders, reports, retention, signups
 from shelfwise.operators.account_requests import apply_account_requests
 from shelfwise.operators.catalog_requests import apply_catalog_requests
 from shelfwise.session import as_of, output_root
@@ -216,6 +216,16 @@ def account_maintenance(spark: SparkSession, path: str) -> DataFrame:
     return _publish_day(spark, "account_maintenance", as_of(spark), apply_account_requests(store, store.account_requests))
 
 
+def signup_processing(spark: SparkSession, path: str) -> DataFrame:
+    """Register the sign-ups since 2025 with their cart, phone and address,
+    publish the new rows at once, and return what became of each sign-up."""
+    day = as_of(spark)
+    result = signups.process_signups(load_store(spark, path), "2025-01-01", day)
+    outcome = result.pop("outcome")
+    publish_set(spark, result, f"{output_root(spark)}/signups/as_of={day}")
+    return outcome
+
+
 def purge_old_rows(spark: SparkSession, path: str) -> DataFrame:
     """Delete orders and accounts from before 2024, and authors and publishers
     from before 2020, unless they are in use. Publishes the changed tables and
