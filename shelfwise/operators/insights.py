@@ -1,11 +1,12 @@
-"""Buying behaviour: books bought together and carts that turn into orders."""
+"""Buying behaviour: books bought together, carts that turn into orders, returning customers, and sales by every subtotal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import norm_action, trim_ws
+from shelfwise.functions.money import line_revenue
+from shelfwise.functions.text import norm_action, status_is, trim_ws
 from shelfwise.operators.reports import completed_orders
 from shelfwise.sources.tables import Store
 
@@ -76,3 +77,62 @@ SELECT a.isbn, COUNT(*) AS customers_added,
            AND lower(rtrim(o.order_status)) = 'completed')) AS customers_bought
 FROM adds a GROUP BY a.isbn
 """
+
+
+def customer_cohorts(store: Store) -> DataFrame:
+    """How many customers who first bought in the same month come back in later months, and what they spend."""
+    month = F.trunc("order_date", "month")
+    # One row per customer and month first: a customer with very many orders is no bottleneck.
+    bought = store.customer_orders.where(status_is("order_status", "Completed")).groupBy(
+        "customer_id", month.alias("month")).agg(F.sum("total_amount").alias("spent"))
+    first = bought.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    active = bought.join(first, "customer_id").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return active.join(sizes, "cohort").select("cohort", later.alias("months_since"), "cohort_size", "active_customers", "revenue")
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m, total_amount FROM customer_orders
+           WHERE lower(rtrim(order_status)) = 'completed'),
+f AS (SELECT customer_id, MIN(m) AS cohort FROM o GROUP BY 1),
+s AS (SELECT cohort, COUNT(*) AS n FROM f GROUP BY 1)
+SELECT f.cohort, CAST(date_diff('month', f.cohort, o.m) AS INTEGER) AS months_since, ANY_VALUE(s.n) AS cohort_size,
+       COUNT(DISTINCT o.customer_id) AS active_customers, CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN f USING (customer_id) JOIN s ON s.cohort = f.cohort GROUP BY f.cohort, o.m
+"""
+
+
+CATEGORIES = ("Science", "Art", "Religion", "History", "Geography")
+
+
+def sales_cube(store: Store) -> DataFrame:
+    """Sales by month, category and publisher with every subtotal; null stands for all values of a column."""
+    name = F.initcap(trim_ws("category"))
+    books = store.books.select("isbn", "publisher_id", F.when(name.isin(*CATEGORIES), name).otherwise("Other").alias("category"))
+    orders = store.customer_orders.where(status_is("order_status", "Completed")).select(
+        "order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
+    lines = store.order_items.select("order_id", "isbn", F.col("quantity").cast("bigint").alias("copies"), line_revenue().alias("revenue"))
+    # Lines of one order and group are added up before each of them counts for eight subtotals.
+    sold = lines.join(books, "isbn").join(orders, "order_id").groupBy(
+        "month", "category", "publisher_id", "order_id", "customer_id").agg(
+            F.sum("copies").alias("copies"), F.sum("revenue").alias("revenue"))
+    return sold.cube("month", "category", "publisher_id").agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("copies"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(31,2)").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+
+
+SALES_CUBE_SQL = """
+WITH b AS (SELECT isbn, publisher_id, CASE lower(trim(category, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))
+                  WHEN 'science' THEN 'Science' WHEN 'art' THEN 'Art' WHEN 'religion' THEN 'Religion'
+                  WHEN 'history' THEN 'History' WHEN 'geography' THEN 'Geography' ELSE 'Other' END AS category FROM books)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, b.category, b.publisher_id,
+       CAST(COALESCE(SUM(i.quantity), 0) AS BIGINT) AS copies,
+       CAST(COALESCE(SUM(COALESCE(i.subtotal, i.quantity * i.unit_price)), 0) AS DECIMAL(31,2)) AS revenue,
+       COUNT(DISTINCT o.order_id) AS orders, COUNT(DISTINCT o.customer_id) AS customers
+FROM order_items i JOIN b ON b.isbn = i.isbn JOIN customer_orders o ON o.order_id = i.order_id
+WHERE lower(rtrim(o.order_status)) = 'completed'
+GROUP BY CUBE (CAST(date_trunc('month', o.order_date) AS DATE), b.category, b.publisher_id) HAVING COUNT(*) > 0
+"""

@@ -78,6 +78,14 @@ def bought_together(spark: SparkSession, path: str) -> DataFrame:
     return insights.bought_together(load_store(spark, path), k=5)
 
 
+def customer_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    return insights.customer_cohorts(load_store(spark, path))
+
+
+def sales_cube(spark: SparkSession, path: str) -> DataFrame:
+    return insights.sales_cube(load_store(spark, path))
+
+
 def cart_conversion(spark: SparkSession, path: str) -> DataFrame:
     return insights.cart_conversion(load_store(spark, path))
 

@@ -36,6 +36,8 @@ CASES = {
     "checkout_options": (jobs.checkout_options, orders.CHECKOUT_OPTIONS_SQL, False),
     "reorder_backlog": (jobs.reorder_backlog, orders.REORDER_BACKLOG_SQL, False),
     "bought_together": (jobs.bought_together, insights.BOUGHT_TOGETHER_SQL, False),
+    "customer_cohorts": (jobs.customer_cohorts, insights.CUSTOMER_COHORTS_SQL, False),
+    "sales_cube": (jobs.sales_cube, insights.SALES_CUBE_SQL, False),
     "cart_conversion": (jobs.cart_conversion, insights.CART_CONVERSION_SQL, False),
     "export_carts_json": (suites.export_carts_json, carts.CART_TOTALS_JSON_SQL, False),
     "masked_payments": (jobs.masked_payments, orders.MASKED_PAYMENTS_SQL, False),
