@@ -1,4 +1,4 @@
-"""Live carts from the cart log, kept per customer in streaming state.
+"""Live carts from the cart log, kept in streaming state.
 
 Events can arrive days after the customer acted, but a cart must reflect
 the actions in the order they were taken. Each customer's state holds the
@@ -9,6 +9,10 @@ cart. Every update publishes the cart with all known events applied in
 batch replay of the log. Re-delivered copies of an event are applied once:
 a buffered event id is kept once, and an event older than the cut-off has
 already been applied.
+
+Spark calls the state function once per key and batch, which costs far more
+than a cart's few events. So customers share keys: a key's state holds the
+carts of all its customers, and one call serves those that have new events.
 """
 
 from __future__ import annotations
@@ -23,10 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions.text import norm_action, trim_ws, utc_instant
+from shelfwise.streaming.keys import STATE_KEYS, shared_key
 from shelfwise.streaming.shipping import ship_by_value
 
 OUTPUT_SCHEMA = "customer_id long, cart_count long, cart_total decimal(31,2)"
-STATE_SCHEMA = "cut long, lines string, buffer string"
+STATE_SCHEMA = "carts string"
+EVENT_COLUMNS = ("customer", "ts_us", "event_id", "action", "isbn", "quantity", "stock", "known", "price")
+NEW_CART = (-(2 ** 62), {}, [])
 
 
 def apply_action(lines: dict, action: str, isbn, qty, stock: int, known: bool, price) -> None:
@@ -64,40 +71,50 @@ def _replay(lines: dict, events: list) -> dict:
     return out
 
 
-def update_cart(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (customer_id,) = key
-    if state.exists:
-        cut, lines_json, buffer_json = state.get
-        lines, buffer = json.loads(lines_json), [tuple(e) for e in json.loads(buffer_json)]
-    else:
-        cut, lines, buffer = -(2 ** 62), {}, []
-    seen = {e[1] for e in buffer}
+def _events_by_customer(batches: Iterator[pd.DataFrame]) -> dict[str | None, list]:
+    events: dict[str | None, list] = {}
     for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            ts = int(r.ts_us)
-            if ts < cut or r.event_id in seen:
-                continue
-            seen.add(r.event_id)
-            qty = None if pd.isna(r.quantity) else int(r.quantity)
-            price = None if r.price is None or (isinstance(r.price, float) and pd.isna(r.price)) else str(r.price)
-            isbn = None if r.isbn is None or (isinstance(r.isbn, float) and pd.isna(r.isbn)) else r.isbn
-            buffer.append((ts, int(r.event_id), r.action, isbn, qty, int(r.stock), bool(r.known), price))
-    watermark = state.getCurrentWatermarkMs() * 1000
+        columns = (pdf[c].astype(object).where(pdf[c].notna(), None) for c in EVENT_COLUMNS)
+        for customer, *event in zip(*columns):
+            events.setdefault(customer, []).append(event)
+    return events
+
+
+def _updated(cart: tuple, events: list, watermark: int) -> tuple[tuple, tuple[int, decimal.Decimal]]:
+    """A customer's ``(cut, lines, buffer)`` after new ``events``, and the copies and value of the cart."""
+    cut, lines, buffer = cart
+    buffer = list(buffer)
+    seen = {e[1] for e in buffer}
+    for ts, event_id, action, isbn, qty, stock, known, price in events:
+        if ts >= cut and event_id not in seen:
+            seen.add(event_id)
+            buffer.append((ts, event_id, action, isbn, None if qty is None else int(qty), stock, known, price))
     if watermark > cut:
-        ready = [e for e in buffer if e[0] < watermark]
-        lines = _replay(lines, ready)
+        lines = _replay(lines, [e for e in buffer if e[0] < watermark])
         buffer = [e for e in buffer if e[0] >= watermark]
         cut = watermark
-    state.update((cut, json.dumps(lines), json.dumps(buffer)))
-    count, total = _totals(_replay(lines, buffer))
-    yield pd.DataFrame({"customer_id": [customer_id], "cart_count": [count], "cart_total": [total]})
+    return (cut, lines, buffer), _totals(_replay(lines, buffer))
+
+
+def update_carts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a batch's events to the carts of the customers that share a key."""
+    carts = json.loads(state.get[0]) if state.exists else {}
+    watermark = state.getCurrentWatermarkMs() * 1000
+    out = []
+    for customer, events in _events_by_customer(batches).items():
+        name = customer or ""
+        carts[name], totals = _updated(carts.get(name, NEW_CART), events, watermark)
+        out.append((int(customer) if customer else None, *totals))
+    state.update((json.dumps(carts),))
+    yield pd.DataFrame(out, columns=["customer_id", "cart_count", "cart_total"])
 
 
-def live_carts(events: DataFrame, books: DataFrame, lateness: str = "4 days") -> DataFrame:
+def live_carts(events: DataFrame, books: DataFrame, lateness: str = "4 days", keys: int = STATE_KEYS) -> DataFrame:
     """Per-customer cart copies and value from a stream of raw cart events.
 
     ``events`` is a stream of ``cart_events`` rows; ``books`` the static
-    catalog (stream-static join for stock, price and existence).
+    catalog (stream-static join for stock, price and existence). ``keys`` is
+    the number of keys that customers share; a checkpoint stays with its number.
     """
     catalog = books.select("isbn", F.coalesce("quantity_in_stock", F.lit(0)).alias("stock"),
                            F.lit(True).alias("known"), F.col("selling_price").alias("price"))
@@ -108,12 +125,12 @@ def live_carts(events: DataFrame, books: DataFrame, lateness: str = "4 days") ->
         utc_instant("event_ts").alias("_ts")).where(
         F.col("action").isin("add", "update", "remove", "clear"))
     enriched = cleaned.withWatermark("_ts", lateness).join(catalog, "isbn", "left").select(
-        "customer_id", "_ts", "event_id", "action", "isbn", "quantity",
+        shared_key("customer_id", keys), F.col("customer_id").cast("string").alias("customer"), "_ts", "event_id", "action", "isbn", "quantity",
         F.unix_micros("_ts").alias("ts_us"),
         F.coalesce("stock", F.lit(0)).alias("stock"), F.coalesce("known", F.lit(False)).alias("known"),
         F.col("price").cast("string").alias("price"))
-    return enriched.groupBy("customer_id").applyInPandasWithState(
-        update_cart, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return enriched.groupBy("state_key").applyInPandasWithState(
+        update_carts, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 ship_by_value(__name__)

@@ -100,3 +100,32 @@ def test_days_are_emitted_when_final_and_again_when_corrected(spark, scratch_dir
     want.append((3, False, day(3), 2, 5.0))
     assert emitted() == want
     assert {r.day: r.orders for r in running_days(spark, root).collect()} == {day(1): 3, day(2): 1, day(3): 2, day(4): 1}
+
+
+class _State:
+    """A key's state outside a stream, with the watermark (ms) that a batch would see."""
+
+    def __init__(self):
+        self.get, self.exists, self.watermark = None, False, 0
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+
+def test_one_call_serves_all_carts_of_a_key():
+    import pandas as pd
+
+    from shelfwise.streaming.carts import EVENT_COLUMNS, update_carts
+
+    def call(*events):
+        frame = pd.DataFrame([(c, ts, n, action, "A", q, 9, True, "2.50") for c, ts, n, action, q in events], columns=EVENT_COLUMNS)
+        return {r.customer_id: (r.cart_count, str(r.cart_total)) for out in update_carts((0,), iter([frame]), state) for r in out.itertuples()}
+
+    state = _State()
+    assert call(("1", 10, 1, "add", 2), ("2", 20, 2, "add", None)) == {1: (2, "5.00"), 2: (1, "2.50")}
+    state.watermark = 1
+    assert call(("2", 2000, 3, "add", 3), ("2", 20, 2, "add", None)) == {2: (4, "10.00")}  # event 2 comes again
+    assert call(("1", 3000, 4, "add", 1)) == {1: (3, "7.50")}
