@@ -129,3 +129,18 @@ def test_one_call_serves_all_carts_of_a_key():
     state.watermark = 1
     assert call(("2", 2000, 3, "add", 3), ("2", 20, 2, "add", None)) == {2: (4, "10.00")}  # event 2 comes again
     assert call(("1", 3000, 4, "add", 1)) == {1: (3, "7.50")}
+
+
+def test_one_call_serves_all_books_of_a_key():
+    import pandas as pd
+
+    from shelfwise.streaming.stock import update_stock
+
+    def call(*moves):
+        columns = ["isbn", "kind", "id", "ts", "delta", "opening", "threshold"]
+        frame = pd.DataFrame([(i, "sale", n, pd.Timestamp(2025, 12, n), d, {"A": 5, "B": 9}[i], 4) for i, n, d in moves], columns=columns)
+        return [(r.isbn, r.event, r.id, r.stock_after) for out in update_stock((0,), iter([frame]), state) for r in out.itertuples()]
+
+    state = _State()
+    assert call(("B", 2, -4), ("A", 1, -2)) == [("A", "reorder", 1, 3)]
+    assert call(("A", 3, -4), ("B", 4, -2)) == [("A", "refused", 3, 3), ("B", "reorder", 4, 3)]
