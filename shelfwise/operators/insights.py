@@ -11,6 +11,19 @@ from shelfwise.operators.reports import completed_orders
 from shelfwise.sources.tables import Store
 
 
+LINES_PER_TASK = 200_000
+
+
+def _dealt_by_order(lines: DataFrame, store: Store) -> DataFrame:
+    """``lines`` with each order's in one task, and so many tasks that their size doesn't grow with the table.
+
+    What follows makes many rows of each line, which Spark doesn't foresee
+    when it merges small partitions; it leaves a given number as it is.
+    """
+    tasks = max(store.spark.sparkContext.defaultParallelism, store.order_items.count() // LINES_PER_TASK + 1)
+    return lines.repartition(tasks, "order_id")
+
+
 def _lines_bought(store: Store, *columns: str) -> DataFrame:
     """Completed order lines of known books with at least one copy: ``isbn`` and the order's ``columns``."""
     lines = store.order_items.where(F.col("quantity") > 0).select("order_id", "isbn").join(
@@ -25,7 +38,7 @@ def bought_together(store: Store, k: int = 5) -> DataFrame:
     The lines are laid out by order once, which serves the removal of
     repeated lines and both sides of the pairing.
     """
-    held = _lines_bought(store).repartition("order_id").dropDuplicates(["order_id", "isbn"])
+    held = _dealt_by_order(_lines_bought(store), store).dropDuplicates(["order_id", "isbn"])
     other = held.select("order_id", F.col("isbn").alias("other_isbn"))
     pairs = held.join(other, "order_id").where(F.col("isbn") < F.col("other_isbn")).groupBy(
         "isbn", "other_isbn").agg(F.count(F.lit(1)).alias("shared_orders"))

@@ -1,8 +1,12 @@
 """Physical plans: pushed filters, pruned columns, no pairwise joins, no per-row Python."""
 
+import re
+
 import pytest
 
+from shelfwise.operators import insights
 from shelfwise.plans import jobs
+from shelfwise.sources.tables import load_store
 
 
 def plan(df) -> str:
@@ -46,3 +50,11 @@ def test_windows_are_partitioned(spark, sf001):
         for line in text.splitlines():
             if "Window [" in line and "row_number" in line:
                 assert "[customer_id" in line or "[isbn" in line, line
+
+
+@pytest.mark.parametrize("report", [insights.bought_together])
+def test_lines_are_dealt_to_a_given_number_of_tasks(spark, sf001, monkeypatch, report):
+    monkeypatch.setattr(insights, "LINES_PER_TASK", 10)
+    store = load_store(spark, sf001)
+    tasks = store.order_items.count() // 10 + 1
+    assert re.search(rf"hashpartitioning\(order_id#\d+L?, {tasks}\), REPARTITION_BY_NUM", plan(report(store)))
