@@ -128,7 +128,7 @@ def sales_cube(store: Store) -> DataFrame:
         "order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
     lines = store.order_items.select("order_id", "isbn", F.col("quantity").cast("bigint").alias("copies"), line_revenue().alias("revenue"))
     # Lines of one order and group are added up before each of them counts for eight subtotals.
-    sold = lines.join(books, "isbn").join(orders, "order_id").groupBy(
+    sold = _dealt_by_order(lines.join(books, "isbn"), store).join(orders, "order_id").groupBy(
         "month", "category", "publisher_id", "order_id", "customer_id").agg(
             F.sum("copies").alias("copies"), F.sum("revenue").alias("revenue"))
     return sold.cube("month", "category", "publisher_id").agg(

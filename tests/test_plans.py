@@ -52,7 +52,7 @@ def test_windows_are_partitioned(spark, sf001):
                 assert "[customer_id" in line or "[isbn" in line, line
 
 
-@pytest.mark.parametrize("report", [insights.bought_together])
+@pytest.mark.parametrize("report", [insights.bought_together, insights.sales_cube])
 def test_lines_are_dealt_to_a_given_number_of_tasks(spark, sf001, monkeypatch, report):
     monkeypatch.setattr(insights, "LINES_PER_TASK", 10)
     store = load_store(spark, sf001)
