@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import saved
 from shelfwise.sources.tables import Store
 
 # Key of each table, and the columns of other tables whose rows go with it.
@@ -47,7 +48,8 @@ def delete_rows(store: Store, table: str, requests: DataFrame) -> tuple[DataFram
     """
     key, children = CASCADES[table]
     requests, needed = requests.select("id").distinct(), _needed(store, table)
-    gone = requests if needed is None else requests.join(needed, "id", "left_anti")
+    # Every table below is compared with these ids, so they are worked out only once.
+    gone = saved(requests if needed is None else requests.join(needed, "id", "left_anti"), f"gone-{table}")
     left, deleted, removed = {}, {}, []
     for name, column in {table: key, **children}.items():
         rows, ids = store[name], gone.withColumnRenamed("id", column)

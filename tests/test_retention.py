@@ -26,3 +26,9 @@ def test_no_row_is_lost_and_none_refers_to_a_deleted_one(spark, sf001):
                                        ("book_authors", "author_id", "authors", "author_id")):
         gone = result[f"deleted_{parent}"].select(key).withColumnRenamed(key, column)
         assert not orphans(left, child, column, parent, key).join(gone, column, "left_semi").count()
+
+
+def test_orders_are_not_searched_again_for_each_table(spark, sf001):
+    result = purge_old_rows(load_store(spark, sf001), "2024-01-01", "2024-01-01", "2020-01-01")
+    for name in ("customers", "customer_addresses", "deleted_payment_methods"):
+        assert not any("customer_orders.parquet" in f for f in result[name].inputFiles())
